@@ -149,6 +149,19 @@ def indexer_of(model: PipelineModel) -> StringIndexerModel:
     return next(s for s in model.stages if isinstance(s, StringIndexerModel))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    Iterative learners make many passes over their input; a corpus that
+    arrives as a few large files would otherwise be read by a few tasks on
+    every pass. Inputs that are already spread are left alone.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def term_counts(corpus: DataFrame, text_col: str = "text", num_features: int | None = None) -> DataFrame:
     """Add tokens, filtered tokens and hashed term counts to a corpus."""
     if num_features is None:
