@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 from eventlearn.sources import schemas
 
+# Stands for an unquoted empty CSV field while parsing; a value that is
+# exactly this one control character would also read as null.
+CSV_NULL_MARK = "\u0000"
+
 _EXTENSIONS = {
     ".parquet": "parquet",
     ".json": "json",
@@ -43,12 +47,16 @@ def read_table(
     """Read one table with a declared schema.
 
     CSV is read with a header and with doubled quotes as the escape, so that
-    names such as ``Doe, "Jo", Jr.`` stay one field. JSON is read as lines.
+    names such as ``Doe, "Jo", Jr.`` stay one field. An unquoted empty field
+    is null and a quoted one (``""``) is the empty string, as the CSV writer
+    of ``sinks`` writes them. JSON is read as lines.
     """
     fmt = fmt or infer_format(path)
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        opts = {"header": "true", "escape": '"', "mode": "FAILFAST"}
+        # The parser reports an unquoted empty field as CSV_NULL_MARK, which
+        # then reads as null; a quoted empty field stays "".
+        opts = {"header": "true", "escape": '"', "mode": "FAILFAST", "nullValue": CSV_NULL_MARK}
         opts.update(options)
         return reader.options(**opts).csv(path)
     if fmt == "json":
