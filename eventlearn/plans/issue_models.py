@@ -59,10 +59,13 @@ class ClassifierReport:
 
 
 def _classifier(kind: str, seed: int):
+    # Caching node ids saves shipping the growing trees to every task on
+    # each level; it changes how the fit runs, not the model.
     if kind == "tree":
-        return decision_tree("label_code", "features", maxDepth=TREE_MAX_DEPTH, seed=seed), "maxBins", TREE_MAX_BINS
+        tree = decision_tree("label_code", "features", maxDepth=TREE_MAX_DEPTH, seed=seed, cacheNodeIds=True)
+        return tree, "maxBins", TREE_MAX_BINS
     if kind == "forest":
-        return random_forest("label_code", "features", seed=seed), "numTrees", FOREST_NUM_TREES
+        return random_forest("label_code", "features", seed=seed, cacheNodeIds=True), "numTrees", FOREST_NUM_TREES
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
