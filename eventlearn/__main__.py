@@ -1,7 +1,7 @@
 """Command-line entry points, one per job.
 
-    spark-submit --py-files eventlearn.zip -m eventlearn <command> [args]
     python -m eventlearn <command> [args]
+    spark-submit --py-files eventlearn.zip eventlearn/__main__.py <command> [args]
 
 Commands:
 
