@@ -235,10 +235,22 @@ def predict_issue_labels(model: PipelineModel, events: DataFrame) -> DataFrame:
     return model.transform(issue_texts(events)).select("event_id", "text", "predicted_label")
 
 
+_SAVED_MODELS: dict[tuple, str] = {}
+
+
+def saved_label_model(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the label model tuned on the folder's corpus, fitted and saved once per session."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _SAVED_MODELS:
+        path = scratch_path(spark, "label-model")
+        train_and_save_label_model(spark, table_path(tables_dir, CORPUS_TABLE), path)
+        _SAVED_MODELS[key] = path
+    return _SAVED_MODELS[key]
+
+
 def issue_event_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A label for every issue event, from a tree model fitted on the corpus, saved and reloaded."""
-    model_path = scratch_path(spark, "label-model")
-    train_and_save_label_model(spark, table_path(tables_dir, CORPUS_TABLE), model_path)
+    model = PipelineModel.load(saved_label_model(spark, tables_dir))
     events = read_events(spark, table_path(tables_dir, EVENTS_TABLE))
-    return predict_issue_labels(PipelineModel.load(model_path), events)
+    return predict_issue_labels(model, events)
 

@@ -10,11 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlearn.plans.activity import EVENTS_TABLE
-from eventlearn.plans.issue_models import train_and_save_label_model
-from eventlearn.plans.issues import CORPUS_TABLE
+from eventlearn.plans.issue_models import saved_label_model
 from eventlearn.plans.segmentation import DEFAULT_K, _sweep
 from eventlearn.session import scratch_path
-from eventlearn.sources import table_path
 from eventlearn.streaming.events import (
     event_stream,
     ingest_stream,
@@ -66,8 +64,7 @@ def stream_user_activity_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_issue_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A label for every streamed issue event, from a model fitted once on the corpus and saved."""
-    model_path = scratch_path(spark, "label-model")
-    train_and_save_label_model(spark, table_path(tables_dir, CORPUS_TABLE), model_path)
+    model_path = saved_label_model(spark, tables_dir)
     out, ck = scratch_path(spark, "stream-labels"), scratch_path(spark, "stream-labels-checkpoint")
     label_prediction_stream(_events(spark, tables_dir), PipelineModel.load(model_path), out, ck)
     return read_label_predictions(spark, out)
