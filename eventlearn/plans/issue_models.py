@@ -189,6 +189,21 @@ def issue_forest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, "forest").rules
 
 
+def confusion_counts(predictions: DataFrame) -> DataFrame:
+    """``label, predicted_label, rows``: test rows per true and predicted label pair."""
+    return predictions.groupBy("label", "predicted_label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def issue_tree_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows of the issue tree per true and predicted label."""
+    return confusion_counts(_report(spark, tables_dir, "tree").predictions)
+
+
+def issue_forest_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows of the issue forest per true and predicted label."""
+    return confusion_counts(_report(spark, tables_dir, "forest").predictions)
+
+
 def events_to_issue_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-row predictions of a tree tuned on the corpus extracted from the event log."""
     return _report(spark, tables_dir, "tree", from_events=True).predictions

@@ -120,3 +120,28 @@ def test_segmentation_sweep_matches_brute_force(spark, tables_dir):
     assert sum(r.users for r in sizes) == len(pts)
     centres = segmentation.user_kmeans_centres(spark, tables_dir)
     assert centres.count() == 3 * len(seg.types)
+
+
+def test_confusion_counts_add_up_to_the_test_rows(spark, tables_dir):
+    report = issue_models._report(spark, tables_dir, "tree")
+    rows = issue_models.issue_tree_confusion(spark, tables_dir).collect()
+    assert sum(r.rows for r in rows) == report.accuracy.first().test_rows
+    hits = sum(r.rows for r in rows if r.label == r.predicted_label)
+    assert np.isclose(hits / sum(r.rows for r in rows), report.accuracy.first().accuracy)
+
+
+def test_segment_profiles_match_brute_force(spark, tables_dir):
+    seg = segmentation._sweep(spark, tables_dir)
+    pts = seg.points.toPandas()
+    x = np.array(pts.features.tolist())
+    c = np.array(seg.centres[3])
+    cluster = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).argmin(1)
+    got = {r.cluster: r for r in segmentation.user_segment_profiles(spark, tables_dir).collect()}
+    for k in set(cluster):
+        members = x[cluster == k]
+        row = got[k]
+        assert row.users == len(members)
+        assert row.events == members.sum()
+        per_type = members.sum(0)
+        assert row.top_event_type == seg.types[int(np.argmax(per_type))]
+        assert np.isclose(row.top_share, per_type.max() / members.sum())
