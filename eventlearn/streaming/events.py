@@ -159,7 +159,6 @@ def segment_assignment_stream(
     events: DataFrame,
     types: list[str],
     centres: list[list[float]],
-    totals_path: str,
     output_path: str,
     checkpoint: str,
     available_now: bool = True,
@@ -168,34 +167,30 @@ def segment_assignment_stream(
 ) -> StreamingQuery:
     """Assign users to fixed activity clusters as their events arrive.
 
-    Running per-user, per-type counts are kept as in ``running_counts_stream``
-    (written to ``totals_path``). After each batch, every user whose counts
-    changed is placed at the nearest centre of ``centres`` (over ``types`` in
-    order; types outside the model are ignored) and written as
-    ``login, cluster`` to ``output_path/batch_id=N``.
+    The state is each user's running count per refined type of ``types``
+    (the model's coordinates, in order; other types do not move a user). In
+    update mode a batch emits the full count vector of every user it
+    changed, which is placed at the nearest of ``centres`` and written as
+    ``login, cluster`` to ``output_path/batch_id=N``; no earlier output is
+    read back.
     """
+    refined = refine_event_type()
     counts = (
-        events.select(F.col("actor.login").alias("login"), refine_event_type().alias("event_type"))
-        .groupBy("login", "event_type")
-        .agg(F.count(F.lit(1)).alias("events"))
+        events.select(F.col("actor.login").alias("login"), refined.alias("event_type"))
+        .groupBy("login")
+        .agg(
+            *[
+                F.sum(F.when(F.col("event_type") == F.lit(name), 1).otherwise(0)).cast("double").alias(f"_t{i}")
+                for i, name in enumerate(types)
+            ]
+        )
     )
+    features = F.array(*[F.col(f"_t{i}") for i in range(len(types))])
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
-        changed = batch.select("login").distinct()
-        totals = read_running_totals(spark, totals_path, ["login", "event_type"])
-        current = totals.join(changed, totals["login"].eqNullSafe(changed["login"]), "left_semi")
-        t = F.col("event_type")
-        vector = current.groupBy("login").agg(
-            F.array(
-                *[F.sum(F.when(t == F.lit(name), F.col("events")).otherwise(0)).cast("double") for name in types]
-            ).alias("features")
-        )
-        assigned = vector.select("login", nearest_centre("features", centres)["cluster"].cast("int").alias("cluster"))
+        assigned = batch.select("login", nearest_centre(features, centres)["cluster"].cast("int").alias("cluster"))
+        # A replayed batch overwrites its own folder, so each batch lands once.
         assigned.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
-        batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(assign).option("checkpointLocation", checkpoint)
     return _run(_trigger(writer, available_now, interval).start(), wait)

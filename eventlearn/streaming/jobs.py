@@ -77,7 +77,6 @@ def stream_user_segment_assignment(spark: SparkSession, tables_dir: str) -> Data
     user's latest assignment is returned.
     """
     seg = _sweep(spark, tables_dir)
-    totals = scratch_path(spark, "stream-segment-totals")
     out, ck = scratch_path(spark, "stream-segments"), scratch_path(spark, "stream-segments-checkpoint")
-    segment_assignment_stream(_events(spark, tables_dir), seg.types, seg.centres[DEFAULT_K], totals, out, ck)
+    segment_assignment_stream(_events(spark, tables_dir), seg.types, seg.centres[DEFAULT_K], out, ck)
     return read_segment_assignments(spark, out)

@@ -75,3 +75,17 @@ def test_running_counts_restart(spark, tables_dir, landing, workdir, keys):
     else:
         expected = activity.user_activity_long(spark, tables_dir)
     assert rows_of(got.select(*keys, "events").toPandas()) == rows_of(expected.select(*keys, "events").toPandas())
+
+
+def test_segment_assignment_stream_matches_batch_assignment(spark, tables_dir, landing, workdir):
+    from eventlearn.plans import segmentation
+    from eventlearn.streaming.events import read_segment_assignments, segment_assignment_stream
+
+    seg = segmentation._sweep(spark, tables_dir)
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    _two_rounds(
+        spark, landing, workdir, lambda ev: segment_assignment_stream(ev, seg.types, seg.centres[3], out, ck)
+    )
+    got = read_segment_assignments(spark, out)
+    expected = seg.assignments(3)
+    assert rows_of(got.select("login", "cluster").toPandas()) == rows_of(expected.toPandas())
