@@ -14,7 +14,6 @@ from eventlearn.functions.text import (
     idf,
     stop_word_remover,
     tokenizer,
-    vector_entries,
 )
 
 __all__ = [
@@ -29,5 +28,4 @@ __all__ = [
     "refine_event_type",
     "stop_word_remover",
     "tokenizer",
-    "vector_entries",
 ]

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
@@ -218,7 +217,3 @@ def tree_rules(
     joined = counts.join(side, ["tree", "leaf"], "inner").filter(F.col("n_rows") > 0)
     cols = ["tree", "leaf", "rule", "prediction", "n_rows"] if is_forest else ["leaf", "rule", "prediction", "n_rows"]
     return joined.select(*cols)
-
-
-def is_tree_model(model) -> bool:
-    return isinstance(model, (DecisionTreeClassificationModel, RandomForestClassificationModel))

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, StringInd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlearn.functions.text import featurize_terms, idf
+from eventlearn.functions.text import featurize_terms
 
 DEFAULT_SEED = 42
 _UNIT = float(1 << 53)
@@ -92,8 +92,7 @@ def index_dictionary(model: StringIndexerModel, columns: Sequence[str], counts:
     return codes.join(counts, ["column_name", "value"], "left").select("column_name", "value", "code", "rows")
 
 
-# The seven passenger features, in model order, and the names used in rules.
-PASSENGER_FEATURES = ["age", "sib_sp", "parch", "fare", "pclass", "sex_code", "embarked_code"]
+# The names of the seven passenger features in model order, as rules print them.
 PASSENGER_FEATURE_NAMES = ["age", "sib_sp", "parch", "fare", "pclass", "sex", "embarked"]
 # Port assumed for passengers without one.
 DEFAULT_PORT = "S"
@@ -167,9 +166,3 @@ def term_counts(corpus: DataFrame, text_col: str = "text", num_features: int | N
     if num_features is None:
         return featurize_terms(corpus, text_col)
     return featurize_terms(corpus, text_col, num_features)
-
-
-def tfidf_model(counts: DataFrame, min_doc_freq: int | None = None):
-    """Fit inverse document frequencies on the ``hashed_words`` of ``counts``."""
-    stage = idf() if min_doc_freq is None else idf(min_doc_freq=min_doc_freq)
-    return stage.fit(counts)

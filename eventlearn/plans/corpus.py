@@ -9,7 +9,8 @@ row, repeats included, as the classifiers' IDF stage does.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDFModel, StringIndexer
+from pyspark import StorageLevel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from eventlearn.functions.text import (
     ENGLISH_STOP_WORDS,
     MIN_DOC_FREQ,
     featurize_terms,
-    idf,
     stop_word_remover,
     tokenizer,
 )
@@ -53,24 +53,6 @@ def term_entries(tf: str | Column) -> Column:
     return F.zip_with(raw["indices"], raw["values"], lambda i, v: F.struct(i.alias("bucket"), v.cast("long").alias("tf")))
 
 
-def weighted_entries(tf: str, weights: str) -> Column:
-    """``(bucket, tf, weight)`` structs from a term-count vector and its TF-IDF vector.
-
-    IDF keeps the indices of a sparse input, so both vectors line up entry by
-    entry; zero weights are kept.
-    """
-    raw_tf = F.unwrap_udt(F.col(tf))
-    raw_w = F.unwrap_udt(F.col(weights))
-    return F.transform(
-        raw_tf["indices"],
-        lambda i, pos: F.struct(
-            i.alias("bucket"),
-            raw_tf["values"][pos].cast("long").alias("tf"),
-            raw_w["values"][pos].alias("weight"),
-        ),
-    )
-
-
 def corpus_term_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts per hashed bucket of every distinct corpus text."""
     texts = featurize_terms(distinct_texts(load_corpus(spark, tables_dir)))
@@ -95,23 +77,37 @@ def bucket_doc_freq(corpus: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> Data
     return df.select(F.col("bucket").cast("int"), "doc_freq", weight.alias("idf"))
 
 
-def fit_corpus_idf(corpus: DataFrame) -> tuple[DataFrame, IDFModel]:
-    """Hash every corpus row and fit IDF on all of them, repeats counted."""
-    counted = featurize_terms(corpus)
-    return counted, idf("hashed_words", "features").fit(counted)
-
-
 def corpus_idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and IDF of every hashed bucket of the corpus."""
     return bucket_doc_freq(load_corpus(spark, tables_dir))
 
 
-def tfidf_rows(corpus: DataFrame) -> DataFrame:
-    """``text, bucket, tf, weight`` for every distinct text, with IDF fitted on all rows."""
-    _, model = fit_corpus_idf(corpus)
-    texts = featurize_terms(distinct_texts(corpus))
-    weighted = model.transform(texts)
-    return weighted.select("text", F.inline(weighted_entries("hashed_words", "features")))
+def tfidf_rows(corpus: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """``text, bucket, tf, weight`` for every distinct text, with IDF over all rows.
+
+    The per-text output needs one shuffle on the text anyway; it also counts
+    each text's repeats, so every distinct text is tokenized once and a
+    bucket's document frequency is the sum of the repeat counts of the texts
+    holding it. The weight is the one the IDF stage applies. The IDF table
+    has at most one row per hashed bucket, so it is broadcast.
+    """
+    texts = corpus.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
+    entries = featurize_terms(texts).select("text", "copies", F.inline(term_entries("hashed_words")))
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    n = texts.agg(F.sum("copies")).first()[0] or 0
+    doc_freq = entries.groupBy("bucket").agg(F.sum("copies").alias("doc_freq"))
+    weights = doc_freq.select(
+        "bucket",
+        F.when(
+            F.col("doc_freq") >= F.lit(min_doc_freq),
+            F.log((F.lit(float(n)) + 1.0) / (F.col("doc_freq").cast("double") + 1.0)),
+        )
+        .otherwise(F.lit(0.0))
+        .alias("idf"),
+    )
+    return entries.join(F.broadcast(weights), "bucket").select(
+        "text", "bucket", "tf", (F.col("tf") * F.col("idf")).alias("weight")
+    )
 
 
 def issue_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
