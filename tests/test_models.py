@@ -145,3 +145,47 @@ def test_segment_profiles_match_brute_force(spark, tables_dir):
         per_type = members.sum(0)
         assert row.top_event_type == seg.types[int(np.argmax(per_type))]
         assert np.isclose(row.top_share, per_type.max() / members.sum())
+
+
+def _meets(rule: str, row: dict) -> bool:
+    if rule == "TRUE":
+        return True
+    for test in rule.split(" AND "):
+        name, op, value = test.split(" ", 2)
+        if op == "in":
+            if str(row[name]) not in {v.strip() for v in value.strip("{}").split(",")}:
+                return False
+        elif op == "<=":
+            if not row[name] <= float(value):
+                return False
+        elif not row[name] > float(value):
+            return False
+    return True
+
+
+def test_each_training_passenger_meets_exactly_one_rule(spark, tables_dir):
+    from pyspark.ml import PipelineModel
+
+    from eventlearn.operators.features import indexer_of
+
+    train = passengers.load_train(spark, tables_dir)
+    model = passengers.fit_survival_model(train)
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(passengers.with_label(train)).toPandas()
+    sex_names, port_names = indexer_of(model).labelsArray
+    rows = [
+        {
+            "age": r.age_filled,
+            "sib_sp": r.sib_sp_value,
+            "parch": r.parch_value,
+            "fare": r.fare_filled,
+            "pclass": r.pclass_value,
+            "sex": sex_names[int(r.sex_code)],
+            "embarked": port_names[int(r.embarked_code)],
+        }
+        for r in prepared.itertuples()
+    ]
+    rules = passengers.passenger_tree_rules(spark, tables_dir).collect()
+    for row in rows:
+        assert sum(_meets(r.rule, row) for r in rules) == 1
+    for r in rules:
+        assert r.n_rows == sum(_meets(r.rule, row) for row in rows)
