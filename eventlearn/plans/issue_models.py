@@ -88,8 +88,8 @@ def tune_on(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, parallelism:
 def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_SEED, parallelism: int = 2) -> ClassifierReport:
     """Split, tune, test and report a TF-IDF classifier over a ``text, label`` corpus."""
     spark = corpus.sparkSession
-    featurized = term_counts(corpus.select("text", "label").withColumn("is_train", split_flag(["text"], 0.8, seed)))
-    featurized = spread(featurized.select("text", "label", "is_train", "hashed_words"))
+    rows = spread(corpus.select("text", "label")).withColumn("is_train", split_flag(["text"], 0.8, seed))
+    featurized = term_counts(rows).select("text", "label", "is_train", "hashed_words")
     featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
     train = featurized.filter(F.col("is_train"))
     test = featurized.filter(~F.col("is_train"))
@@ -223,7 +223,7 @@ def fit_label_model(corpus: DataFrame, seed: int = DEFAULT_SEED, parallelism: in
     Its stages tokenize, drop stop words, hash, weight by IDF, classify and
     decode the label, so it scores raw ``text`` columns, batch or stream.
     """
-    train = spread(term_counts(corpus.select("text", "label"))).persist(StorageLevel.MEMORY_AND_DISK)
+    train = term_counts(spread(corpus.select("text", "label"))).persist(StorageLevel.MEMORY_AND_DISK)
     labeller, tuned, _ = tune_on(train, "tree", seed, parallelism)
     best: PipelineModel = tuned.cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(labeller.labels))
