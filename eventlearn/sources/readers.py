@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventlearn.sources import schemas
+from eventlearn.sources.sinks import TIMESTAMP_READ_FORMAT
 
 # Stands for an unquoted empty CSV field while parsing; a value that is
 # exactly this one control character would also read as null.
@@ -56,11 +57,17 @@ def read_table(
     if fmt == "csv":
         # The parser reports an unquoted empty field as CSV_NULL_MARK, which
         # then reads as null; a quoted empty field stays "".
-        opts = {"header": "true", "escape": '"', "mode": "FAILFAST", "nullValue": CSV_NULL_MARK}
+        opts = {
+            "header": "true",
+            "escape": '"',
+            "mode": "FAILFAST",
+            "nullValue": CSV_NULL_MARK,
+            "timestampFormat": TIMESTAMP_READ_FORMAT,
+        }
         opts.update(options)
         return reader.options(**opts).csv(path)
     if fmt == "json":
-        opts = {"mode": "FAILFAST"}
+        opts = {"mode": "FAILFAST", "timestampFormat": TIMESTAMP_READ_FORMAT}
         opts.update(options)
         return reader.options(**opts).json(path)
     return reader.options(**options).format(fmt).load(path)

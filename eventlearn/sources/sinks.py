@@ -9,25 +9,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Text formats keep timestamps to the microsecond, as Spark stores them.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Reading also accepts whole seconds and shorter fractions (2015-01-01T15:00:00Z).
+TIMESTAMP_READ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
-    """Write CSV with a header; quotes inside values are escaped by doubling."""
+
+def write_csv(
+    df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False, **options: str
+) -> str:
+    """Write CSV with a header; quotes inside values are escaped by doubling.
+
+    Nulls are written as empty fields and empty strings as ``""``.
+    """
     if single_file:
         df = df.repartition(1)
-    (
-        df.write.mode(mode)
-        .option("header", "true")
-        .option("escape", '"')
-        .csv(path)
-    )
+    opts = {"header": "true", "escape": '"', "timestampFormat": TIMESTAMP_FORMAT}
+    opts.update(options)
+    df.write.mode(mode).options(**opts).csv(path)
     return path
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
-    """Write JSON lines, one object per row."""
+def write_json(
+    df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False, **options: str
+) -> str:
+    """Write JSON lines, one object per row (``compression="gzip"`` and other options pass through)."""
     if single_file:
         df = df.repartition(1)
-    df.write.mode(mode).json(path)
+    opts = {"timestampFormat": TIMESTAMP_FORMAT}
+    opts.update(options)
+    df.write.mode(mode).options(**opts).json(path)
     return path
 
 

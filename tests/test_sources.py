@@ -32,3 +32,17 @@ def test_json_lines_keep_text_byte_for_byte(spark, workdir):
     write_json(df, out)
     back = read_corpus(spark, out, "json")
     assert rows_of(back.toPandas()) == rows_of(df.toPandas())
+
+
+def test_gzipped_json_event_log_reads_like_parquet(spark, tables_dir, workdir):
+    from eventlearn.operators.events import flatten_events
+    from eventlearn.sources import read_events, read_table, table_path
+    from eventlearn.sources.schemas import REPO_EVENTS
+
+    source = read_table(spark, table_path(tables_dir, "repo_events"), REPO_EVENTS)
+    out = os.path.join(workdir, "events-json")
+    write_json(source, out, compression="gzip")
+    assert any(name.endswith(".json.gz") for name in os.listdir(out))
+    from_json = flatten_events(read_events(spark, out, "json", full=True))
+    from_parquet = flatten_events(source)
+    assert rows_of(from_json.toPandas()) == rows_of(from_parquet.toPandas())
