@@ -45,6 +45,11 @@ def random_forest(label_col: str = "label", features_col: str = "features", **pa
     return RandomForestClassifier(labelCol=label_col, featuresCol=features_col, **params)
 
 
+def fit_and_score(stages: Sequence, train: DataFrame, df: DataFrame) -> DataFrame:
+    """Fit a chain of stages on ``train`` and apply the fitted chain to ``df``."""
+    return Pipeline(stages=list(stages)).fit(train).transform(df)
+
+
 def accuracy(predictions: DataFrame, label_col: str, prediction_col: str) -> DataFrame:
     """One row: the share of rows whose prediction equals the label."""
     return predictions.agg(F.avg((F.col(label_col) == F.col(prediction_col)).cast("double")).alias("accuracy"))

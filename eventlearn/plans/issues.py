@@ -4,7 +4,7 @@ and profiling labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.functions.events import ISSUE_EVENT, label_names
@@ -15,6 +15,7 @@ from eventlearn.operators.events import (
     issue_label_lists,
     issue_texts,
 )
+from eventlearn.operators.profile import top_values, value_counts
 from eventlearn.plans.activity import EVENTS_TABLE, load_events
 from eventlearn.session import scratch_path
 from eventlearn.sources import read_corpus, read_events, read_table, table_path, write_json, write_parquet
@@ -73,8 +74,7 @@ def labelled_issue_extraction(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def extracted_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus rows per label, extracted from the event log."""
-    corpus = extract_labelled_issues(load_events(spark, tables_dir))
-    return corpus.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    return value_counts(extract_labelled_issues(load_events(spark, tables_dir)), "label")
 
 
 def labelled_issue_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,19 +87,13 @@ def labelled_issue_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataF
 def top_label_names(events: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent raw label names on issue events.
 
-    Every occurrence counts; ties are broken by name in binary order. The
-    limit is the feature: only the top of a partially aggregated count is
-    sorted, in one small final task.
+    Every occurrence counts, repeats within a list included; ties are broken
+    by name in binary order.
     """
     names = events.filter(F.col("type") == F.lit(ISSUE_EVENT)).select(
         F.explode(label_names("payload.issue.labels")).alias("label_name")
     )
-    counts = names.filter(F.col("label_name").isNotNull()).groupBy("label_name").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    top = counts.orderBy(F.desc("occurrences"), F.asc("label_name")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), F.asc("label_name")))
-    return top.select(rank.cast("int").alias("rank"), "label_name", "occurrences")
+    return top_values(names, "label_name", k)
 
 
 def top_issue_label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +103,7 @@ def top_issue_label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus rows per label."""
-    return load_corpus(spark, tables_dir).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    return value_counts(load_corpus(spark, tables_dir), "label")
 
 
 # Reference SQL over the same tables (DuckDB dialect), one constant per query.

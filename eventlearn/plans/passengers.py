@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.operators.classify import decision_tree, tree_rules
+from eventlearn.operators.profile import numeric_summary
 from eventlearn.operators.features import (
     DEFAULT_PORT,
     PASSENGER_FEATURE_NAMES,
@@ -196,23 +197,8 @@ def passenger_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of the numeric columns of both tables."""
-
-    def long_values(df: DataFrame, source: str) -> DataFrame:
-        cells = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in NUMERIC_COLUMNS]
-        )
-        return df.select(F.lit(source).alias("source"), F.inline(cells))
-
-    values = long_values(load_train(spark, tables_dir), TRAIN_TABLE).unionByName(
-        long_values(load_score(spark, tables_dir), SCORE_TABLE)
-    )
-    return values.groupBy("source", "column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    tables = {TRAIN_TABLE: load_train(spark, tables_dir), SCORE_TABLE: load_score(spark, tables_dir)}
+    return numeric_summary(tables, NUMERIC_COLUMNS)
 
 
 def approx_passenger_quantiles(spark: SparkSession, tables_dir: str, accuracy_: int = 10000) -> DataFrame:
