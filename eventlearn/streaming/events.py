@@ -30,11 +30,15 @@ from eventlearn.operators.events import extract_labelled_issues, flatten_events
 from eventlearn.sources.schemas import FLAT_EVENTS, ISSUE_CORPUS, REPO_EVENTS, REPO_EVENTS_USED
 
 
+# Files per micro-batch: a large backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def event_stream(
     spark: SparkSession,
     source_dir: str,
     file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
     full: bool = False,
 ) -> DataFrame:
     """The event log in ``source_dir`` as a stream of Parquet files, in file order.
@@ -45,8 +49,7 @@ def event_stream(
     reader = spark.readStream.schema(REPO_EVENTS if full else REPO_EVENTS_USED)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
 
 
