@@ -128,7 +128,8 @@ def approx_user_activity_quantiles(
     )
 
 
-# Reference SQL over the same tables (DuckDB dialect), one constant per query.
+# The same results stated in SQL over the same tables (DuckDB dialect), one
+# constant per query; the tests compare each query with its statement.
 
 REFINED_TYPE_SQL = """
 CASE

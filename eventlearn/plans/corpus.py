@@ -165,7 +165,8 @@ def corpus_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_dictionary(load_corpus(spark, tables_dir))
 
 
-# Reference SQL over the same tables (DuckDB dialect), one constant per query.
+# The same results stated in SQL over the same tables (DuckDB dialect), one
+# constant per query; the tests compare each query with its statement.
 # The bucket of a token is MurmurHash3 x86_32 (seed 42) of its bytes modulo
 # 16,384, written out in SQL with exact arithmetic modulo 2^32. Tokens are
 # ASCII, so bytes are characters.

@@ -106,7 +106,8 @@ def corpus_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_counts(load_corpus(spark, tables_dir), "label")
 
 
-# Reference SQL over the same tables (DuckDB dialect), one constant per query.
+# The same results stated in SQL over the same tables (DuckDB dialect), one
+# constant per query; the tests compare each query with its statement.
 
 ISSUE_TEXT_SQL = """
 translate(coalesce(payload.issue.title, '') || ' ' || coalesce(payload.issue.body, ''), chr(13) || chr(10), '  ')"""

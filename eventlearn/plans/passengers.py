@@ -217,7 +217,8 @@ def approx_passenger_quantiles(spark: SparkSession, tables_dir: str, accuracy_:
     return q.select(F.inline(cells))
 
 
-# Reference SQL over the same tables (DuckDB dialect), one constant per query.
+# The same results stated in SQL over the same tables (DuckDB dialect), one
+# constant per query; the tests compare each query with its statement.
 
 _COLUMNS = "passenger_id, pclass, name, sex, age, sib_sp, parch, ticket, fare, cabin, embarked"
 
