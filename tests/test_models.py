@@ -189,3 +189,38 @@ def test_each_training_passenger_meets_exactly_one_rule(spark, tables_dir):
         assert sum(_meets(r.rule, row) for r in rules) == 1
     for r in rules:
         assert r.n_rows == sum(_meets(r.rule, row) for row in rows)
+
+
+def test_forest_rules_hold_row_by_row(spark, tables_dir):
+    from pyspark.ml import PipelineModel
+
+    from eventlearn.operators.classify import random_forest, tree_rules
+    from eventlearn.operators.features import PASSENGER_FEATURE_NAMES, indexer_of, passenger_preparation
+
+    train = passengers.with_label(passengers.load_train(spark, tables_dir))
+    prep: PipelineModel = passenger_preparation().fit(train)
+    prepared = prep.transform(train)
+    forest = random_forest("label", "features", numTrees=3, maxDepth=3).fit(prepared)
+    sex_names, port_names = indexer_of(prep).labelsArray
+    rules = tree_rules(
+        forest, prepared, PASSENGER_FEATURE_NAMES, {5: sex_names, 6: port_names}
+    ).collect()
+    rows = [
+        {
+            "age": r.age_filled,
+            "sib_sp": r.sib_sp_value,
+            "parch": r.parch_value,
+            "fare": r.fare_filled,
+            "pclass": r.pclass_value,
+            "sex": sex_names[int(r.sex_code)],
+            "embarked": port_names[int(r.embarked_code)],
+        }
+        for r in prepared.toPandas().itertuples()
+    ]
+    assert {r.tree for r in rules} == {0, 1, 2}
+    for t in range(3):
+        tree = [r for r in rules if r.tree == t]
+        for row in rows:
+            assert sum(_meets(r.rule, row) for r in tree) == 1
+        for r in tree:
+            assert r.n_rows == sum(_meets(r.rule, row) for row in rows)
