@@ -31,3 +31,18 @@ def test_issue_filter_is_pushed_to_the_scan_and_reads_few_columns(spark, tables_
 def test_counts_aggregate_partially_before_the_shuffle(spark, tables_dir):
     plan = _plan(activity.user_activity_long(spark, tables_dir))
     assert "partial_count" in plan
+
+
+def test_tfidf_weights_join_a_broadcast_bucket_table(spark, tables_dir):
+    plan = _plan(corpus.issue_tfidf_features(spark, tables_dir))
+    assert "BroadcastExchange" in plan
+    assert "partial_count" in plan
+
+
+def test_activity_matrix_pivot_aggregates_partially(spark, tables_dir):
+    from eventlearn.operators.events import activity_matrix
+
+    matrix = activity_matrix(activity.load_events(spark, tables_dir))
+    plan = _plan(matrix.long())
+    assert "partial_sum" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
