@@ -38,7 +38,8 @@ def _ks(text: str) -> list[int]:
     return [int(k) for k in text.split(",")]
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark=None) -> int:
+    """Run one command; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(prog="eventlearn", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
 
@@ -83,7 +84,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--interval", default="1 minute")
 
     args = parser.parse_args(argv)
-    spark = build_session(f"eventlearn {args.command}")
+    owned = spark is None
+    if owned:
+        spark = build_session(f"eventlearn {args.command}")
 
     if args.command == "survival":
         from eventlearn.plans.passengers import predict_survival
@@ -136,7 +139,8 @@ def main(argv: list[str] | None = None) -> int:
             streams.running_counts_stream(source, ["login", "event_type"], args.output, args.checkpoint, **common)
         else:
             streams.running_counts_stream(source, ["event_type"], args.output, args.checkpoint, **common)
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 
