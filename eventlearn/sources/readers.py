@@ -73,6 +73,24 @@ def read_table(
     return reader.options(**options).format(fmt).load(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
+    """Read CSV with a header; types are inferred (one extra pass) unless a schema is given."""
+    if schema is not None:
+        return read_table(spark, path, schema, "csv", **options)
+    opts = {"header": "true", "escape": '"', "inferSchema": "true", "timestampFormat": TIMESTAMP_READ_FORMAT}
+    opts.update(options)
+    return spark.read.options(**opts).csv(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
+    """Read JSON lines (gzipped or not); one schema is inferred over all rows unless given."""
+    if schema is not None:
+        return read_table(spark, path, schema, "json", **options)
+    opts = {"timestampFormat": TIMESTAMP_READ_FORMAT}
+    opts.update(options)
+    return spark.read.options(**opts).json(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

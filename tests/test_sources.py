@@ -46,3 +46,17 @@ def test_gzipped_json_event_log_reads_like_parquet(spark, tables_dir, workdir):
     from_json = flatten_events(read_events(spark, out, "json", full=True))
     from_parquet = flatten_events(source)
     assert rows_of(from_json.toPandas()) == rows_of(from_parquet.toPandas())
+
+
+def test_inferring_readers(spark, workdir):
+    from eventlearn.sources import read_csv, read_json
+
+    # Made-up rows.
+    df = spark.createDataFrame([(1, "a, b", 2.5), (2, None, None)], "id int, s string, x double")
+    write_csv(df, os.path.join(workdir, "c"))
+    write_json(df, os.path.join(workdir, "j"))
+    c = read_csv(spark, os.path.join(workdir, "c"))
+    assert dict(c.dtypes) == {"id": "int", "s": "string", "x": "double"}
+    assert sorted(c.collect(), key=lambda r: r.id)[0].s == "a, b"
+    j = read_json(spark, os.path.join(workdir, "j"))
+    assert sorted(r.id for r in j.collect()) == [1, 2]
