@@ -11,7 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    Imputer,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+    VectorSlicer,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -166,3 +173,18 @@ def term_counts(corpus: DataFrame, text_col: str = "text", num_features: int | N
     if num_features is None:
         return featurize_terms(corpus, text_col)
     return featurize_terms(corpus, text_col, num_features)
+
+
+def present_buckets(counts: DataFrame, col: str = "hashed_words") -> list[int]:
+    """The hashed buckets that occur in at least one row, ascending.
+
+    A distributed distinct over each row's stored indices; the result has at
+    most as many entries as there are buckets.
+    """
+    rows = counts.select(F.explode(F.unwrap_udt(F.col(col))["indices"]).alias("bucket")).distinct().collect()
+    return sorted(r.bucket for r in rows)
+
+
+def bucket_slicer(buckets: Sequence[int], input_col: str, output_col: str) -> VectorSlicer:
+    """Keep only ``buckets`` of a term vector, in order; position i holds bucket ``buckets[i]``."""
+    return VectorSlicer(inputCol=input_col, outputCol=output_col, indices=list(buckets))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.functions.text import hashing_tf, stop_word_remover, tokenizer
@@ -30,7 +30,14 @@ from eventlearn.operators.classify import (
     tree_rules,
 )
 from eventlearn.operators.events import issue_texts
-from eventlearn.operators.features import fold_column, split_flag, spread, term_counts
+from eventlearn.operators.features import (
+    bucket_slicer,
+    fold_column,
+    present_buckets,
+    split_flag,
+    spread,
+    term_counts,
+)
 from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.plans.issues import CORPUS_TABLE, prepare_issues
 from eventlearn.session import scratch_path
@@ -85,11 +92,35 @@ def tune_on(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, parallelism:
     return labeller, tuned, coded
 
 
+def term_features(rows: DataFrame, kind: str, fitting: Column | None = None):
+    """Hashed term counts of ``rows`` as ``hashed_words``, and the bucket of each position.
+
+    A single tree weighs every feature at every split, so buckets that no
+    fitting row holds (constant zero in every fold, never a split) are sliced
+    away first: the tree, its predictions and its metrics are unchanged,
+    while binning and split search touch only the buckets in use. A forest
+    samples its per-split features from all buckets, so it keeps them all.
+    Returns the featurized rows, the slicing stage (or None) and the bucket
+    numbers of the feature positions (None when they are the buckets).
+    """
+    featurized = term_counts(rows)
+    if kind != "tree":
+        return featurized, None, None
+    present = featurized if fitting is None else featurized.filter(fitting)
+    buckets = present_buckets(present, "hashed_words")
+    if not buckets:
+        return featurized, None, None
+    slicer = bucket_slicer(buckets, "all_buckets", "hashed_words")
+    sliced = slicer.transform(featurized.withColumnRenamed("hashed_words", "all_buckets")).drop("all_buckets")
+    return sliced, slicer, buckets
+
+
 def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_SEED, parallelism: int = 2) -> ClassifierReport:
     """Split, tune, test and report a TF-IDF classifier over a ``text, label`` corpus."""
     spark = corpus.sparkSession
     rows = spread(corpus.select("text", "label")).withColumn("is_train", split_flag(["text"], 0.8, seed))
-    featurized = term_counts(rows).select("text", "label", "is_train", "hashed_words")
+    featurized, _, buckets = term_features(rows, kind, F.col("is_train"))
+    featurized = featurized.select("text", "label", "is_train", "hashed_words")
     featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
     train = featurized.filter(F.col("is_train"))
     test = featurized.filter(~F.col("is_train"))
@@ -116,7 +147,8 @@ def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_S
     value_name = "max_bins" if kind == "tree" else "num_trees"
     grid = tuned.grid_scores(spark, value_name)
     fitted = best.stages[0].transform(coded)
-    rules = tree_rules(best.stages[-1], fitted, prediction_labels=labels, prediction_type="string")
+    names = [str(b) for b in buckets] if buckets else None
+    rules = tree_rules(best.stages[-1], fitted, feature_names=names, prediction_labels=labels, prediction_type="string")
     return ClassifierReport(predictions, accuracy, grid, rules, tuned, labels)
 
 
@@ -220,17 +252,20 @@ def events_to_issue_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_label_model(corpus: DataFrame, seed: int = DEFAULT_SEED, parallelism: int = 2) -> PipelineModel:
     """A self-contained text-to-label model tuned on all rows of ``corpus``.
 
-    Its stages tokenize, drop stop words, hash, weight by IDF, classify and
-    decode the label, so it scores raw ``text`` columns, batch or stream.
+    Its stages tokenize, drop stop words, hash, keep the buckets the corpus
+    uses, weight by IDF, classify and decode the label, so it scores raw
+    ``text`` columns, batch or stream.
     """
-    train = term_counts(spread(corpus.select("text", "label"))).persist(StorageLevel.MEMORY_AND_DISK)
+    featurized, slicer, _ = term_features(spread(corpus.select("text", "label")), "tree")
+    train = featurized.select("text", "label", "hashed_words").persist(StorageLevel.MEMORY_AND_DISK)
     labeller, tuned, _ = tune_on(train, "tree", seed, parallelism)
     best: PipelineModel = tuned.cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(labeller.labels))
+    hashing = [hashing_tf("filtered_words", "all_buckets"), slicer] if slicer else [hashing_tf("filtered_words", "hashed_words")]
     stages = [
         tokenizer("text", "words"),
         stop_word_remover("words", "filtered_words"),
-        hashing_tf("filtered_words", "hashed_words"),
+        *hashing,
         *best.stages,
         decode,
     ]

@@ -224,3 +224,34 @@ def test_forest_rules_hold_row_by_row(spark, tables_dir):
             assert sum(_meets(r.rule, row) for r in tree) == 1
         for r in tree:
             assert r.n_rows == sum(_meets(r.rule, row) for row in rows)
+
+
+@pytest.mark.parametrize("folder_name", ["tables_dir", "odd_dir"])
+def test_slicing_unused_buckets_leaves_the_tree_unchanged(spark, request, folder_name):
+    from pyspark.ml.feature import IndexToString
+
+    from eventlearn.operators.classify import tree_rules
+    from eventlearn.operators.features import split_flag, term_counts
+
+    folder = request.getfixturevalue(folder_name)
+    corpus = read_corpus(spark, table_path(folder, "issue_corpus"))
+    rows = corpus.select("text", "label").withColumn("is_train", split_flag(["text"]))
+    full = term_counts(rows).select("text", "label", "is_train", "hashed_words")
+    sliced, _, buckets = issue_models.term_features(rows, "tree", F.col("is_train"))
+    sliced = sliced.select("text", "label", "is_train", "hashed_words")
+    assert 0 < len(buckets) < 16384
+
+    results = []
+    for featurized, names in ((full, None), (sliced, [str(b) for b in buckets])):
+        train = featurized.filter("is_train")
+        labeller, tuned, coded = issue_models.tune_on(train, "tree")
+        best = tuned.cv_model.bestModel
+        decode = IndexToString(inputCol="prediction", outputCol="p", labels=list(labeller.labels))
+        test = featurized.filter("NOT is_train")
+        predictions = sorted((r.text, r.p) for r in decode.transform(best.transform(test)).collect())
+        rules = sorted(
+            (r.leaf, r.rule, r.n_rows)
+            for r in tree_rules(best.stages[-1], best.stages[0].transform(coded), feature_names=names).collect()
+        )
+        results.append((list(tuned.cv_model.avgMetrics), predictions, rules))
+    assert results[0] == results[1]
