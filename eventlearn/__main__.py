@@ -21,6 +21,10 @@ Commands:
   ``stream-user-counts ...``, ``stream-type-counts ...``: run a stream over
   the event files in SOURCE until no input is left (``--continuous`` keeps
   it running).
+- ``stream-label-prediction SOURCE OUT CHECKPOINT --model MODEL``: score
+  streamed issue events with a model saved by ``train-label-model``.
+- ``stream-segments SOURCE OUT CHECKPOINT --centres SEGMENTS``: assign
+  streamed users to the three-cluster centres written by ``segment-users``.
 """
 
 from __future__ import annotations
@@ -38,6 +42,20 @@ def _ks(text: str) -> list[int]:
     return [int(k) for k in text.split(",")]
 
 
+def _read_centres(spark, segments_dir: str, k: int) -> tuple[list[str], list[list[float]]]:
+    """Type names and centres of one k from the ``centres`` output of ``segment-users``.
+
+    The table holds k times the number of types rows, so it is model-sized.
+    """
+    rows = spark.read.json(f"{segments_dir}/centres").filter(f"k = {k}").collect()
+    types = sorted({r.event_type for r in rows}, key=lambda t: t.encode("utf-8"))
+    position = {t: i for i, t in enumerate(types)}
+    centres = [[0.0] * len(types) for _ in range(k)]
+    for r in rows:
+        centres[r.cluster][position[r.event_type]] = r.value
+    return types, centres
+
+
 def main(argv: list[str] | None = None, spark=None) -> int:
     """Run one command; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(prog="eventlearn", description=__doc__.split("\n\n")[0])
@@ -74,7 +92,15 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     p.add_argument("corpus")
     p.add_argument("model")
 
-    for name in ("stream-labelled-issues", "stream-ingest", "stream-user-counts", "stream-type-counts"):
+    stream_commands = (
+        "stream-labelled-issues",
+        "stream-ingest",
+        "stream-user-counts",
+        "stream-type-counts",
+        "stream-label-prediction",
+        "stream-segments",
+    )
+    for name in stream_commands:
         p = sub.add_parser(name)
         p.add_argument("source")
         p.add_argument("output")
@@ -82,6 +108,11 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         p.add_argument("--pattern", default="*.parquet")
         p.add_argument("--continuous", action="store_true")
         p.add_argument("--interval", default="1 minute")
+        if name == "stream-label-prediction":
+            p.add_argument("--model", required=True)
+        if name == "stream-segments":
+            p.add_argument("--centres", required=True, help="output folder of segment-users")
+            p.add_argument("--k", type=int, default=3)
 
     args = parser.parse_args(argv)
     owned = spark is None
@@ -137,8 +168,16 @@ def main(argv: list[str] | None = None, spark=None) -> int:
             streams.ingest_stream(source, args.output, args.checkpoint, **common)
         elif args.command == "stream-user-counts":
             streams.running_counts_stream(source, ["login", "event_type"], args.output, args.checkpoint, **common)
-        else:
+        elif args.command == "stream-type-counts":
             streams.running_counts_stream(source, ["event_type"], args.output, args.checkpoint, **common)
+        elif args.command == "stream-label-prediction":
+            from pyspark.ml import PipelineModel
+
+            model = PipelineModel.load(args.model)
+            streams.label_prediction_stream(source, model, args.output, args.checkpoint, **common)
+        else:
+            types, centres = _read_centres(spark, args.centres, args.k)
+            streams.segment_assignment_stream(source, types, centres, args.output, args.checkpoint, **common)
     if owned:
         spark.stop()
     return 0

@@ -35,3 +35,15 @@ def test_segment_users_reports_costs_centres_and_assignments(spark, tables_dir,
     lines = [json.loads(line) for f in os.listdir(costs_dir) if f.endswith(".json") for line in open(os.path.join(costs_dir, f))]
     assert sorted(r["k"] for r in lines) == [3, 4]
     assert spark.read.parquet(os.path.join(out, "assignments")).select("k").distinct().count() == 2
+
+
+def test_stream_segments_use_the_written_centres(spark, tables_dir, workdir):
+    from eventlearn.streaming.events import read_segment_assignments
+
+    segments = os.path.join(workdir, "segments")
+    main(["segment-users", table_path(tables_dir, "repo_events"), segments, "--ks", "3"], spark)
+    out, ck = os.path.join(workdir, "assigned"), os.path.join(workdir, "ck")
+    main(["stream-segments", tables_dir, out, ck, "--pattern", "repo_events*.parquet", "--centres", segments], spark)
+    streamed = {r.login: r.cluster for r in read_segment_assignments(spark, out).collect()}
+    batch = spark.read.parquet(os.path.join(segments, "assignments")).filter("k = 3").collect()
+    assert streamed == {r.login: r.cluster for r in batch}
