@@ -96,22 +96,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_events(spark: SparkSession, path: str, fmt: str | None = None, full: bool = False) -> DataFrame:
+def read_events(
+    spark: SparkSession, path: str, fmt: str | None = None, full: bool = False, **options: str
+) -> DataFrame:
     """Read the nested event log.
 
     By default only the fields the jobs use are declared, which lets a
-    columnar scan skip everything else, nested fields included.
+    columnar scan skip everything else, nested fields included. Malformed
+    text rows fail the read unless ``mode="PERMISSIVE"`` is passed.
     """
     schema = schemas.REPO_EVENTS if full else schemas.REPO_EVENTS_USED
-    return read_table(spark, path, schema, fmt)
+    return read_table(spark, path, schema, fmt, **options)
 
 
-def read_corpus(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str, fmt: str | None = None, **options: str) -> DataFrame:
     """Read a labelled issue corpus of ``text, label`` rows."""
-    return read_table(spark, path, schemas.ISSUE_CORPUS, fmt)
+    return read_table(spark, path, schemas.ISSUE_CORPUS, fmt, **options)
 
 
-def read_passengers(spark: SparkSession, path: str, labelled: bool, fmt: str | None = None) -> DataFrame:
+def read_passengers(
+    spark: SparkSession, path: str, labelled: bool, fmt: str | None = None, **options: str
+) -> DataFrame:
     """Read passenger records, with the ``survived`` label when ``labelled``."""
     schema = schemas.PASSENGERS_TRAIN if labelled else schemas.PASSENGERS_SCORE
-    return read_table(spark, path, schema, fmt)
+    return read_table(spark, path, schema, fmt, **options)
