@@ -35,10 +35,12 @@ NUMERIC_COLUMNS = ["age", "fare", "pclass", "sib_sp", "parch"]
 
 
 def load_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled passengers of a folder of tables."""
     return read_passengers(spark, table_path(tables_dir, TRAIN_TABLE), labelled=True)
 
 
 def load_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passengers to score of a folder of tables."""
     return read_passengers(spark, table_path(tables_dir, SCORE_TABLE), labelled=False)
 
 
