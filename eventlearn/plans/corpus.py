@@ -94,7 +94,7 @@ def tfidf_rows(corpus: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame
     texts = corpus.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
     entries = featurize_terms(texts).select("text", "copies", F.inline(term_entries("hashed_words")))
     entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
-    n = texts.agg(F.sum("copies")).first()[0] or 0
+    n = corpus.count()
     doc_freq = entries.groupBy("bucket").agg(F.sum("copies").alias("doc_freq"))
     weights = doc_freq.select(
         "bucket",
