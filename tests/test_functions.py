@@ -125,3 +125,27 @@ def test_keyed_split_and_folds_are_stable_and_balanced(spark):
     assert all(abs(n / 20000 - 0.2) < 3 / math.sqrt(20000) for n in folds.values())
     again = df.orderBy("text").select("text", split_flag(["text"]).alias("s"))
     assert [r.s for r in b.collect()] == [r.s for r in again.collect()]
+
+
+def test_fill_constants_and_keyed_split(spark):
+    from eventlearn.operators.features import fill_constants, train_test_split
+
+    df = spark.createDataFrame([(i, None if i % 3 == 0 else "C") for i in range(300)], "id long, port string")
+    filled = fill_constants(df, {"port": "S"})
+    assert filled.filter("port IS NULL").count() == 0
+    assert filled.filter("port = 'S'").count() == 100
+    train, test = train_test_split(df, ["id"], 0.8)
+    ids_train = {r.id for r in train.collect()}
+    ids_test = {r.id for r in test.collect()}
+    assert not ids_train & ids_test and len(ids_train | ids_test) == 300
+
+
+def test_fit_and_score_applies_fitted_stages(spark):
+    from pyspark.ml.feature import StringIndexer
+
+    from eventlearn.operators.classify import fit_and_score
+
+    train = spark.createDataFrame([("a",), ("b",), ("b",)], "v string")
+    other = spark.createDataFrame([("b",), ("a",)], "v string")
+    scored = fit_and_score([StringIndexer(inputCol="v", outputCol="code")], train, other)
+    assert [(r.v, r.code) for r in scored.collect()] == [("b", 0.0), ("a", 1.0)]
