@@ -89,3 +89,18 @@ def test_segment_assignment_stream_matches_batch_assignment(spark, tables_dir, l
     got = read_segment_assignments(spark, out)
     expected = seg.assignments(3)
     assert rows_of(got.select("login", "cluster").toPandas()) == rows_of(expected.toPandas())
+
+
+def test_label_prediction_stream_restarts(spark, tables_dir, landing, workdir):
+    from pyspark.ml import PipelineModel
+
+    from eventlearn.plans.issue_models import predict_issue_labels, train_and_save_label_model
+    from eventlearn.streaming.events import label_prediction_stream, read_label_predictions
+
+    model_path = os.path.join(workdir, "model")
+    train_and_save_label_model(spark, table_path(tables_dir, "issue_corpus"), model_path)
+    model = PipelineModel.load(model_path)
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    _two_rounds(spark, landing, workdir, lambda ev: label_prediction_stream(ev, model, out, ck))
+    batch = predict_issue_labels(model, read_events(spark, table_path(tables_dir, "repo_events")))
+    assert rows_of(read_label_predictions(spark, out).toPandas()) == rows_of(batch.toPandas())
