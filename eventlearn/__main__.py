@@ -74,6 +74,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     p.add_argument("corpus")
     p.add_argument("output")
     p.add_argument("--model", choices=["tree", "forest"], default="tree")
+    p.add_argument("--format", choices=["parquet", "json", "csv"], help="corpus format (default: from the path)")
 
     p = sub.add_parser("activity-matrix")
     p.add_argument("events")
@@ -91,6 +92,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     p = sub.add_parser("train-label-model")
     p.add_argument("corpus")
     p.add_argument("model")
+    p.add_argument("--format", choices=["parquet", "json", "csv"], help="corpus format (default: from the path)")
 
     stream_commands = (
         "stream-labelled-issues",
@@ -131,7 +133,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         from eventlearn.plans.issue_models import classify_issues
         from eventlearn.sources import write_json, write_parquet
 
-        report = classify_issues(spark, args.corpus, args.model)
+        report = classify_issues(spark, args.corpus, args.model, fmt=args.format)
         write_parquet(report.predictions, f"{args.output}/predictions")
         write_json(report.accuracy, f"{args.output}/accuracy", single_file=True)
         write_json(report.grid_scores, f"{args.output}/grid_scores", single_file=True)
@@ -155,7 +157,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     elif args.command == "train-label-model":
         from eventlearn.plans.issue_models import train_and_save_label_model
 
-        train_and_save_label_model(spark, args.corpus, args.model)
+        train_and_save_label_model(spark, args.corpus, args.model, fmt=args.format)
     else:
         from eventlearn.streaming import events as streams
 

@@ -152,9 +152,11 @@ def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_S
     return ClassifierReport(predictions, accuracy, grid, rules, tuned, labels)
 
 
-def classify_issues(spark: SparkSession, corpus_path: str, kind: str = "tree", seed: int = DEFAULT_SEED) -> ClassifierReport:
+def classify_issues(
+    spark: SparkSession, corpus_path: str, kind: str = "tree", seed: int = DEFAULT_SEED, fmt: str | None = None
+) -> ClassifierReport:
     """Entry point: tune and test a classifier on the corpus at ``corpus_path``."""
-    corpus = read_corpus(spark, corpus_path, infer_format(corpus_path))
+    corpus = read_corpus(spark, corpus_path, fmt or infer_format(corpus_path))
     return classify_corpus(corpus, kind, seed)
 
 
@@ -273,9 +275,9 @@ def fit_label_model(corpus: DataFrame, seed: int = DEFAULT_SEED, parallelism: in
     return PipelineModel(stages=stages)
 
 
-def train_and_save_label_model(spark: SparkSession, corpus_path: str, model_path: str) -> str:
+def train_and_save_label_model(spark: SparkSession, corpus_path: str, model_path: str, fmt: str | None = None) -> str:
     """Tune the label model on a corpus and save it at ``model_path``."""
-    corpus = read_corpus(spark, corpus_path, infer_format(corpus_path))
+    corpus = read_corpus(spark, corpus_path, fmt or infer_format(corpus_path))
     fit_label_model(corpus).write().save(model_path)
     return model_path
 

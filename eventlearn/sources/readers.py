@@ -28,14 +28,31 @@ _EXTENSIONS = {
 }
 
 
-def infer_format(path: str) -> str:
-    """Guess the storage format from a path, looking through a compression suffix."""
-    base = path.rstrip("/")
+def _format_of_name(name: str) -> str | None:
+    base = name.rstrip("/")
     for suffix in (".gz", ".bz2", ".zst", ".snappy", ".lz4"):
         if base.endswith(suffix):
             base = base[: -len(suffix)]
-    ext = os.path.splitext(base)[1].lower()
-    return _EXTENSIONS.get(ext, "parquet")
+    return _EXTENSIONS.get(os.path.splitext(base)[1].lower())
+
+
+def infer_format(path: str) -> str:
+    """Guess the storage format from a path, looking through a compression suffix.
+
+    A local folder without an extension (as Spark writes them) is judged by
+    its first data file; anything else defaults to Parquet, so remote folders
+    of text files need an explicit format.
+    """
+    fmt = _format_of_name(path)
+    if fmt:
+        return fmt
+    if os.path.isdir(path):
+        for name in sorted(os.listdir(path)):
+            if not name.startswith(("_", ".")):
+                fmt = _format_of_name(name)
+                if fmt:
+                    return fmt
+    return "parquet"
 
 
 def read_table(

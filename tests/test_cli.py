@@ -47,3 +47,14 @@ def test_stream_segments_use_the_written_centres(spark, tables_dir, workdir):
     streamed = {r.login: r.cluster for r in read_segment_assignments(spark, out).collect()}
     batch = spark.read.parquet(os.path.join(segments, "assignments")).filter("k = 3").collect()
     assert streamed == {r.login: r.cluster for r in batch}
+
+
+def test_prepared_corpus_folder_feeds_the_classifier(spark, tables_dir, workdir):
+    corpus = os.path.join(workdir, "corpus")
+    main(["prepare-issues", table_path(tables_dir, "repo_events"), corpus], spark)
+    report = os.path.join(workdir, "report")
+    main(["classify-issues", corpus, report, "--model", "tree"], spark)
+    accuracy = [json.loads(line) for f in os.listdir(os.path.join(report, "accuracy")) if f.endswith(".json")
+                for line in open(os.path.join(report, "accuracy", f))]
+    assert len(accuracy) == 1 and 0.0 <= accuracy[0]["accuracy"] <= 1.0
+    assert spark.read.parquet(os.path.join(report, "predictions")).count() == accuracy[0]["test_rows"]
