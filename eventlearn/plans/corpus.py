@@ -22,7 +22,7 @@ from eventlearn.functions.text import (
     tokenizer,
 )
 from eventlearn.operators.events import extract_labelled_issues
-from eventlearn.operators.features import fold_column, split_flag
+from eventlearn.operators.features import fold_column, split_flag, spread
 from eventlearn.plans.activity import load_events
 from eventlearn.plans.issues import LABELLED_ISSUE_EXTRACTION_SQL, load_corpus
 
@@ -66,7 +66,7 @@ def bucket_doc_freq(corpus: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> Data
     distributed count of each row's distinct buckets; the weight is the one
     the IDF stage applies: ln((n + 1) / (df + 1)), or 0 below ``min_doc_freq``.
     """
-    counted = featurize_terms(corpus.select("text"))
+    counted = featurize_terms(spread(corpus.select("text")))
     n = corpus.count()
     buckets = counted.select(F.explode(F.unwrap_udt("hashed_words")["indices"]).alias("bucket"))
     df = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
@@ -127,7 +127,7 @@ def token_doc_freq(corpus: DataFrame, k: int = TOP_TOKENS) -> DataFrame:
     counts are exact (a word count with map-side combining) and only the top
     is sorted.
     """
-    words = tokenizer("text", "words").transform(corpus.select("text"))
+    words = tokenizer("text", "words").transform(spread(corpus.select("text")))
     tokens = stop_word_remover("words", "tokens").transform(words)
     per_row = tokens.select(F.explode(F.array_distinct("tokens")).alias("token"))
     counts = per_row.groupBy("token").agg(F.count(F.lit(1)).alias("rows"))
