@@ -83,22 +83,6 @@ def category_indexer(cols: Sequence[str], output_cols: Sequence[str], handle_inv
     )
 
 
-def index_dictionary(model: StringIndexerModel, columns: Sequence[str], counts: DataFrame) -> DataFrame:
-    """The code dictionary of a fitted indexer as ``column_name, value, code, rows``.
-
-    ``counts`` holds ``column_name, value, rows``; the dictionary itself is the
-    model's, so it is as large as the model already held on the driver.
-    """
-    spark = counts.sparkSession
-    entries = [
-        (name, value, float(code))
-        for name, labels in zip(columns, model.labelsArray)
-        for code, value in enumerate(labels)
-    ]
-    codes = spark.createDataFrame(entries, "column_name string, value string, code double")
-    return codes.join(counts, ["column_name", "value"], "left").select("column_name", "value", "code", "rows")
-
-
 # The names of the seven passenger features in model order, as rules print them.
 PASSENGER_FEATURE_NAMES = ["age", "sib_sp", "parch", "fare", "pclass", "sex", "embarked"]
 # Port assumed for passengers without one.

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from eventlearn.operators.classify import decision_tree, tree_rules
 from eventlearn.operators.profile import numeric_summary
 from eventlearn.operators.features import (
-    DEFAULT_PORT,
     PASSENGER_FEATURE_NAMES,
     column_means,
-    index_dictionary,
     indexer_of,
     passenger_feature_columns,
     passenger_preparation,
@@ -110,18 +108,22 @@ def passenger_score_imputation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def passenger_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The code dictionaries of sex and embarked, with their training row counts."""
+    """The code dictionaries of sex and embarked, with their training row counts.
+
+    Codes are read from the fitted indexer's own output, so a value it
+    cannot code (a null sex) fails the job instead of being skipped.
+    """
     train = load_train(spark, tables_dir)
-    model = passenger_preparation().fit(train)
-    filled = train.select(
-        F.col("sex"), F.coalesce(F.col("embarked"), F.lit(DEFAULT_PORT)).alias("embarked")
-    )
+    coded = passenger_preparation().fit(train).transform(train)
     pairs = F.array(
-        F.struct(F.lit("sex").alias("column_name"), F.col("sex").alias("value")),
-        F.struct(F.lit("embarked").alias("column_name"), F.col("embarked").alias("value")),
+        F.struct(F.lit("sex").alias("column_name"), F.col("sex").alias("value"), F.col("sex_code").alias("code")),
+        F.struct(
+            F.lit("embarked").alias("column_name"),
+            F.col("embarked_filled").alias("value"),
+            F.col("embarked_code").alias("code"),
+        ),
     )
-    counts = filled.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return index_dictionary(indexer_of(model), ["sex", "embarked"], counts)
+    return coded.select(F.inline(pairs)).groupBy("column_name", "value", "code").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def passenger_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,3 +255,27 @@ def test_slicing_unused_buckets_leaves_the_tree_unchanged(spark, request, folder
         )
         results.append((list(tuned.cv_model.avgMetrics), predictions, rules))
     assert results[0] == results[1]
+
+
+def test_unseen_or_null_categories_fail(spark):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from eventlearn.operators.features import passenger_preparation
+
+    failures = (PySparkException, Py4JJavaError)
+    from eventlearn.sources.schemas import PASSENGERS_SCORE, PASSENGERS_TRAIN
+
+    # Made-up passengers.
+    train = spark.createDataFrame(
+        [(1, 3, "A, Mr. B", "male", 30.0, 0, 0, "t", 7.0, None, "S", 0),
+         (2, 1, "C, Mrs. D", "female", None, 1, 0, "t", 70.0, None, None, 1)],
+        PASSENGERS_TRAIN,
+    )
+    model = passenger_preparation().fit(train)
+    unseen = spark.createDataFrame([(3, 2, "E, Mr. F", "male", 40.0, 0, 0, "t", 9.0, None, "X")], PASSENGERS_SCORE)
+    with pytest.raises(failures):
+        model.transform(unseen).select("embarked_code").collect()
+    null_sex = spark.createDataFrame([(4, 2, "G, Mr. H", None, 40.0, 0, 0, "t", 9.0, None, "S")], PASSENGERS_SCORE)
+    with pytest.raises(failures):
+        model.transform(null_sex).select("sex_code").collect()
