@@ -62,6 +62,9 @@ class TunedModel:
     cv_model: CrossValidatorModel
     grid_param: str
     grid_values: list
+    train: DataFrame | None = None
+    fold_col: str = "fold"
+    label_col: str = "label_code"
 
     def grid_scores(self, spark: SparkSession, value_name: str) -> DataFrame:
         """Each grid point with its mean fold accuracy; the first highest is marked best."""
@@ -70,6 +73,25 @@ class TunedModel:
         rows = [(int(v), float(m), i == best) for i, (v, m) in enumerate(zip(self.grid_values, metrics))]
         return spark.createDataFrame(rows, f"{value_name} int, mean_accuracy double, is_best boolean")
 
+    def fold_scores(self, spark: SparkSession, value_name: str) -> DataFrame:
+        """Accuracy of every grid point on every held-out fold, with the fold's rows.
+
+        Needs the per-fold models (``keep_fold_models``); each is scored on
+        its own held-out fold, one small job per fold and grid point.
+        """
+        sub_models = self.cv_model.subModels
+        if not sub_models or self.train is None:
+            raise ValueError("fit with keep_fold_models=True to report fold scores")
+        rows = []
+        for fold, models in enumerate(sub_models):
+            held_out = self.train.filter(F.col(self.fold_col) == F.lit(fold))
+            for value, model in zip(self.grid_values, models):
+                scored = model.transform(held_out)
+                hit = (F.col(self.label_col) == F.col("prediction")).cast("double")
+                r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy")).first()
+                rows.append((int(value), fold, float(r["accuracy"]) if r["accuracy"] is not None else None, int(r["n"])))
+        return spark.createDataFrame(rows, f"{value_name} int, fold int, accuracy double, rows bigint")
+
     @property
     def best_classifier(self):
         """The classifier of the refitted best pipeline."""
@@ -86,13 +108,15 @@ def cross_validate_text(
     num_folds: int = 5,
     parallelism: int = 2,
     seed: int = DEFAULT_SEED,
+    keep_fold_models: bool = False,
 ) -> TunedModel:
     """Tune a classifier over term counts with k-fold cross-validation.
 
     ``train`` must already hold ``hashed_words`` (term counts, which do not
     depend on the fold) and the fold number. Inverse document frequencies
     are refitted inside every fit, so no fold sees its held-out rows. The
-    best grid point is refitted on all of ``train``.
+    best grid point is refitted on all of ``train``. With
+    ``keep_fold_models`` the per-fold models are kept for ``fold_scores``.
     """
     pipeline = Pipeline(stages=[idf("hashed_words", "features"), classifier])
     param = classifier.getParam(grid_param)
@@ -108,8 +132,9 @@ def cross_validate_text(
         foldCol=fold_col,
         parallelism=parallelism,
         seed=seed,
+        collectSubModels=keep_fold_models,
     )
-    return TunedModel(cv.fit(train), grid_param, list(grid_values))
+    return TunedModel(cv.fit(train), grid_param, list(grid_values), train, fold_col, label_col)
 
 
 # ---------------------------------------------------------------- rule tables

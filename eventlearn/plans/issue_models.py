@@ -76,7 +76,7 @@ def _classifier(kind: str, seed: int):
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
-def tune_on(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, parallelism: int = 2):
+def tune_on(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, parallelism: int = 2, keep_fold_models: bool = False):
     """Fit label codes and cross-validate ``kind`` on featurized training rows.
 
     ``train`` holds ``text``, ``label`` and ``hashed_words``. Returns the label
@@ -87,7 +87,7 @@ def tune_on(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, parallelism:
     classifier, grid_param, grid_values = _classifier(kind, seed)
     tuned = cross_validate_text(
         coded, classifier, grid_param, grid_values, fold_col="fold", label_col="label_code",
-        num_folds=NUM_FOLDS, parallelism=parallelism, seed=seed,
+        num_folds=NUM_FOLDS, parallelism=parallelism, seed=seed, keep_fold_models=keep_fold_models,
     )
     return labeller, tuned, coded
 
@@ -125,7 +125,7 @@ def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_S
     train = featurized.filter(F.col("is_train"))
     test = featurized.filter(~F.col("is_train"))
 
-    labeller, tuned, coded = tune_on(train, kind, seed, parallelism)
+    labeller, tuned, coded = tune_on(train, kind, seed, parallelism, keep_fold_models=True)
     labels = list(labeller.labels)
     best: PipelineModel = tuned.cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
@@ -198,6 +198,11 @@ def issue_tree_grid_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, "tree").grid_scores
 
 
+def issue_tree_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of each grid point of the issue tree on each cross-validation fold."""
+    return _report(spark, tables_dir, "tree").tuned.fold_scores(spark, "max_bins")
+
+
 def issue_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chosen issue tree as leaf rules."""
     return _report(spark, tables_dir, "tree").rules
