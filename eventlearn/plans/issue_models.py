@@ -223,6 +223,11 @@ def issue_forest_grid_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, "forest").grid_scores
 
 
+def issue_forest_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of each grid point of the issue forest on each cross-validation fold."""
+    return _report(spark, tables_dir, "forest").tuned.fold_scores(spark, "num_trees")
+
+
 def issue_forest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tree of the chosen issue forest as leaf rules."""
     return _report(spark, tables_dir, "forest").rules

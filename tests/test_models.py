@@ -281,13 +281,16 @@ def test_unseen_or_null_categories_fail(spark):
         model.transform(null_sex).select("sex_code").collect()
 
 
-def test_fold_scores_average_to_the_grid_scores(spark, tables_dir):
-    report = issue_models._report(spark, tables_dir, "tree")
-    folds = issue_models.issue_tree_fold_scores(spark, tables_dir).collect()
-    grid = {r.max_bins: r.mean_accuracy for r in report.grid_scores.collect()}
+@pytest.mark.parametrize("kind", ["tree", "forest"])
+def test_fold_scores_average_to_the_grid_scores(spark, tables_dir, kind):
+    report = issue_models._report(spark, tables_dir, kind)
+    query = issue_models.issue_tree_fold_scores if kind == "tree" else issue_models.issue_forest_fold_scores
+    value_name = "max_bins" if kind == "tree" else "num_trees"
+    folds = query(spark, tables_dir).collect()
+    grid = {r[value_name]: r.mean_accuracy for r in report.grid_scores.collect()}
     assert sorted({r.fold for r in folds}) == [0, 1, 2, 3, 4]
     for value, mean in grid.items():
-        scores = [r.accuracy for r in folds if r.max_bins == value]
+        scores = [r.accuracy for r in folds if r[value_name] == value]
         assert len(scores) == 5 and np.isclose(sum(scores) / 5, mean)
     sizes = {r.fold: r.rows for r in folds}
     assert sum(sizes.values()) == report.accuracy.first().train_rows
