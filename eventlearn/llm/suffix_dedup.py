@@ -119,7 +119,8 @@ def segment_rows(texts: DataFrame) -> DataFrame:
             open_rows, marks = ~repeated, anchors[times > 1]
             count, marked = int(head.sum()), len(marks)
             key = np.where(shared, whole, anchor)[open_rows]
-            key = np.concatenate([np.where(shared, whole, anchor)[open_rows], marks, np.zeros(count, np.uint64)])
+            own = join_ranks(np.stack([doc_id[head], first[head]]).astype(np.uint64), 1)[0]
+            key = np.concatenate([np.where(shared, whole, anchor)[open_rows], marks, own])
             columns = [
                 key.view(np.int64),
                 np.concatenate([whole[open_rows], np.zeros(marked + count, np.uint64)]).view(np.int64),
@@ -139,19 +140,25 @@ def settle_segments(segments: DataFrame) -> DataFrame:
     """Segments that repeat as a whole, and those whose windows still have to be compared (`open`)."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, whole, doc_id, first, last, shared in key_runs(batches, columns):
+        for key, *rows, settled in key_runs(batches, columns):
+            yield result(*(column[settled] for column in rows[1:4]), False)
+            key, (whole, doc_id, first, last, shared) = key[~settled], (column[~settled] for column in rows)
+            if not len(key):
+                continue
             starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
             real = last >= 0
             repeated = real & np.concatenate([[False], real[:-1] & (key[1:] == key[:-1]) & (whole[1:] == whole[:-1])])
             mixed = np.maximum.reduceat(shared, starts) | (np.add.reduceat((real & ~repeated).astype(int), starts) > 1)
             undecided = real & ~repeated & np.repeat(mixed, np.diff([*starts, len(key)]))
             kept = repeated | undecided
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column[kept]) for column in (doc_id, first, last, undecided)], ["doc_id", "first", "last", "open"]
-            )
+            yield result(*(column[kept] for column in (doc_id, first, last, undecided)))
 
-    columns = ["key", "whole", "doc_id", "first", "last", "shared"]
-    dealt = segments.where("not settled").select(columns).repartition("key")
+    def result(doc_id, first, last, undecided) -> pa.RecordBatch:
+        columns = [doc_id, first, last, np.broadcast_to(undecided, len(first))]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "first", "last", "open"])
+
+    columns = ["key", "whole", "doc_id", "first", "last", "shared", "settled"]
+    dealt = segments.select(columns).repartition("key")
     ordered = dealt.sortWithinPartitions("key", F.col("last") >= 0, "whole", "doc_id", "first")
     return ordered.mapInArrow(settle, "doc_id long, first int, last int, open boolean")
 
@@ -184,27 +191,33 @@ def compare_windows(texts: DataFrame, undecided: DataFrame) -> DataFrame:
                     half = rank_positions(data)[HALF]
                     at = np.flatnonzero(wanted[start : start + len(data) - WINDOW + 1])
                     parts.append((half[at], half[at + HALF], np.full(len(at), doc_id), at + start))
-            if parts:
-                left, right, doc_id, place = (np.concatenate(column) for column in zip(*parts, strict=True))
-                order = np.lexsort((right, left))
-                repeated = np.zeros(len(left), bool)
-                repeated[order[1:]] = (left[order[1:]] == left[order[:-1]]) & (right[order[1:]] == right[order[:-1]])
-                arrays = [left.view(np.int64), right.view(np.int64), doc_id, place.astype(np.int32), repeated]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], [*columns, "repeated"])
+            if not parts:
+                continue
+            left, right, doc_id, place = (np.concatenate(column) for column in zip(*parts, strict=True))
+            order = np.lexsort((right, left))
+            repeated = np.zeros(len(left) + 1, bool)
+            repeated[order[1:]] = (left[order[1:]] == left[order[:-1]]) & (right[order[1:]] == right[order[:-1]])
+            # Repeats within the batch go on as runs of neighbouring windows.
+            follows = np.zeros(len(left) + 1, bool)
+            follows[1:-1] = repeated[1:-1] & repeated[:-2] & (np.diff(place) == 1) & (np.diff(doc_id) == 0)
+            fresh, heads, tails = ~repeated[:-1], (repeated & ~follows)[:-1], repeated[:-1] & ~follows[1:]
+            left, right = left.view(np.int64), right.view(np.int64)
+            arrays = [np.concatenate([column[fresh], column[heads]]) for column in (left, right, doc_id)]
+            arrays += [np.concatenate([place[fresh], place[side]]).astype(np.int32) for side in (heads, tails)]
+            arrays.append(np.arange(len(arrays[0])) >= fresh.sum())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], columns)
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right, doc_id, place in key_runs(batches, columns):
-            repeated = np.concatenate([[False], (left[1:] == left[:-1]) & (right[1:] == right[:-1])])
-            arrays = [doc_id[repeated], place[repeated], place[repeated]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], ["doc_id", "first", "last"])
+        for left, right, doc_id, first, last, settled in key_runs(batches, columns):
+            repeated = np.concatenate([[False], (left[1:] == left[:-1]) & (right[1:] == right[:-1])]) | settled
+            arrays = [pa.array(column[repeated]) for column in (doc_id, first, last)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "first", "last"])
 
-    columns = ["left", "right", "doc_id", "place"]
+    columns = ["left", "right", "doc_id", "first", "last", "settled"]
     found = texts.join(by_document(undecided), "doc_id")
-    schema = "left long, right long, doc_id long, place int, repeated boolean"
-    ranked = store(found.mapInArrow(rank, schema), "ranks")
-    pairs = ranked.where("not repeated").select(columns).repartition("left", "right").sortWithinPartitions(columns)
-    own = ranked.where("repeated").select("doc_id", F.col("place").alias("first"), F.col("place").alias("last"))
-    return pairs.mapInArrow(rerank, "doc_id long, first int, last int").unionByName(own)
+    ranked = found.mapInArrow(rank, "left long, right long, doc_id long, first int, last int, settled boolean")
+    ordered = ranked.repartition("left", "right").sortWithinPartitions("left", "right", "settled", "doc_id", "first")
+    return ordered.mapInArrow(rerank, "doc_id long, first int, last int")
 
 
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -230,11 +243,9 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
 
     names = [field.split()[0] for field in REPORT.split(", ")]
     texts = id_and_text(docs, id_column, text_column)
-    segments = store(segment_rows(texts), "segments")
-    settled = store(settle_segments(segments), "settled")
-    spans = segments.where("settled").select("doc_id", "first", "last")
-    spans = spans.unionByName(settled.where("not open").select("doc_id", "first", "last"))
-    spans = spans.unionByName(compare_windows(texts, settled.where("open")))
+    settled = store(settle_segments(segment_rows(texts)), "segments")
+    repeated = settled.where("not open").select("doc_id", "first", "last")
+    spans = repeated.unionByName(compare_windows(texts, settled.where("open")))
     return texts.join(by_document(spans), "doc_id", "left").mapInArrow(cut, REPORT)
 
 
