@@ -162,6 +162,8 @@ def pivot_counts(counts: DataFrame, types: list[str], key: str = "login") -> Dat
 
     A single aggregation on the user, partial before the shuffle.
     """
+    if not types:
+        return counts.select(key).distinct()
     t = F.col("event_type")
     cols = [
         F.sum(F.when(t.eqNullSafe(F.lit(v)), F.col("events")).otherwise(F.lit(0))).cast("long").alias(f"_t{i}")

@@ -42,6 +42,7 @@ from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.plans.issues import CORPUS_TABLE, prepare_issues
 from eventlearn.session import scratch_path
 from eventlearn.sources import read_corpus, read_events, table_path
+from eventlearn.sources.files import input_version
 from eventlearn.sources.readers import infer_format
 
 DEFAULT_SEED = 42
@@ -168,19 +169,23 @@ def classify_events(
     return classify_corpus(corpus, kind, seed)
 
 
-_REPORTS: dict[tuple, ClassifierReport] = {}
+# The latest report per session, folder and kind, with the version of the table it was fitted on.
+_REPORTS: dict[tuple, tuple[tuple, ClassifierReport]] = {}
 
 
 def _report(spark: SparkSession, tables_dir: str, kind: str, from_events: bool = False) -> ClassifierReport:
     key = (spark.sparkContext.applicationId, tables_dir, kind, from_events)
-    if key not in _REPORTS:
+    path = table_path(tables_dir, EVENTS_TABLE if from_events else CORPUS_TABLE)
+    version = input_version(spark, path)
+    known, report = _REPORTS.get(key, (None, None))
+    if known != version:
+        spark.catalog.refreshByPath(path)
         if from_events:
-            _REPORTS[key] = classify_events(
-                spark, table_path(tables_dir, EVENTS_TABLE), scratch_path(spark, "issues-json"), kind
-            )
+            report = classify_events(spark, path, scratch_path(spark, "issues-json"), kind)
         else:
-            _REPORTS[key] = classify_issues(spark, table_path(tables_dir, CORPUS_TABLE), kind)
-    return _REPORTS[key]
+            report = classify_issues(spark, path, kind)
+        _REPORTS[key] = version, report
+    return report
 
 
 def issue_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,17 +302,19 @@ def predict_issue_labels(model: PipelineModel, events: DataFrame) -> DataFrame:
     return model.transform(issue_texts(events)).select("event_id", "text", "predicted_label")
 
 
-_SAVED_MODELS: dict[tuple, str] = {}
+_SAVED_MODELS: dict[tuple, tuple[tuple, str]] = {}
 
 
 def saved_label_model(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the label model tuned on the folder's corpus, fitted and saved once per session."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _SAVED_MODELS:
-        path = scratch_path(spark, "label-model")
-        train_and_save_label_model(spark, table_path(tables_dir, CORPUS_TABLE), path)
-        _SAVED_MODELS[key] = path
-    return _SAVED_MODELS[key]
+    """Path of the label model tuned on the folder's corpus, fitted and saved once per session and version of it."""
+    key, corpus_path = (spark.sparkContext.applicationId, tables_dir), table_path(tables_dir, CORPUS_TABLE)
+    version = input_version(spark, corpus_path)
+    known, path = _SAVED_MODELS.get(key, (None, ""))
+    if known != version:
+        spark.catalog.refreshByPath(corpus_path)
+        path = train_and_save_label_model(spark, corpus_path, scratch_path(spark, "label-model"))
+        _SAVED_MODELS[key] = version, path
+    return path
 
 
 def issue_event_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,9 +30,9 @@ def load_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_corpus(spark, table_path(tables_dir, CORPUS_TABLE))
 
 
-def ingest_event_log(spark: SparkSession, events_path: str, output_path: str) -> DataFrame:
+def ingest_event_log(spark: SparkSession, events_path: str, output_path: str, fmt: str | None = None) -> DataFrame:
     """Read a raw event log with the full nested schema and store it as a flat Parquet table."""
-    events = read_table(spark, events_path, REPO_EVENTS, infer_format(events_path))
+    events = read_table(spark, events_path, REPO_EVENTS, fmt or infer_format(events_path))
     write_parquet(flatten_events(events), output_path)
     return spark.read.schema(FLAT_EVENTS).parquet(output_path)
 
@@ -42,6 +42,14 @@ def event_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_event_log(spark, table_path(tables_dir, EVENTS_TABLE), scratch_path(spark, "events-flat"))
 
 
+def event_log_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log stored as gzipped JSON lines, as such logs arrive, and landed from there as a flat table."""
+    delivered = scratch_path(spark, "events-json")
+    events = read_table(spark, table_path(tables_dir, EVENTS_TABLE), REPO_EVENTS)
+    write_json(events, delivered, compression="gzip")
+    return ingest_event_log(spark, delivered, scratch_path(spark, "events-flat"), "json")
+
+
 def issue_event_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Issue events with their title, body and label names."""
     return issue_events(load_events(spark, tables_dir))

@@ -22,7 +22,7 @@ from eventlearn.operators.features import (
     split_flag,
 )
 from eventlearn.session import scratch_path
-from eventlearn.sources import read_passengers, table_path, write_csv
+from eventlearn.sources import read_passengers, read_table, table_path, write_csv
 from eventlearn.sources.readers import infer_format
 from eventlearn.sources.schemas import PASSENGERS_SCORE, PASSENGERS_TRAIN
 
@@ -73,8 +73,16 @@ def passenger_records_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passenger_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training passengers written as CSV with a header and read back with their schema."""
     out = scratch_path(spark, "passengers-csv")
-    write_csv(load_train(spark, tables_dir), out)
-    return read_passengers(spark, out, labelled=True, fmt="csv")
+    # Names may hold line breaks; files read with those cannot be split, so they are kept small.
+    write_csv(load_train(spark, tables_dir), out, maxRecordsPerFile="1000000")
+    return read_table(spark, out, PASSENGERS_TRAIN, "csv", multiLine="true")
+
+
+def passenger_survival_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training passengers and their survival rate per sex and ticket class."""
+    survived = F.avg((F.col("survived") == 1).cast("double"))
+    groups = load_train(spark, tables_dir).groupBy("sex", "pclass")
+    return groups.agg(F.count(F.lit(1)).alias("passengers"), survived.alias("survival_rate"))
 
 
 def passenger_training_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,6 +240,11 @@ UNION ALL
 SELECT {_COLUMNS}, CAST(NULL AS DOUBLE) AS survived, false AS is_training FROM passengers_score
 """
 
+PASSENGER_SURVIVAL_BY_GROUP_SQL = """
+SELECT sex, pclass, count(*) AS passengers, avg(CASE WHEN survived = 1 THEN 1.0 ELSE 0.0 END) AS survival_rate
+FROM passengers_train GROUP BY sex, pclass
+"""
+
 PASSENGER_CSV_ROUNDTRIP_SQL = f"""
 SELECT {_COLUMNS}, survived FROM passengers_train
 """

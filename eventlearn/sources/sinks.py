@@ -20,11 +20,13 @@ def write_csv(
 ) -> str:
     """Write CSV with a header; quotes inside values are escaped by doubling.
 
-    Nulls are written as empty fields and empty strings as ``""``.
+    Nulls are written as empty fields and empty strings as ``""``; blanks
+    around a value are kept.
     """
     if single_file:
         df = df.repartition(1)
     opts = {"header": "true", "escape": '"', "timestampFormat": TIMESTAMP_FORMAT}
+    opts |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     opts.update(options)
     df.write.mode(mode).options(**opts).csv(path)
     return path

@@ -13,6 +13,8 @@ from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.plans.issue_models import saved_label_model
 from eventlearn.plans.segmentation import DEFAULT_K, _sweep
 from eventlearn.session import scratch_path
+from eventlearn.sources import table_path
+from eventlearn.sources.files import is_folder
 from eventlearn.streaming.events import (
     event_stream,
     ingest_stream,
@@ -27,11 +29,13 @@ from eventlearn.streaming.events import (
     segment_assignment_stream,
 )
 
-EVENT_FILES = f"{EVENTS_TABLE}*.parquet"
-
 
 def _events(spark: SparkSession, tables_dir: str, full: bool = False) -> DataFrame:
-    return event_stream(spark, tables_dir, EVENT_FILES, full=full)
+    """The event table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(tables_dir, EVENTS_TABLE)
+    if is_folder(spark, path):
+        return event_stream(spark, path, full=full)
+    return event_stream(spark, tables_dir, path.rpartition("/")[2], full=full)
 
 
 def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
