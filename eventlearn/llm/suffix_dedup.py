@@ -6,7 +6,7 @@ position and one length further on, and positions that are already unique drop
 out. A rank here is a 64-bit fingerprint, so equal strings get equal ranks
 wherever they are computed, and only the last two rankings need a shuffle:
 
-1. Of all strings of 32 bytes in a window, the one with the smallest rank is its
+1. Of all strings of half a window in a window, the one with the smallest rank is its
    anchor. Equal windows have equal anchors, so a window whose anchor is unique
    is unique. Neighbouring windows share an anchor and travel as one row. Rows
    that are equal over all their windows are settled at once: all but the
@@ -17,7 +17,8 @@ wherever they are computed, and only the last two rankings need a shuffle:
 
 "Earlier" means a smaller document id, or an earlier start in the same
 document. Texts are UTF-8 bytes; repeats never cross documents and are judged
-on the input, not on what is left of it. Null and short texts lose nothing.
+on the input, not on what is left of it. Null and short texts lose nothing;
+documents without an id are left out.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ from eventlearn.llm.batches import as_bytes, id_and_text, key_runs, read_table
 from eventlearn.llm.components import store
 from eventlearn.llm.shingles import runs
 
-WINDOW, HALF, ANCHOR = 100, 50, 32
+WINDOW, HALF = 100, 50
 # Texts are worked on in blocks of so many windows.
 BLOCK = 2_000_000
-SEGMENTS = "key long, whole long, doc_id long, first int, last int, settled boolean, shared boolean"
+# A span holds its first and last window as first * 2^32 + last.
+SEGMENTS = "key long, whole long, doc_id long, span long"
+ANCHOR_ONLY = -1
 
 
 def join_ranks(ranks: np.ndarray, offset: int) -> np.ndarray:
@@ -50,13 +53,12 @@ def join_ranks(ranks: np.ndarray, offset: int) -> np.ndarray:
     return pair
 
 
-def rank_positions(data: np.ndarray) -> dict[int, np.ndarray]:
-    """Ranks of the strings of 32, 50 and 100 bytes at every position."""
+def rank_positions(data: np.ndarray) -> np.ndarray:
+    """Ranks of the strings of half a window at every position."""
     ranks = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0xA0761D6478BD642F)
     for offset in (1, 2, 4, 8, 16):
         ranks = join_ranks(ranks, offset)
-    half = join_ranks(ranks, HALF - ANCHOR)
-    return {ANCHOR: ranks, HALF: half, WINDOW: join_ranks(half, HALF)}
+    return join_ranks(ranks, HALF - 32)  # two strings of 32 bytes that overlap
 
 
 def blocks(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,8 +71,9 @@ def blocks(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
 def anchored_segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: rank of the anchor, rank of the whole run, first and last window."""
     ranks = rank_positions(data)
-    least = (ranks[ANCHOR] & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(ranks[ANCHOR]), dtype=np.uint64)
-    width, target = 1, WINDOW - ANCHOR + 1
+    windows = join_ranks(ranks, HALF)
+    least = (ranks & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(ranks), dtype=np.uint64)
+    width, target = 1, WINDOW - HALF + 1
     while width < target:
         step = min(width, target - width)
         least = np.minimum(least[:-step], least[step:])
@@ -78,17 +81,18 @@ def anchored_segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(anchor)) + 1
     first, last = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(anchor)]]) - 1
-    ends = np.stack([ranks[WINDOW][first], ranks[WINDOW][last] + (last - first).astype(np.uint64)])
-    return ranks[ANCHOR][anchor[first]], join_ranks(ends, 1)[0], first, last
+    ends = np.stack([windows[first], windows[last] + (last - first).astype(np.uint64)])
+    return ranks[anchor[first]], join_ranks(ends, 1)[0], first, last
 
 
 def segment_rows(texts: DataFrame) -> DataFrame:
-    """The segments of every document.
+    """The segments of every document, to be compared by `key` and then by `whole`.
 
     Repeats within a batch are settled here, which keeps the segments of a
     much-copied text from meeting in one task; segments whose anchor occurs
-    more than once in the batch are dealt out by their whole content, with one
-    row for the anchor itself.
+    more than once in the batch are dealt out by their whole content (`key` and
+    `whole` are equal), with one row for the anchor itself. Settled repeats have 0
+    for `whole` and a key of their own.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,18 +121,13 @@ def segment_rows(texts: DataFrame) -> DataFrame:
             )
             tail = np.concatenate([repeated[:-1] & (head[1:] | ~repeated[1:]), repeated[-1:]])
             open_rows, marks = ~repeated, anchors[times > 1]
-            count, marked = int(head.sum()), len(marks)
-            key = np.where(shared, whole, anchor)[open_rows]
             own = join_ranks(np.stack([doc_id[head], first[head]]).astype(np.uint64), 1)[0]
-            key = np.concatenate([np.where(shared, whole, anchor)[open_rows], marks, own])
+            nothing = np.zeros(len(marks), np.int64)
             columns = [
-                key.view(np.int64),
-                np.concatenate([whole[open_rows], np.zeros(marked + count, np.uint64)]).view(np.int64),
-                np.concatenate([doc_id[open_rows], np.zeros(marked, np.int64), doc_id[head]]),
-                np.concatenate([first[open_rows], np.zeros(marked, np.int64), first[head]]).astype(np.int32),
-                np.concatenate([last[open_rows], np.full(marked, -1), last[tail]]).astype(np.int32),
-                np.arange(len(key)) >= len(key) - count,
-                np.concatenate([shared[open_rows], np.ones(marked, bool), np.zeros(count, bool)]),
+                np.concatenate([np.where(shared, whole, anchor)[open_rows], marks, own]).view(np.int64),
+                np.concatenate([whole[open_rows], marks, np.zeros(len(own), np.uint64)]).view(np.int64),
+                np.concatenate([doc_id[open_rows], nothing, doc_id[head]]),
+                np.concatenate([pack(first, last)[open_rows], nothing + ANCHOR_ONLY, pack(first[head], last[tail])]),
             ]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
 
@@ -140,33 +139,35 @@ def settle_segments(segments: DataFrame) -> DataFrame:
     """Segments that repeat as a whole, and those whose windows still have to be compared (`open`)."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, *rows, settled in key_runs(batches, columns):
-            yield result(*(column[settled] for column in rows[1:4]), False)
-            key, (whole, doc_id, first, last, shared) = key[~settled], (column[~settled] for column in rows)
+        for columns in key_runs(batches, ["key", "whole", "doc_id", "span"]):
+            settled = columns[1] == 0
+            yield result(columns[2][settled], columns[3][settled], False)
+            key, whole, doc_id, span = (column[~settled] for column in columns)
             if not len(key):
                 continue
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            real = last >= 0
+            starts, real = runs(key), span != ANCHOR_ONLY
             repeated = real & np.concatenate([[False], real[:-1] & (key[1:] == key[:-1]) & (whole[1:] == whole[:-1])])
-            mixed = np.maximum.reduceat(shared, starts) | (np.add.reduceat((real & ~repeated).astype(int), starts) > 1)
-            undecided = real & ~repeated & np.repeat(mixed, np.diff([*starts, len(key)]))
+            several = np.add.reduceat((real & ~repeated).astype(int), starts) > 1
+            mixed = several | np.logical_or.reduceat(key == whole, starts)
+            undecided = real & ~repeated & np.repeat(mixed, np.diff(starts, append=len(key)))
             kept = repeated | undecided
-            yield result(*(column[kept] for column in (doc_id, first, last, undecided)))
+            yield result(doc_id[kept], span[kept], undecided[kept])
 
-    def result(doc_id, first, last, undecided) -> pa.RecordBatch:
-        columns = [doc_id, first, last, np.broadcast_to(undecided, len(first))]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "first", "last", "open"])
+    def result(doc_id: np.ndarray, span: np.ndarray, undecided) -> pa.RecordBatch:
+        columns = [doc_id, span, np.broadcast_to(undecided, len(span))]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "span", "open"])
 
-    columns = ["key", "whole", "doc_id", "first", "last", "shared", "settled"]
-    dealt = segments.select(columns).repartition("key")
-    ordered = dealt.sortWithinPartitions("key", F.col("last") >= 0, "whole", "doc_id", "first")
-    return ordered.mapInArrow(settle, "doc_id long, first int, last int, open boolean")
+    ordered = segments.repartition("key").sortWithinPartitions("key", F.col("span") >= 0, "whole", "doc_id", "span")
+    return ordered.mapInArrow(settle, "doc_id long, span long, open boolean")
 
 
 def by_document(spans: DataFrame) -> DataFrame:
-    """The spans of every document as one list of first * 2^32 + last."""
-    packed = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
-    return spans.groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
+    """The spans of every document as one list."""
+    return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+
+
+def pack(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (first.astype(np.int64) << 32) + last
 
 
 def unpack(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +189,7 @@ def compare_windows(texts: DataFrame, undecided: DataFrame) -> DataFrame:
                 np.add.at(wanted, lasts + 1, -1)
                 wanted = np.cumsum(wanted, dtype=np.int8) > 0
                 for start, data in blocks(text):
-                    half = rank_positions(data)[HALF]
+                    half = rank_positions(data)
                     at = np.flatnonzero(wanted[start : start + len(data) - WINDOW + 1])
                     parts.append((half[at], half[at + HALF], np.full(len(at), doc_id), at + start))
             if not parts:
@@ -201,23 +202,25 @@ def compare_windows(texts: DataFrame, undecided: DataFrame) -> DataFrame:
             follows = np.zeros(len(left) + 1, bool)
             follows[1:-1] = repeated[1:-1] & repeated[:-2] & (np.diff(place) == 1) & (np.diff(doc_id) == 0)
             fresh, heads, tails = ~repeated[:-1], (repeated & ~follows)[:-1], repeated[:-1] & ~follows[1:]
-            left, right = left.view(np.int64), right.view(np.int64)
-            arrays = [np.concatenate([column[fresh], column[heads]]) for column in (left, right, doc_id)]
-            arrays += [np.concatenate([place[fresh], place[side]]).astype(np.int32) for side in (heads, tails)]
-            arrays.append(np.arange(len(arrays[0])) >= fresh.sum())
+            arrays = [
+                np.concatenate([left[fresh], left[heads]]).view(np.int64),
+                np.concatenate([right[fresh], np.zeros(heads.sum(), np.uint64)]).view(np.int64),
+                np.concatenate([doc_id[fresh], doc_id[heads]]),
+                np.concatenate([pack(place, place)[fresh], pack(place[heads], place[tails])]),
+            ]
             yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], columns)
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right, doc_id, first, last, settled in key_runs(batches, columns):
-            repeated = np.concatenate([[False], (left[1:] == left[:-1]) & (right[1:] == right[:-1])]) | settled
-            arrays = [pa.array(column[repeated]) for column in (doc_id, first, last)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "first", "last"])
+        for left, right, doc_id, span in key_runs(batches, columns):
+            same = (left[1:] == left[:-1]) & (right[1:] == right[:-1])
+            repeated = np.concatenate([[False], same]) | (right == 0)
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id[repeated]), pa.array(span[repeated])], columns[2:])
 
-    columns = ["left", "right", "doc_id", "first", "last", "settled"]
+    columns = ["left", "right", "doc_id", "span"]
     found = texts.join(by_document(undecided), "doc_id")
-    ranked = found.mapInArrow(rank, "left long, right long, doc_id long, first int, last int, settled boolean")
-    ordered = ranked.repartition("left", "right").sortWithinPartitions("left", "right", "settled", "doc_id", "first")
-    return ordered.mapInArrow(rerank, "doc_id long, first int, last int")
+    ranked = found.mapInArrow(rank, "left long, right long, doc_id long, span long")
+    ordered = ranked.repartition("left", "right").sortWithinPartitions(columns)
+    return ordered.mapInArrow(rerank, "doc_id long, span long")
 
 
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -242,9 +245,10 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
             )
 
     names = [field.split()[0] for field in REPORT.split(", ")]
-    texts = id_and_text(docs, id_column, text_column)
+    # With the same filter on both sides of the plan, the texts are shuffled once for both joins.
+    texts = id_and_text(docs, id_column, text_column).where("doc_id is not null")
     settled = store(settle_segments(segment_rows(texts)), "segments")
-    repeated = settled.where("not open").select("doc_id", "first", "last")
+    repeated = settled.where("not open").select("doc_id", "span")
     spans = repeated.unionByName(compare_windows(texts, settled.where("open")))
     return texts.join(by_document(spans), "doc_id", "left").mapInArrow(cut, REPORT)
 
