@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.llm.batches import as_bytes, read_table
+from eventlearn.llm.components import store
 from eventlearn.session import scratch_path
 
 END = b"\r\n"
@@ -246,6 +247,7 @@ def page_archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("kind").alias("record_type"),
         number("refers_to").alias("refers_to"),
     )
+    pages = store(pages, "pages")
     sizes = pages.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("payload_bytes")
     )
