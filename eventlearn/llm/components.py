@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from eventlearn.session import scratch_path
 
 
-def store(table: DataFrame, purpose: str) -> DataFrame:
-    """The table written to the shared folder and read again, so that losing an executor loses none of it."""
-    path = scratch_path(table.sparkSession, purpose)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def store(table: DataFrame, purpose: str, batch_rows: int | None = None) -> DataFrame:
+    """The table written to the shared folder and read again, so that losing an executor loses none of it.
+
+    `batch_rows` bounds the rows that Python workers get at a time while it is
+    written, for tables with several texts in a row.
+    """
+    spark = table.sparkSession
+    path, usual = scratch_path(spark, purpose), spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, batch_rows or usual)
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def large_star(edges: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ out by node:
 * sets that are equal count as one from the start;
 * at a node that two sets reach, they are a candidate pair unless the lengths
   left below the node rule the similarity out;
-* at a node that more sets reach, each is first paired with one of similar size
-  only; once these pairs are checked and connected, the node is visited again
-  for the sets that are still in different groups, and those are all compared.
+* at a node that more sets reach, each is first paired with a few of them only;
+  once these pairs are checked and connected, the node is visited again for the
+  sets that are still in different groups, and those are all compared.
 
-So no link between groups is missed, and a large group of copies costs a pair
-for each copy, not for each pair of copies. Every candidate is checked on the
+So no link between groups is missed, and a large group of copies costs a few
+pairs for each copy, not one for each pair of copies. Every candidate is checked on the
 whole texts.
 
 Null texts and texts without words have an empty set and form groups of their
@@ -36,6 +36,8 @@ from eventlearn.llm.shingles import runs, shingle_set
 
 # A side of a join is broadcast up to so many ids (16 bytes each).
 BROADCAST_IDS = 1_000_000
+# At a node with many sets, each is first compared with so many of them.
+HUBS = 8
 NODES = "token long, signature long, size int, place int"
 
 
@@ -44,16 +46,17 @@ def signature(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63
 
 
-def survey(texts: DataFrame, often: int = 8) -> DataFrame:
-    """Per document the size and signature of its set, and per batch the shingles of `often` documents or more."""
+def survey(texts: DataFrame) -> DataFrame:
+    """Per document the size and signature of its set, and per batch the shingles that several sets share."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text) for text in as_bytes(batch["text"])]
-            tokens = np.sort(np.concatenate([*sets, np.empty(0, np.uint64)]))
+            distinct = {signature(hashes): hashes for hashes in sets}
+            tokens = np.sort(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]))
             starts = runs(tokens)
             times = np.diff(starts, append=len(tokens))
-            tokens, times = tokens[starts][times >= often].view(np.int64), times[times >= often]
+            tokens, times = tokens[starts][times > 1].view(np.int64), times[times > 1]
             nothing, none = pa.nulls(len(tokens), pa.int64()), pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -127,38 +130,34 @@ def visit_nodes(nodes: DataFrame) -> DataFrame:
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for token, size, name, place in key_runs(batches, ["token", "size", "signature", "place"]):
-            same = token[1:] == token[:-1]
-            fresh = np.concatenate([[True], ~same | (name[1:] != name[:-1])])
+            fresh = np.concatenate([[True], (token[1:] != token[:-1]) | (name[1:] != name[:-1])])
             token, size, name, place = (column[fresh] for column in (token, size, name, place))
-            start = np.concatenate([[True], token[1:] != token[:-1]])
-            run = np.cumsum(start) - 1
-            length = np.bincount(run)[run]
-            # Within a node sets come by size; a new hub begins where the last one is too small to link.
-            hub = np.flatnonzero(start)[run]
-            while True:
-                far = 4 * size[hub] < 3 * size
-                if not far.any():
-                    break
-                position = np.arange(len(size))
-                key = np.where(far, position, len(size))
-                first = np.full(len(size) + 1, len(size))
-                np.minimum.at(first, hub, key)
-                hub = np.where(far, first[hub], hub)
-            paired = (hub != np.arange(len(hub))) & may_link(size, place, size[hub], place[hub])
-            many = length > 2
-            count, kept = int(paired.sum()), int(many.sum())
+            starts = runs(token)
+            sizes = np.diff(starts, append=len(token))
+            # The sets with the smallest signatures are mostly the same at every node that copies share.
+            position, hub = np.arange(len(token)), np.repeat(starts, sizes)
+            first, second = [], []
+            for _ in range(HUBS):
+                at = np.flatnonzero(hub < position)
+                at = at[may_link(size[at], place[at], size[hub[at]], place[hub[at]])]
+                first.append(hub[at])
+                second.append(at)
+                hub = hub + 1
+            first, second = np.concatenate(first), np.concatenate(second)
+            many = np.repeat(sizes, sizes) > 2
+            count, kept = len(first), int(many.sum())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([name[paired], name[many]])),
-                    pa.concat_arrays([pa.array(name[hub][paired]), pa.nulls(kept, pa.int64())]),
+                    pa.array(np.concatenate([name[second], name[many]])),
+                    pa.concat_arrays([pa.array(name[first]), pa.nulls(kept, pa.int64())]),
                     pa.concat_arrays([pa.nulls(count, pa.int64()), pa.array(token[many])]),
-                    pa.array(np.concatenate([size[paired], size[many]])),
-                    pa.array(np.concatenate([place[paired], place[many]])),
+                    pa.array(np.concatenate([size[second], size[many]])),
+                    pa.array(np.concatenate([place[second], place[many]])),
                 ],
                 ["a", "b", "token", "size", "place"],
             )
 
-    ordered = nodes.repartition("token").sortWithinPartitions("token", "size", "signature")
+    ordered = nodes.repartition("token").sortWithinPartitions("token", "signature")
     return ordered.mapInArrow(visit, "a long, b long, token long, size int, place int")
 
 
@@ -167,16 +166,14 @@ def compare_groups(nodes: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for token, size, name, place, group in key_runs(batches, ["token", "size", "a", "place", "component"]):
-            ends = np.searchsorted(token, token, "right")
+            ends, found = np.searchsorted(token, token, "right"), []
             for i in range(len(token)):
                 last = i + 1 + np.searchsorted(size[i + 1 : ends[i]], size[i] * 4 // 3, "right")
                 near = slice(i + 1, last)
-                linked = (group[near] != group[i]) & may_link(size[i], place[i], size[near], place[near])
-                if linked.any():
-                    others = name[near][linked]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(others), name[i])), pa.array(others)], ["a", "b"]
-                    )
+                others = name[near][(group[near] != group[i]) & may_link(size[i], place[i], size[near], place[near])]
+                found.append((np.full(len(others), name[i]), others))
+            pairs = np.unique(np.concatenate([np.stack(pair) for pair in found], axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs)], ["a", "b"])
 
     ordered = nodes.repartition("token").sortWithinPartitions("token", "size", "a")
     return ordered.mapInArrow(compare, "a long, b long")
@@ -206,7 +203,7 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataF
 
 
 def group_similar(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", max_frequent: int = 200_000
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", max_frequent: int = 1_000_000
 ) -> DataFrame:
     """The size of every document's shingle set and the smallest id that it is linked with, over any number of links."""
     texts = id_and_text(docs, id_column, text_column)
@@ -215,7 +212,7 @@ def group_similar(
     nodes = first_nodes(texts, frequent_tokens(surveyed, max_frequent))
     visited = store(visit_nodes(nodes), "nodes")
     pairs = visited.where("b is not null").select("a", "b").distinct()
-    links = store(check_pairs(store(pairs, "pairs"), texts, members), "links")
+    links = store(check_pairs(store(pairs, "pairs"), texts, members), "links", batch_rows=500)
     groups = connect(links)
 
     # Visit the nodes again whose sets are not all in one group.
@@ -230,7 +227,8 @@ def group_similar(
     checked = compare_groups(again).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = store(checked, "pairs")
     if more.take(1):
-        groups = connect(links.unionByName(check_pairs(more, texts, members)))
+        more_links = store(check_pairs(more, texts, members), "links", batch_rows=500)
+        groups = connect(links.unionByName(more_links))
 
     named = members.join(groups.withColumnRenamed("node", "signature"), "signature", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "signature"))
