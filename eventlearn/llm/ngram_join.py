@@ -37,7 +37,7 @@ from eventlearn.llm.shingles import runs, shingle_set
 # A side of a join is broadcast up to so many ids (16 bytes each).
 BROADCAST_IDS = 1_000_000
 # At a node with many sets, each is first compared with so many of them.
-HUBS = 8
+HUBS = 16
 NODES = "token long, signature long, size int, place int"
 
 
