@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from eventlearn.session import scratch_path
 
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def store(table: DataFrame, purpose: str, batch_rows: int | None = None) -> DataFrame:
+def store(table: DataFrame, purpose: str, batch_bytes: str | None = None) -> DataFrame:
     """The table written to the shared folder and read again, so that losing an executor loses none of it.
 
-    `batch_rows` bounds the rows that Python workers get at a time while it is
-    written, for tables with several texts in a row.
+    `batch_bytes` bounds what Python workers get at a time while it is written,
+    for tables with several texts in a row.
     """
     spark = table.sparkSession
-    path, usual = scratch_path(spark, purpose), spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, batch_rows or usual)
+    path, usual = scratch_path(spark, purpose), spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, batch_bytes or usual)
     try:
         table.write.parquet(path)
     finally:
-        spark.conf.set(BATCH_ROWS, usual)
+        spark.conf.set(BATCH_BYTES, usual)
     return spark.read.schema(table.schema).parquet(path)
 
 

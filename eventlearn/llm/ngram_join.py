@@ -212,7 +212,7 @@ def group_similar(
     nodes = first_nodes(texts, frequent_tokens(surveyed, max_frequent))
     visited = store(visit_nodes(nodes), "nodes")
     pairs = visited.where("b is not null").select("a", "b").distinct()
-    links = store(check_pairs(store(pairs, "pairs"), texts, members), "links", batch_rows=500)
+    links = store(check_pairs(store(pairs, "pairs"), texts, members), "links", batch_bytes="4m")
     groups = connect(links)
 
     # Visit the nodes again whose sets are not all in one group.
@@ -227,7 +227,7 @@ def group_similar(
     checked = compare_groups(again).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = store(checked, "pairs")
     if more.take(1):
-        more_links = store(check_pairs(more, texts, members), "links", batch_rows=500)
+        more_links = store(check_pairs(more, texts, members), "links", batch_bytes="4m")
         groups = connect(links.unionByName(more_links))
 
     named = members.join(groups.withColumnRenamed("node", "signature"), "signature", "left").withColumn(
