@@ -1,6 +1,5 @@
 """Corpus jobs: tokens, hashed term counts, inverse document frequencies and
-TF-IDF weights of labelled issue texts, plus the keyed split and folds the
-classifiers use.
+TF-IDF weights of labelled issue texts, plus a split and folds of its rows.
 
 Per-text outputs are computed once per distinct text (a shuffle on the text
 with partial aggregation), while document frequencies count every corpus
@@ -89,13 +88,14 @@ def tfidf_rows(corpus: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame
     each text's repeats, so every distinct text is tokenized once and a
     bucket's document frequency is the sum of the repeat counts of the texts
     holding it. The weight is the one the IDF stage applies. The IDF table
-    has at most one row per hashed bucket, so it is broadcast.
+    has at most one row per hashed bucket, so it is broadcast. Each text is
+    cached once, with its buckets as a list.
     """
     texts = corpus.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
-    entries = featurize_terms(texts).select("text", "copies", F.inline(term_entries("hashed_words")))
-    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
-    n = corpus.count()
-    doc_freq = entries.groupBy("bucket").agg(F.sum("copies").alias("doc_freq"))
+    counted = featurize_terms(texts).select("text", "copies", term_entries("hashed_words").alias("terms"))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    n = counted.agg(F.sum("copies")).first()[0] or 0
+    doc_freq = counted.select("copies", F.inline("terms")).groupBy("bucket").agg(F.sum("copies").alias("doc_freq"))
     weights = doc_freq.select(
         "bucket",
         F.when(
@@ -105,7 +105,7 @@ def tfidf_rows(corpus: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame
         .otherwise(F.lit(0.0))
         .alias("idf"),
     )
-    return entries.join(F.broadcast(weights), "bucket").select(
+    return counted.select("text", F.inline("terms")).join(F.broadcast(weights), "bucket").select(
         "text", "bucket", "tf", (F.col("tf") * F.col("idf")).alias("weight")
     )
 
@@ -139,16 +139,20 @@ def approx_corpus_token_doc_freq(spark: SparkSession, tables_dir: str) -> DataFr
     return token_doc_freq(load_corpus(spark, tables_dir))
 
 
+# Where a row is stored: copies of one text fall on either side, so shares hold however often a text repeats.
+ROW_PLACE = ("_metadata.file_name", "_metadata.row_index")
+
+
 def corpus_train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Every corpus row with its side of an 80/20 split keyed on the text."""
+    """Every corpus row with its side of an 80/20 split, drawn row by row and the same for the same files."""
     corpus = load_corpus(spark, tables_dir)
-    return corpus.select("text", "label", split_flag(["text"], 0.8, seed).alias("is_train"))
+    return corpus.select("text", "label", split_flag(ROW_PLACE, 0.8, seed).alias("is_train"))
 
 
 def corpus_cv_folds(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Every corpus row with one of five cross-validation folds keyed on the text."""
+    """Every corpus row with one of five cross-validation folds, drawn row by row."""
     corpus = load_corpus(spark, tables_dir)
-    return corpus.select("text", "label", fold_column(["text"], 5, seed).alias("fold"))
+    return corpus.select("text", "label", fold_column(ROW_PLACE, 5, seed).alias("fold"))
 
 
 def label_dictionary(corpus: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ from eventlearn.operators.features import (
     split_flag,
     spread,
     term_counts,
+    unit_hash,
 )
 from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.plans.issues import CORPUS_TABLE, prepare_issues
@@ -52,6 +53,8 @@ TREE_MAX_BINS = (5, 7)
 FOREST_NUM_TREES = (12, 20)
 # Depth of the text tree; the forest keeps MLlib's default depth of 5.
 TREE_MAX_DEPTH = 12
+# Fitting takes up to 64 KB per row (one bin per bucket), so larger corpora are fitted on a sample of about this size.
+MAX_FIT_ROWS = 1_000_000
 
 
 @dataclass
@@ -116,8 +119,18 @@ def term_features(rows: DataFrame, kind: str, fitting: Column | None = None):
     return sliced, slicer, buckets
 
 
-def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_SEED, parallelism: int = 2) -> ClassifierReport:
-    """Split, tune, test and report a TF-IDF classifier over a ``text, label`` corpus."""
+def classify_corpus(
+    corpus: DataFrame,
+    kind: str = "tree",
+    seed: int = DEFAULT_SEED,
+    parallelism: int = 2,
+    max_fit_rows: int = MAX_FIT_ROWS,
+) -> ClassifierReport:
+    """Split, tune, test and report a TF-IDF classifier over a ``text, label`` corpus.
+
+    Only the fits are limited to about ``max_fit_rows`` training rows, chosen
+    by a hash of the text; predictions, accuracy and rule counts cover all rows.
+    """
     spark = corpus.sparkSession
     rows = spread(corpus.select("text", "label")).withColumn("is_train", split_flag(["text"], 0.8, seed))
     featurized, _, buckets = term_features(rows, kind, F.col("is_train"))
@@ -126,7 +139,11 @@ def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_S
     train = featurized.filter(F.col("is_train"))
     test = featurized.filter(~F.col("is_train"))
 
-    labeller, tuned, coded = tune_on(train, kind, seed, parallelism, keep_fold_models=True)
+    train_rows = train.count()
+    fitting = train
+    if train_rows > max_fit_rows:
+        fitting = train.filter(unit_hash(["text"], seed, "fit") < max_fit_rows / train_rows)
+    labeller, tuned, _ = tune_on(fitting, kind, seed, parallelism, keep_fold_models=True)
     labels = list(labeller.labels)
     best: PipelineModel = tuned.cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
@@ -134,22 +151,16 @@ def classify_corpus(corpus: DataFrame, kind: str = "tree", seed: int = DEFAULT_S
 
     majority = labels[0]
     hit = (F.col("label") == F.col("predicted_label")).cast("double")
-    accuracy = (
-        decode.transform(best.transform(featurized))
-        .agg(
-            F.count(F.when(F.col("is_train"), 1)).alias("train_rows"),
-            F.count(F.when(~F.col("is_train"), 1)).alias("test_rows"),
-            F.avg(F.when(~F.col("is_train"), hit)).alias("accuracy"),
-            F.avg(F.when(~F.col("is_train"), (F.col("label") == F.lit(majority)).cast("double"))).alias(
-                "majority_share"
-            ),
-        )
-    )
+    accuracy = predictions.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(hit).alias("accuracy"),
+        F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("majority_share"),
+    ).select(F.lit(train_rows).cast("long").alias("train_rows"), "test_rows", "accuracy", "majority_share")
     value_name = "max_bins" if kind == "tree" else "num_trees"
     grid = tuned.grid_scores(spark, value_name)
-    fitted = best.stages[0].transform(coded)
+    placed = best.stages[0].transform(train)
     names = [str(b) for b in buckets] if buckets else None
-    rules = tree_rules(best.stages[-1], fitted, feature_names=names, prediction_labels=labels, prediction_type="string")
+    rules = tree_rules(best.stages[-1], placed, feature_names=names, prediction_labels=labels, prediction_type="string")
     return ClassifierReport(predictions, accuracy, grid, rules, tuned, labels)
 
 

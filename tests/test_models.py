@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.operators.cluster import assign_clusters, kmeans_fit, centres_of, wcss
 from eventlearn.plans import issue_models, passengers, segmentation
+from eventlearn.plans.corpus import corpus_cv_folds, corpus_train_test_split
 from eventlearn.sources import read_corpus, read_passengers, table_path
 
 
@@ -294,3 +295,24 @@ def test_fold_scores_average_to_the_grid_scores(spark, tables_dir, kind):
         assert len(scores) == 5 and np.isclose(sum(scores) / 5, mean)
     sizes = {r.fold: r.rows for r in folds}
     assert sum(sizes.values()) == report.accuracy.first().train_rows
+
+
+def test_bounded_fits_still_cover_all_rows(spark, tables_dir):
+    corpus = read_corpus(spark, table_path(tables_dir, "issue_corpus"))
+    report = issue_models.classify_corpus(corpus, "tree", max_fit_rows=80)
+    scores = report.accuracy.first()
+    assert scores.train_rows + scores.test_rows == corpus.count()
+    assert report.predictions.where("predicted_label is not null").count() == scores.test_rows
+    assert report.rules.agg(F.sum("n_rows")).first()[0] == scores.train_rows
+
+
+def test_repeated_texts_do_not_shift_the_split(spark, workdir):
+    rows = spark.range(20_000).selectExpr("if(id % 5 = 0, 'same text', concat('text ', id)) text", "'bug' label")
+    rows.write.parquet(f"{workdir}/issue_corpus.parquet")
+    split, folds = corpus_train_test_split(spark, workdir), corpus_cv_folds(spark, workdir)
+    tolerance = 3 / 20_000**0.5
+    assert abs(split.where("is_train").count() / 20_000 - 0.8) < tolerance
+    sizes = {row.fold: row["count"] for row in folds.groupBy("fold").count().collect()}
+    assert sorted(sizes) == [0, 1, 2, 3, 4]
+    assert all(abs(size / 20_000 - 0.2) < tolerance for size in sizes.values())
+    assert split.exceptAll(corpus_train_test_split(spark, workdir)).count() == 0
