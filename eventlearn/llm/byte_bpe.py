@@ -16,7 +16,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -136,26 +136,26 @@ def integer_lists(values: list[np.ndarray]) -> pa.Array:
     )
 
 
-def encode_texts(
-    docs: DataFrame,
-    rank_file: str,
-    *,
-    pattern: str = SPLIT_PATTERN,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    offsets: bool = False,
-    max_cached: int = 1_000_000,
-) -> DataFrame:
-    """The token ids of every text, and with `offsets` also each token's first and past-the-end character.
+def id_rows(column: pa.ListArray) -> Iterator[list[int]]:
+    """The ids of one row after the other, so that only one row's are Python objects."""
+    for row in column:
+        yield row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
 
-    `rank_file` is read on the driver only; `max_cached` bounds each worker's cache.
-    """
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def encoder(
+    spark: SparkSession, rank_file: str, pattern: str, offsets: bool, max_cached: int
+) -> Callable[[Batches], Batches]:
+    """A function from batches of texts to batches of ids."""
     with open(rank_file, "rb") as file:
         tokens = read_ranks(file.read())
     definition = Tokenizer(build_model(tokens)).to_str()
-    shared = docs.sparkSession.sparkContext.broadcast((definition, [*map(len, tokens)]))
+    shared = spark.sparkContext.broadcast((definition, [*map(len, tokens)]))
+    names = ["doc_id", "ids", *["starts", "ends"][: 2 * offsets]]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         model, sizes = shared.value
         token_size, cache = np.array(sizes), worker_ids(model, pattern, max_cached)
         for batch in batches:
@@ -167,48 +167,81 @@ def encode_texts(
                 columns += [integer_lists([span[side] for span in spans]) for side in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "ids", *["starts", "ends"][: 2 * offsets]]
-    schema = "doc_id long, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
-    return id_and_text(docs, id_column, text_column).mapInArrow(encode, schema)
+    return encode
 
 
-def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """The ids of every row with the bytes they stand for.
-
-    Bytes, not characters, are joined, so characters split over tokens come
-    back whole; ids cut from the middle of a text may begin or end inside one.
-    """
+def decoder(spark: SparkSession, rank_file: str) -> Callable[[Batches], Batches]:
+    """A function that adds to batches of ids the bytes they stand for."""
     with open(rank_file, "rb") as file:
-        shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(file.read()))
+        shared = spark.sparkContext.broadcast(read_ranks(file.read()))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         token = shared.value.__getitem__
         for batch in batches:
-            data = [b"".join(map(token, ids or ())) for ids in batch["ids"].to_pylist()]
+            data = [b"".join(map(token, ids)) for ids in id_rows(batch["ids"])]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(data, pa.binary())], ["doc_id", "ids", "data"]
             )
 
+    return decode
+
+
+def encode_texts(
+    docs: DataFrame,
+    rank_file: str,
+    *,
+    pattern: str = SPLIT_PATTERN,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    offsets: bool = False,
+    max_cached: int = 1_000_000,
+) -> DataFrame:
+    """The token ids of every text, and with `offsets` also each token's first and past-the-end character.
+
+    `rank_file` is read on the driver only; `max_cached` bounds each worker's cache.
+    """
+    encode = encoder(docs.sparkSession, rank_file, pattern, offsets, max_cached)
+    schema = "doc_id long, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
+    return id_and_text(docs, id_column, text_column).mapInArrow(encode, schema)
+
+
+def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """The ids of every row with the bytes they stand for.
+
+    Bytes, not characters, are joined, so characters split over tokens come
+    back whole; ids cut from the middle of a text may begin or end inside one.
+    """
+    decode = decoder(encoded.sparkSession, rank_file)
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, data binary")
 
 
-def encoding_digests(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Token count and SHA-256 of the ids (decimal, joined by commas) and of the decoded bytes, per document."""
+def encoding_digests(docs: DataFrame, rank_file: str, *, max_cached: int = 500_000) -> DataFrame:
+    """Token count and SHA-256 of the ids (decimal, joined by commas) and of the decoded bytes, per document.
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [",".join(map(str, row or ())).encode() for row in batch["ids"].to_pylist()]
+    Texts are encoded, decoded and digested in one Python worker, a few at a
+    time, so neither ids nor decoded texts travel.
+    """
+    spark = docs.sparkSession
+    encode, decode = encoder(spark, rank_file, SPLIT_PATTERN, False, max_cached), decoder(spark, rank_file)
+
+    def digest(batches: Batches) -> Batches:
+        few = (batch.slice(first, 500) for batch in batches for first in range(0, batch.num_rows, 500))
+        for batch in decode(encode(few)):
+            counts, digests = [], []
+            for ids in id_rows(batch["ids"]):
+                counts.append(len(ids))
+                digests.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
-                    pa.array([len(row or ()) for row in batch["ids"]], pa.int64()),
-                    pa.array([hashlib.sha256(row).hexdigest() for row in ids]),
-                    pa.array([hashlib.sha256(data).hexdigest() for data in as_bytes(batch["data"])]),
+                    pa.array(counts, pa.int64()),
+                    pa.array(digests, pa.string()),
+                    pa.array([hashlib.sha256(data).hexdigest() for data in as_bytes(batch["data"])], pa.string()),
                 ],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    return decode_ids(encode_texts(docs, rank_file), rank_file).mapInArrow(
+    return id_and_text(docs).mapInArrow(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
