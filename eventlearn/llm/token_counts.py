@@ -66,26 +66,32 @@ def worker_lengths(model: bytes, words: bytes, counts: bytes, max_cached: int) -
 
 
 def frequent_lengths(docs: DataFrame, model: bytes, table_size: int, sample_rows: int) -> tuple[bytes, bytes]:
-    """The most frequent pre-tokens of the first `sample_rows` texts and their token counts.
+    """Frequent pre-tokens and their token counts, from the first `sample_rows` texts of some partitions.
 
-    Returned compactly: the pre-tokens joined by line ends, and one byte per count.
+    Partitions are read, a few at a time, until they have given `table_size`
+    pre-tokens, so the work does not grow with the corpus and nothing is
+    shuffled. Returned compactly: the pre-tokens joined by line ends, and one
+    byte per count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
+        left = sample_rows
         for batch in batches:
-            for text in as_bytes(batch["text"]):
+            for text in as_bytes(batch["text"].slice(0, left)):
                 seen.update(w for w in pre_tokens(text) if len(w) <= 64 and b"\n" not in w)
+            left -= min(left, len(batch))
+            if not left:
+                break
         top = seen.most_common(table_size)
         yield pa.RecordBatch.from_arrays(
             [pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"]
         )
 
-    sampled = docs.limit(sample_rows).mapInArrow(count, "word binary, n long").toArrow()
     totals: Counter[bytes] = Counter()
-    for word, n in zip(sampled["word"].to_pylist(), sampled["n"].to_pylist(), strict=True):
-        totals[word] += n
-    words = [word for word, _ in totals.most_common(table_size)]
+    for row in docs.mapInArrow(count, "word binary, n long").take(table_size):
+        totals[bytes(row.word)] += row.n
+    words = [word for word, _ in totals.most_common()]
     lengths = TokenLengths(model, {}, table_size)
     return b"\n".join(words), bytes(lengths[w] for w in words)  # 64 bytes make at most 64 tokens
 
@@ -98,13 +104,14 @@ def count_tokens(
     text_column: str = "text",
     limit: int = 4096,
     table_size: int = 50_000,
-    sample_rows: int = 2_000,
+    sample_rows: int = 500,
     max_cached: int = 1_000_000,
 ) -> DataFrame:
     """Bytes and tokens of every text, and whether it has more than `limit` tokens.
 
     `model_file` is read on the driver only. `table_size` bounds the broadcast
-    table and `max_cached` the entries that each worker adds to it.
+    table, `sample_rows` the texts per partition that it is drawn from, and
+    `max_cached` the entries that each worker adds to it.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_column, text_column)
