@@ -14,11 +14,12 @@ Commands:
 - ``activity-matrix EVENTS OUT``: write the user by refined-type count matrix
   as CSV.
 - ``segment-users EVENTS OUT [--ks 3-8]``: build the matrix, fit k-means per
-  k and write costs, centres and assignments.
+  k and write costs, centres and assignments, and those of the best
+  separated clustering with its silhouettes.
 - ``ingest-events EVENTS OUT``: land the event log as a flat Parquet table.
 - ``train-label-model CORPUS MODEL``: tune and save a text-to-label model.
 - ``stream-labelled-issues SOURCE OUT CHECKPOINT``, ``stream-ingest ...``,
-  ``stream-user-counts ...``, ``stream-type-counts ...``: run a stream over
+  ``stream-distinct-events ...`` (each event once), ``stream-user-counts ...``, ``stream-type-counts ...``: run a stream over
   the event files in SOURCE until no input is left (``--continuous`` keeps
   it running).
 - ``stream-label-prediction SOURCE OUT CHECKPOINT --model MODEL``: score
@@ -68,6 +69,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
 
     p = sub.add_parser("prepare-issues")
     p.add_argument("events")
+    p.add_argument("--format", choices=["parquet", "json"], help="event log format (default: from the path)")
     p.add_argument("output")
 
     p = sub.add_parser("classify-issues")
@@ -78,15 +80,18 @@ def main(argv: list[str] | None = None, spark=None) -> int:
 
     p = sub.add_parser("activity-matrix")
     p.add_argument("events")
+    p.add_argument("--format", choices=["parquet", "json"], help="event log format (default: from the path)")
     p.add_argument("output")
 
     p = sub.add_parser("segment-users")
     p.add_argument("events")
+    p.add_argument("--format", choices=["parquet", "json"], help="event log format (default: from the path)")
     p.add_argument("output")
     p.add_argument("--ks", type=_ks, default=list(range(3, 9)))
 
     p = sub.add_parser("ingest-events")
     p.add_argument("events")
+    p.add_argument("--format", choices=["parquet", "json"], help="event log format (default: from the path)")
     p.add_argument("output")
 
     p = sub.add_parser("train-label-model")
@@ -97,6 +102,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     stream_commands = (
         "stream-labelled-issues",
         "stream-ingest",
+        "stream-distinct-events",
         "stream-user-counts",
         "stream-type-counts",
         "stream-label-prediction",
@@ -107,7 +113,8 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         p.add_argument("source")
         p.add_argument("output")
         p.add_argument("checkpoint")
-        p.add_argument("--pattern", default="*.parquet")
+        p.add_argument("--format", choices=["parquet", "json"], default="parquet")
+        p.add_argument("--pattern", help="names of the files to read (default: all)")
         p.add_argument("--continuous", action="store_true")
         p.add_argument("--interval", default="1 minute")
         if name == "stream-label-prediction":
@@ -128,7 +135,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     elif args.command == "prepare-issues":
         from eventlearn.plans.issues import prepare_issues
 
-        prepare_issues(spark, args.events, args.output)
+        prepare_issues(spark, args.events, args.output, args.format)
     elif args.command == "classify-issues":
         from eventlearn.plans.issue_models import classify_issues
         from eventlearn.sources import write_json, write_parquet
@@ -141,19 +148,23 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     elif args.command == "activity-matrix":
         from eventlearn.plans.activity import build_activity_matrix
 
-        build_activity_matrix(spark, args.events, args.output)
+        build_activity_matrix(spark, args.events, args.output, fmt=args.format)
     elif args.command == "segment-users":
-        from eventlearn.plans.segmentation import segment_users
+        from eventlearn.plans.segmentation import segment_users, select_segments
         from eventlearn.sources import write_json, write_parquet
 
-        seg = segment_users(spark, args.events, f"{args.output}/matrix", args.ks)
+        seg = segment_users(spark, args.events, f"{args.output}/matrix", args.ks, fmt=args.format)
         write_json(seg.costs(), f"{args.output}/costs", single_file=True)
         write_json(seg.centres_frame(), f"{args.output}/centres", single_file=True)
         write_parquet(seg.assignments(), f"{args.output}/assignments")
+        best = select_segments(seg)
+        write_json(best.scores, f"{args.output}/scores", single_file=True)
+        write_json(best.centres, f"{args.output}/best_centres", single_file=True)
+        write_parquet(best.users, f"{args.output}/best_assignments")
     elif args.command == "ingest-events":
         from eventlearn.plans.issues import ingest_event_log
 
-        ingest_event_log(spark, args.events, args.output)
+        ingest_event_log(spark, args.events, args.output, args.format)
     elif args.command == "train-label-model":
         from eventlearn.plans.issue_models import train_and_save_label_model
 
@@ -161,13 +172,15 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     else:
         from eventlearn.streaming import events as streams
 
-        full = args.command == "stream-ingest"
-        source = streams.event_stream(spark, args.source, args.pattern, full=full)
+        full = args.command in ("stream-ingest", "stream-distinct-events")
+        source = streams.event_stream(spark, args.source, args.pattern, full=full, fmt=args.format)
         common = dict(available_now=not args.continuous, interval=args.interval)
         if args.command == "stream-labelled-issues":
             streams.labelled_issue_stream(source, args.output, args.checkpoint, **common)
         elif args.command == "stream-ingest":
             streams.ingest_stream(source, args.output, args.checkpoint, **common)
+        elif args.command == "stream-distinct-events":
+            streams.distinct_ingest_stream(source, args.output, args.checkpoint, **common)
         elif args.command == "stream-user-counts":
             streams.running_counts_stream(source, ["login", "event_type"], args.output, args.checkpoint, **common)
         elif args.command == "stream-type-counts":

@@ -53,14 +53,14 @@ def user_activity_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_activity_matrix(
-    spark: SparkSession, events_path: str, output_path: str, keep_user: bool = False
+    spark: SparkSession, events_path: str, output_path: str, keep_user: bool = False, fmt: str | None = None
 ) -> ActivityMatrix:
     """Read an event log, build the user by refined-type count matrix and write it as CSV.
 
     The CSV has a header and one count column per refined type in name
     order; the user column is left out unless ``keep_user``.
     """
-    events = read_events(spark, events_path, infer_format(events_path))
+    events = read_events(spark, events_path, fmt or infer_format(events_path))
     matrix = activity_matrix(events)
     with case_sensitive(spark):
         write_csv(matrix.named(keep_user), output_path)

@@ -65,12 +65,12 @@ def issue_allowed_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return issue_label_lists(load_events(spark, tables_dir))
 
 
-def prepare_issues(spark: SparkSession, events_path: str, output_path: str) -> DataFrame:
+def prepare_issues(spark: SparkSession, events_path: str, output_path: str, fmt: str | None = None) -> DataFrame:
     """Extract the labelled issue corpus from a raw event log and write it as JSON lines.
 
     Returns the corpus read back from ``output_path``.
     """
-    events = read_events(spark, events_path, infer_format(events_path))
+    events = read_events(spark, events_path, fmt or infer_format(events_path))
     write_json(extract_labelled_issues(events), output_path)
     return read_corpus(spark, output_path, "json")
 
@@ -130,6 +130,10 @@ SELECT event_id, type AS event_type, actor.id AS actor_id, actor.login AS login,
 FROM repo_events
 """
 
+DISTINCT_EVENTS_SQL = f"""
+SELECT DISTINCT ON (event_id) * FROM ({EVENT_LOG_INGEST_SQL})
+"""
+
 ISSUE_EVENT_FILTER_SQL = f"""
 SELECT event_id, payload.issue.title AS title, payload.issue.body AS body, {LABEL_NAMES_SQL} AS label_names
 FROM repo_events WHERE type = 'IssuesEvent'

@@ -21,3 +21,13 @@ def input_version(spark: SparkSession, path: str) -> tuple[tuple[str, int, int],
     files, location = _open(spark, path)
     found = (file for file in files.listStatus(location))
     return tuple(sorted((file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in found))
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below a path whose write was completed; none if the path does not exist."""
+    files, location = _open(spark, path)
+    if not files.exists(location):
+        return []
+    folders = [file.getPath() for file in files.listStatus(location) if file.isDirectory()]
+    marker = spark._jvm.org.apache.hadoop.fs.Path
+    return [folder.getName() for folder in folders if files.exists(marker(folder, "_SUCCESS"))]

@@ -10,11 +10,13 @@ where it left off, with no input row lost or counted twice.
 - Running counts are a stateful streaming aggregation in update mode. Each
   batch's changed totals are written by ``foreachBatch`` to their own
   ``batch_id=N`` folder, overwritten if the batch is replayed; the current
-  totals are the latest row per key (see ``read_running_totals``).
+  totals are the latest row per key (see ``eventlearn.streaming.totals``).
+- Events delivered more than once are landed once: the ids seen so far are
+  the stream's state.
 
 Event time plays no part in these results, so late rows count like any
 other and no watermark is needed: state is bounded by the number of
-distinct keys (users and types), not by time.
+distinct keys (users and types, or event ids), not by time.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from eventlearn.functions.events import refine_event_type
 from eventlearn.operators.cluster import nearest_centre
 from eventlearn.operators.events import extract_labelled_issues, flatten_events
 from eventlearn.sources.schemas import FLAT_EVENTS, ISSUE_CORPUS, REPO_EVENTS, REPO_EVENTS_USED
+from eventlearn.sources.sinks import TIMESTAMP_READ_FORMAT
+from eventlearn.streaming.totals import SNAPSHOT_EVERY, read_latest, write_changes
 
 
 # Files per micro-batch: a large backlog is worked off in bounded batches.
@@ -40,17 +44,22 @@ def event_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
     full: bool = False,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """The event log in ``source_dir`` as a stream of Parquet files, in file order.
+    """The event log in ``source_dir`` as a stream of Parquet or JSON-lines files, in file order.
 
     ``file_pattern`` restricts the files read (for example
     ``repo_events*.parquet``); ``max_files_per_trigger`` bounds a batch.
+    ``fmt`` is ``parquet`` or ``json`` (gzipped or not); a malformed line
+    fails the stream.
     """
     reader = spark.readStream.schema(REPO_EVENTS if full else REPO_EVENTS_USED)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    if fmt == "json":
+        reader = reader.option("mode", "FAILFAST").option("timestampFormat", TIMESTAMP_READ_FORMAT)
+    return reader.format(fmt).load(source_dir)
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -73,8 +82,23 @@ def ingest_stream(
     return _run(_trigger(writer, available_now, interval).start(), wait)
 
 
+def distinct_ingest_stream(
+    events: DataFrame, output_path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+    wait: bool = True,
+) -> StreamingQuery:
+    """Append every event as a flat row to a Parquet table, once per ``event_id``.
+
+    A copy may come in any later file, so the state keeps every id that was
+    landed. It is spread over the shuffle partitions; set their number for
+    the ids to come before the first run, since the checkpoint fixes it.
+    """
+    writer = flatten_events(events).dropDuplicates(["event_id"]).writeStream.format("parquet").outputMode("append")
+    writer = writer.option("path", output_path).option("checkpointLocation", checkpoint)
+    return _run(_trigger(writer, available_now, interval).start(), wait)
+
+
 def read_ingested(spark: SparkSession, output_path: str) -> DataFrame:
-    """The flat table written by ``ingest_stream``."""
+    """The flat table written by ``ingest_stream`` or ``distinct_ingest_stream``."""
     return spark.read.schema(FLAT_EVENTS).parquet(output_path)
 
 
@@ -118,14 +142,6 @@ def read_label_predictions(spark: SparkSession, output_path: str) -> DataFrame:
 # ------------------------------------------------------------ running totals
 
 
-def _write_changed(output_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch overwrites its own folder, so each batch lands once.
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
-
-    return write
-
-
 def running_counts_stream(
     events: DataFrame,
     keys: list[str],
@@ -134,25 +150,28 @@ def running_counts_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     wait: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep running event counts per ``keys`` (``login`` and/or ``event_type``, the refined type).
 
     The aggregation state lives in the checkpoint; each batch writes the
-    totals that changed in it.
+    totals that changed in it, and every ``snapshot_every``-th one all totals.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, batch_id, output_path, keys, "events", snapshot_every)
+
     columns = {"login": F.col("actor.login").alias("login"), "event_type": refine_event_type().alias("event_type")}
     counts = events.select(*[columns[k] for k in keys]).groupBy(*keys).agg(F.count(F.lit(1)).alias("events"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_write_changed(output_path))
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
     return _run(_trigger(writer, available_now, interval).start(), wait)
 
 
 def read_running_totals(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
     """The current totals: for every key, the row of the latest batch that changed it."""
-    key_types = {"login": "login string", "event_type": "event_type string"}
-    schema = ", ".join([key_types[k] for k in keys] + ["events bigint", "batch_id bigint"])
-    table = spark.read.schema(schema).option("basePath", output_path).parquet(output_path)
-    return table.groupBy(*keys).agg(F.max_by("events", "batch_id").alias("events"))
+    schema = ", ".join([f"{key} string" for key in keys] + ["events bigint"])
+    return read_latest(spark, output_path, schema, keys, "events")
 
 
 # ------------------------------------------------------------ segment assignment
@@ -174,8 +193,7 @@ def segment_assignment_stream(
     (the model's coordinates, in order; other types do not move a user). In
     update mode a batch emits the full count vector of every user it
     changed, which is placed at the nearest of ``centres`` and written as
-    ``login, cluster`` to ``output_path/batch_id=N``; no earlier output is
-    read back.
+    ``login, cluster`` to ``output_path/batch_id=N``.
     """
     refined = refine_event_type()
     counts = (
@@ -192,8 +210,7 @@ def segment_assignment_stream(
 
     def assign(batch: DataFrame, batch_id: int) -> None:
         assigned = batch.select("login", nearest_centre(features, centres)["cluster"].cast("int").alias("cluster"))
-        # A replayed batch overwrites its own folder, so each batch lands once.
-        assigned.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        write_changes(assigned, batch_id, output_path, ["login"], "cluster")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(assign).option("checkpointLocation", checkpoint)
     return _run(_trigger(writer, available_now, interval).start(), wait)
@@ -201,7 +218,4 @@ def segment_assignment_stream(
 
 def read_segment_assignments(spark: SparkSession, output_path: str) -> DataFrame:
     """Every user's latest cluster."""
-    table = spark.read.schema("login string, cluster int, batch_id bigint").option("basePath", output_path).parquet(
-        output_path
-    )
-    return table.groupBy("login").agg(F.max_by("cluster", "batch_id").alias("cluster"))
+    return read_latest(spark, output_path, "login string, cluster int", ["login"], "cluster")

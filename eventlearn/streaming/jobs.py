@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlearn.operators.features import spread
 from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.plans.issue_models import saved_label_model
 from eventlearn.plans.segmentation import DEFAULT_K, _sweep
 from eventlearn.session import scratch_path
-from eventlearn.sources import table_path
-from eventlearn.sources.files import is_folder
+from eventlearn.sources import read_events, table_path, write_json
+from eventlearn.sources.files import input_version, is_folder
 from eventlearn.streaming.events import (
+    distinct_ingest_stream,
     event_stream,
     ingest_stream,
     label_prediction_stream,
@@ -45,6 +47,22 @@ def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested(spark, out)
 
 
+def stream_json_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log delivered as gzipped JSON lines and landed by a stream, each event once.
+
+    The delivery has at least four files, which are read in four batches or more.
+    """
+    delivered = scratch_path(spark, "event-delivery")
+    events = read_events(spark, table_path(tables_dir, EVENTS_TABLE), full=True)
+    write_json(spread(events, 4), delivered, compression="gzip")
+    per_batch = max(1, len(input_version(spark, delivered)) // 5)
+    out, ck = scratch_path(spark, "stream-distinct"), scratch_path(spark, "stream-distinct-checkpoint")
+    distinct_ingest_stream(
+        event_stream(spark, delivered, max_files_per_trigger=per_batch, full=True, fmt="json"), out, ck
+    )
+    return read_ingested(spark, out)
+
+
 def stream_labelled_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled issue corpus appended by a stream."""
     out, ck = scratch_path(spark, "stream-issues"), scratch_path(spark, "stream-issues-checkpoint")

@@ -9,9 +9,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventlearn.plans import activity
 from eventlearn.streaming.events import (
+    distinct_ingest_stream,
     event_stream,
     ingest_stream,
     labelled_issue_stream,
@@ -21,7 +23,7 @@ from eventlearn.streaming.events import (
     running_counts_stream,
 )
 from eventlearn.operators.events import extract_labelled_issues, flatten_events
-from eventlearn.sources import read_events, table_path
+from eventlearn.sources import read_events, table_path, write_json
 from tests.compare import rows_of
 
 
@@ -77,6 +79,27 @@ def test_running_counts_restart(spark, tables_dir, landing, workdir, keys):
     assert rows_of(got.select(*keys, "events").toPandas()) == rows_of(expected.select(*keys, "events").toPandas())
 
 
+def test_running_counts_across_snapshots(spark, tables_dir, landing, workdir):
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    _two_rounds(spark, landing, workdir, lambda ev: running_counts_stream(ev, ["login"], out, ck, snapshot_every=2))
+    assert {"1", "3"} <= set(os.listdir(f"{out}/_snapshots"))
+    expected = activity.user_activity_long(spark, tables_dir).groupBy("login").agg(F.sum("events").alias("events"))
+    assert rows_of(read_running_totals(spark, out, ["login"]).toPandas()) == rows_of(expected.toPandas())
+    os.rename(f"{out}/_snapshots/3", f"{workdir}/last")  # the snapshot before it serves as well
+    assert rows_of(read_running_totals(spark, out, ["login"]).toPandas()) == rows_of(expected.toPandas())
+
+
+def test_repeated_events_land_once(spark, tables_dir, workdir):
+    events = read_events(spark, table_path(tables_dir, "repo_events"), full=True)
+    source, out, ck = (os.path.join(workdir, name) for name in ("source", "out", "ck"))
+    for part in range(3):  # every part repeats some events of the others
+        write_json(events.where(f"event_id % 3 = {part} or event_id % 5 = 0"), source, mode="append", compression="gzip")
+        stream = event_stream(spark, source, max_files_per_trigger=1, full=True, fmt="json")
+        distinct_ingest_stream(stream, out, ck)
+    expected = flatten_events(events).dropDuplicates(["event_id"])
+    assert rows_of(read_ingested(spark, out).toPandas()) == rows_of(expected.toPandas())
+
+
 def test_segment_assignment_stream_matches_batch_assignment(spark, tables_dir, landing, workdir):
     from eventlearn.plans import segmentation
     from eventlearn.streaming.events import read_segment_assignments, segment_assignment_stream
