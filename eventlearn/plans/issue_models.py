@@ -16,12 +16,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlearn.functions.text import hashing_tf, stop_word_remover, tokenizer
+from eventlearn.functions.text import hashing_tf, idf, stop_word_remover, tokenizer
 from eventlearn.operators.classify import (
     TunedModel,
     cross_validate_text,
@@ -42,7 +43,7 @@ from eventlearn.operators.features import (
 from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.plans.issues import CORPUS_TABLE, prepare_issues
 from eventlearn.session import scratch_path
-from eventlearn.sources import read_corpus, read_events, table_path
+from eventlearn.sources import read_corpus, read_events, table_path, write_parquet
 from eventlearn.sources.files import input_version
 from eventlearn.sources.readers import infer_format
 
@@ -334,3 +335,51 @@ def issue_event_label_prediction(spark: SparkSession, tables_dir: str) -> DataFr
     events = read_events(spark, table_path(tables_dir, EVENTS_TABLE))
     return predict_issue_labels(model, events)
 
+
+# ------------------------------------------------------------ label audit
+
+
+def audit_labels(corpus: DataFrame, seed: int = DEFAULT_SEED, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """Predict the label of every text with a tree that was not fitted on it.
+
+    Texts are dealt into folds; each fold is predicted by a tree fitted on the
+    rows of the others, or on about ``max_fit_rows`` of them. Returns one row
+    per text and label: ``rows`` with both, the ``predicted_label``, the
+    ``label_share`` of fitting rows in the text's leaf that carry the label,
+    and whether the label is ``suspect`` because another one is predicted.
+    """
+    spark = corpus.sparkSession
+    features, _, _ = term_features(spread(corpus.select("text", "label")), "tree")
+    rows = features.select("text", "label", "hashed_words", fold_column(["text"], NUM_FOLDS, seed).alias("fold"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {row["fold"]: row["count"] for row in rows.groupBy("fold").count().collect()}
+    audited = scratch_path(spark, "label-audit")
+    for fold in sizes:
+        fitting, fitting_rows = rows.where(F.col("fold") != fold), sum(sizes.values()) - sizes[fold]
+        if fitting_rows > max_fit_rows:
+            fitting = fitting.where(unit_hash(["text"], seed, "fit") < max_fit_rows / fitting_rows)
+        codes = StringIndexer(inputCol="label", outputCol="label_code", stringOrderType="frequencyDesc").fit(fitting)
+        tree = decision_tree("label_code", "features", maxDepth=TREE_MAX_DEPTH, maxBins=7, seed=seed, cacheNodeIds=True)
+        model = Pipeline(stages=[idf("hashed_words", "features"), tree]).fit(codes.transform(fitting))
+        pairs = rows.where(F.col("fold") == fold).groupBy("text", "label")
+        scored = model.transform(pairs.agg(F.count(F.lit(1)).alias("rows"), F.first("hashed_words").alias("hashed_words")))
+        names = F.array(*map(F.lit, codes.labels))
+        predicted = F.get(names, F.col("prediction").cast("int"))
+        share = F.get(vector_to_array("probability"), F.array_position(names, F.col("label")).cast("int") - 1)
+        report = scored.select(
+            "text",
+            "label",
+            "rows",
+            predicted.alias("predicted_label"),
+            F.coalesce(share, F.lit(0.0)).alias("label_share"),
+            (predicted != F.col("label")).alias("suspect"),
+        )
+        write_parquet(report, audited, mode="append")
+    rows.unpersist()
+    schema = "text string, label string, rows bigint, predicted_label string, label_share double, suspect boolean"
+    return spark.read.schema(schema).parquet(audited) if sizes else spark.createDataFrame([], schema)
+
+
+def issue_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every corpus text and label with the label that a model not fitted on the text predicts."""
+    return audit_labels(read_corpus(spark, table_path(tables_dir, CORPUS_TABLE)))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlearn.operators.cluster import assign_clusters, kmeans_fit, centres_of, wcss
-from eventlearn.plans import issue_models, passengers, segmentation
+from eventlearn.operators.features import split_flag
+from eventlearn.plans import issue_models, issues, passengers, segmentation
 from eventlearn.plans.corpus import corpus_cv_folds, corpus_train_test_split
 from eventlearn.sources import read_corpus, read_passengers, table_path
 
@@ -316,3 +317,18 @@ def test_repeated_texts_do_not_shift_the_split(spark, workdir):
     assert sorted(sizes) == [0, 1, 2, 3, 4]
     assert all(abs(size / 20_000 - 0.2) < tolerance for size in sizes.values())
     assert split.exceptAll(corpus_train_test_split(spark, workdir)).count() == 0
+
+
+@pytest.mark.parametrize("query", [issue_models.events_to_issue_tree, issue_models.events_to_issue_forest])
+def test_models_of_extracted_issues_predict_every_test_row(spark, tables_dir, query):
+    corpus = issues.labelled_issue_extraction(spark, tables_dir).where(~split_flag(["text"]))
+    predicted = query(spark, tables_dir)
+    assert predicted.select("text", "label").exceptAll(corpus).isEmpty() and predicted.count() == corpus.count()
+    assert {row.predicted_label for row in predicted.collect()} <= {"bug", "enhancement", "question"}
+
+
+def test_forest_confusion_counts_every_test_row(spark, tables_dir):
+    counts = {(row.label, row.predicted_label): row.rows for row in issue_models.issue_forest_confusion(spark, tables_dir).collect()}
+    scores = issue_models.issue_forest_test_accuracy(spark, tables_dir).first()
+    assert sum(counts.values()) == scores.test_rows
+    assert np.isclose(sum(n for (label, found), n in counts.items() if label == found) / scores.test_rows, scores.accuracy)
