@@ -13,8 +13,9 @@ out by node:
   sets that are still in different groups, and those are all compared.
 
 So no link between groups is missed, and a large group of copies costs a few
-pairs for each copy, not one for each pair of copies. Every candidate is checked on the
-whole texts.
+pairs for each copy, not one for each pair of copies. The sets of a node that
+very many sets reach are dealt out over all tasks. Every candidate is checked on
+the whole texts.
 
 Null texts and texts without words have an empty set and form groups of their
 own. Columns other than the id and the text are ignored.
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlearn.llm.batches import as_bytes, id_and_text, key_runs, read_table
@@ -38,7 +39,9 @@ from eventlearn.llm.shingles import runs, shingle_set
 BROADCAST_IDS = 1_000_000
 # At a node with many sets, each is first compared with so many of them.
 HUBS = 16
-NODES = "token long, signature long, size int, place int"
+# A node that more sets reach is spread over several tasks.
+NODE_SETS = 10_000
+NODES = "token long, signature long, size int, place int, spread boolean"
 
 
 def signature(hashes: np.ndarray) -> int:
@@ -72,79 +75,93 @@ def survey(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(scan, "doc_id long, n_shingles long, signature long, token long, times long")
 
 
-def frequent_tokens(surveyed: DataFrame, limit: int) -> np.ndarray:
-    """The most frequent shingles, most frequent first.
+def frequent_tokens(surveyed: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, most frequent first, and how many sets were seen to have them.
 
     They only shape the global order, so the limit on their number changes
     the work, never the result.
     """
     counts = surveyed.where("token is not null").groupBy("token").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "token").limit(limit).select("token").toArrow()
-    return top["token"].to_numpy().view(np.uint64)
+    top = counts.orderBy(F.desc("times"), "token").limit(limit).select("token", "times").toArrow()
+    return top["token"].to_numpy().view(np.uint64), top["times"].to_numpy()
 
 
-def first_nodes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The first shingles of every set in the global order, as many as similar sets must share one of."""
+def first_nodes(texts: DataFrame, frequent: np.ndarray, n_spread: int) -> DataFrame:
+    """The first shingles of every set in the global order, as many as similar sets must share one of.
+
+    Those among the `n_spread` most frequent ones are marked as `spread`.
+    """
     order = np.argsort(frequent)
     shared = texts.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
         for batch in batches:
-            tokens, names, sizes, seen = [], [], [], set()
+            tokens, names, sizes, usual, seen = [], [], [], [], set()
             for text in as_bytes(batch["text"]):
                 hashes = shingle_set(text)
                 name, size = signature(hashes), len(hashes)
                 if not size or name in seen:
                     continue
                 seen.add(name)
+                n_usual = size
                 if len(known):
                     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                     common = known[at] == hashes
                     last = hashes[common][np.argsort(-rank[at[common]])]
                     hashes = np.concatenate([hashes[~common], last])
+                    n_usual -= np.count_nonzero(rank[at[common]] < n_spread)
                 tokens.append(hashes[: size // 4 + 1])
                 names.append(name)
                 sizes.append(size)
+                usual.append(n_usual)
             if tokens:
                 lengths = np.array([*map(len, tokens)])
                 starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+                place = np.arange(lengths.sum()) - starts
                 columns = [
                     np.concatenate(tokens).view(np.int64),
                     np.repeat(np.array(names, np.int64), lengths),
                     np.repeat(np.array(sizes, np.int32), lengths),
-                    (np.arange(lengths.sum()) - starts).astype(np.int32),
+                    place.astype(np.int32),
+                    place >= np.repeat(usual, lengths),
                 ]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["token", "signature", "size", "place"])
+                fields = ["token", "signature", "size", "place", "spread"]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], fields)
 
     return texts.mapInArrow(scan, NODES)
 
 
 def may_link(size_a, place_a, size_b, place_b):
     """Whether sets that first meet at these places can still share enough: 7 times the overlap is 3 times both sizes."""
-    return 7 * np.minimum(size_a - place_a, size_b - place_b) >= 3 * (size_a + size_b)
+    least = 3 * (size_a + size_b)
+    return (7 * (size_a - place_a) >= least) & (7 * (size_b - place_b) >= least)
 
 
 def visit_nodes(nodes: DataFrame) -> DataFrame:
-    """Candidate pairs of each node; rows of nodes with more than two sets come back as well, without b."""
+    """Candidate pairs of each node; rows of nodes with more than two sets come back as well, without b.
+
+    Of a spread node only its rows come back, each set once; `pair_with_hubs` pairs them.
+    """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for token, size, name, place in key_runs(batches, ["token", "size", "signature", "place"]):
+        for columns in key_runs(batches, ["token", "size", "signature", "place", "spread"]):
+            token, name = columns[0], columns[2]
             fresh = np.concatenate([[True], (token[1:] != token[:-1]) | (name[1:] != name[:-1])])
-            token, size, name, place = (column[fresh] for column in (token, size, name, place))
+            token, size, name, place, spread = (column[fresh] for column in columns)
             starts = runs(token)
             sizes = np.diff(starts, append=len(token))
             # The sets with the smallest signatures are mostly the same at every node that copies share.
             position, hub = np.arange(len(token)), np.repeat(starts, sizes)
             first, second = [], []
             for _ in range(HUBS):
-                at = np.flatnonzero(hub < position)
+                at = np.flatnonzero((hub < position) & ~spread)
                 at = at[may_link(size[at], place[at], size[hub[at]], place[hub[at]])]
                 first.append(hub[at])
                 second.append(at)
                 hub = hub + 1
             first, second = np.concatenate(first), np.concatenate(second)
-            many = np.repeat(sizes, sizes) > 2
+            many = (np.repeat(sizes, sizes) > 2) | spread
             count, kept = len(first), int(many.sum())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -153,30 +170,44 @@ def visit_nodes(nodes: DataFrame) -> DataFrame:
                     pa.concat_arrays([pa.nulls(count, pa.int64()), pa.array(token[many])]),
                     pa.array(np.concatenate([size[second], size[many]])),
                     pa.array(np.concatenate([place[second], place[many]])),
+                    pa.array(np.concatenate([spread[second], spread[many]])),
                 ],
-                ["a", "b", "token", "size", "place"],
+                ["a", "b", "token", "size", "place", "spread"],
             )
 
-    ordered = nodes.repartition("token").sortWithinPartitions("token", "signature")
-    return ordered.mapInArrow(visit, "a long, b long, token long, size int, place int")
+    # All rows of a set at spread nodes meet in one task, so its pairs, much the same at each node, are reduced there.
+    dealt = nodes.repartition(F.when(F.col("spread"), F.col("signature")).otherwise(F.col("token")))
+    ordered = dealt.sortWithinPartitions("token", "signature")
+    return ordered.mapInArrow(visit, "a long, b long, token long, size int, place int, spread boolean")
+
 
+def pair_with_hubs(rows: DataFrame) -> DataFrame:
+    """Candidate pairs of the sets at spread nodes with the smallest signatures there."""
+    rank = F.row_number().over(Window.partitionBy("token").orderBy("a"))
+    hubs = rows.withColumn("rank", rank).where(F.col("rank") <= HUBS)
+    hubs = hubs.select("token", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
+    linkable = may_link(F.col("size"), F.col("place"), F.col("size_b"), F.col("place_b"))
+    return rows.drop("b").join(F.broadcast(hubs), "token").where((F.col("b") < F.col("a")) & linkable).select("a", "b")
 
-def compare_groups(nodes: DataFrame) -> DataFrame:
-    """All pairs of sets at a node that are in different groups and may still link."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for token, size, name, place, group in key_runs(batches, ["token", "size", "a", "place", "component"]):
-            ends, found = np.searchsorted(token, token, "right"), []
-            for i in range(len(token)):
-                last = i + 1 + np.searchsorted(size[i + 1 : ends[i]], size[i] * 4 // 3, "right")
-                near = slice(i + 1, last)
-                others = name[near][(group[near] != group[i]) & may_link(size[i], place[i], size[near], place[near])]
-                found.append((np.full(len(others), name[i]), others))
-            pairs = np.unique(np.concatenate([np.stack(pair) for pair in found], axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs)], ["a", "b"])
+def compare_groups(nodes: DataFrame, node_sets: int = NODE_SETS) -> DataFrame:
+    """All pairs of sets at a node that are in different groups and may still link.
 
-    ordered = nodes.repartition("token").sortWithinPartitions("token", "size", "a")
-    return ordered.mapInArrow(compare, "a long, b long")
+    `nodes` has the number of sets of every row's node (`n_sets`) and the
+    smallest group there (`low`). A node is cut into parts of about `node_sets`
+    sets. The sets outside its smallest group, which is that of most copies,
+    go to every part and meet the sets of smaller groups there.
+    """
+    parts = F.ceil(F.col("n_sets") / node_sets)
+    here = nodes.select("token", F.pmod("a", parts).alias("part"), "a", "size", "place", "component")
+    others = nodes.where("component != low").select(
+        "token",
+        F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
+        *(F.col(name).alias(f"{name}_b") for name in ("a", "size", "place", "component")),
+    )
+    linkable = may_link(F.col("size"), F.col("place"), F.col("size_b"), F.col("place_b"))
+    met = here.join(others, ["token", "part"]).where((F.col("component") < F.col("component_b")) & linkable)
+    return met.select("a", F.col("a_b").alias("b"))
 
 
 def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -203,15 +234,28 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataF
 
 
 def group_similar(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", max_frequent: int = 1_000_000
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    max_frequent: int = 1_000_000,
+    node_sets: int = NODE_SETS,
 ) -> DataFrame:
-    """The size of every document's shingle set and the smallest id that it is linked with, over any number of links."""
+    """The size of every document's shingle set and the smallest id that it is linked with, over any number of links.
+
+    The work at a shingle that more than about `node_sets` sets share is spread over several tasks.
+    """
     texts = id_and_text(docs, id_column, text_column)
     surveyed = store(survey(texts), "survey")
     members = surveyed.where("doc_id is not null").select("doc_id", "n_shingles", "signature")
-    nodes = first_nodes(texts, frequent_tokens(surveyed, max_frequent))
-    visited = store(visit_nodes(nodes), "nodes")
-    pairs = visited.where("b is not null").select("a", "b").distinct()
+    frequent, times = frequent_tokens(surveyed, max_frequent)
+    # The hubs of all spread nodes are broadcast.
+    n_spread = min(int(np.count_nonzero(times > node_sets)), BROADCAST_IDS // HUBS)
+    visited = store(visit_nodes(first_nodes(texts, frequent, n_spread)), "nodes")
+    pairs = visited.where("b is not null").select("a", "b")
+    if n_spread:
+        pairs = pairs.unionByName(pair_with_hubs(visited.where("spread")))
+    pairs = pairs.distinct()
     links = store(check_pairs(store(pairs, "pairs"), texts, members), "links", batch_bytes="4m")
     groups = connect(links)
 
@@ -220,11 +264,13 @@ def group_similar(
         visited.where("b is null")
         .join(groups.withColumnRenamed("node", "a"), "a", "left")
         .withColumn("component", F.coalesce("component", "a"))
-        .drop("b")
+        .drop("b", "spread")
+    )
+    mixed = open_nodes.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets")
     )
-    mixed = open_nodes.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    again = open_nodes.join(mixed.where("low != high").select("token"), "token", "left_semi")
-    checked = compare_groups(again).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    again = store(open_nodes.join(mixed.where("low != high").drop("high"), "token"), "open-nodes")
+    checked = compare_groups(again, node_sets).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = store(checked, "pairs")
     if more.take(1):
         more_links = store(check_pairs(more, texts, members), "links", batch_bytes="4m")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.llm.components import connect
 from eventlearn.llm.decontaminate import drop_contaminated, find_contained
-from eventlearn.llm.ngram_join import group_similar, keep_one
+from eventlearn.llm.ngram_join import compare_groups, group_similar, keep_one, visit_nodes
 from eventlearn.llm.shingles import shingle_words
 from eventlearn.llm.suffix_dedup import WINDOW, remove_repeats
 from tests.llm.conftest import ODD_TEXTS, prose
@@ -62,7 +62,25 @@ def test_large_groups_of_near_copies(spark):
             words[chance.randrange(70)] = f"edit{chance.randrange(1000)}"
         texts[i] = " ".join(words)
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
-    assert {row.doc_id: row.component_id for row in group_similar(docs).collect()} == groups_of(texts)
+    for node_sets in (10_000, 12):
+        found = group_similar(docs, node_sets=node_sets).collect()
+        assert {row.doc_id: row.component_id for row in found} == groups_of(texts)
+
+
+def test_sets_with_one_common_shingle_are_spread(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    usual = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        nodes = spark.range(4_000).selectExpr("7L token", "id signature", "100 size", "0 place", "true spread")
+        tasks = visit_nodes(nodes).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()
+    finally:
+        spark.conf.set(coalesce, usual)
+    assert sum(row.n for row in tasks) == 4_000 and max(row.n for row in tasks) < 1_000
+    sets = spark.range(60).selectExpr("7L token", "id a", "100 size", "0 place", "id % 3 component", "60L n_sets", "0L low")
+    for node_sets in (7, 100):
+        pairs = {frozenset(row) for row in compare_groups(sets, node_sets).collect()}
+        assert pairs == {frozenset(pair) for pair in combinations(range(60), 2) if (pair[0] - pair[1]) % 3}
 
 
 def test_components_of_a_chain(spark):
