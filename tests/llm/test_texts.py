@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 
 from eventlearn.llm.boosted_rules import FEATURES, apply_rules, fit_trees, learn_trees, text_counts
 from eventlearn.llm.chat_format import conversation_digests, escape, format_turns, instruction_template, unescape
@@ -80,6 +81,24 @@ def test_rewritten_history_is_detected(spark):
     assert [row.rewritten for row in format_turns(talk, latest_only).orderBy("turn").collect()] == [False, True, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def numbered(turns):
+        if any(role != ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns)):
+            raise ValueError("user and assistant must take turns")
+        return "".join(f"{i}:{text}|" for i, (_, text) in enumerate(turns))
+
+    def last_ten(turns):
+        return "".join(f"{text}|" for _, text in turns[-10:])
+
+    turns = [(("user", "assistant")[i % 2], f"text {i}") for i in range(14)]  # made up
+    talk = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    spans = format_turns(talk, numbered).orderBy("turn").collect()
+    assert "".join(span.formatted for span in spans) == numbered(turns)
+    assert [row.rewritten for row in format_turns(talk, last_ten).orderBy("turn").collect()] == [False] * 10 + [True] * 4
+    with pytest.raises(Exception, match="looks back more than 3 turns"):
+        format_turns(talk, last_ten, reach=3).collect()
+
+
 def quality_tables(spark):
     good, bad = [prose(i, 120) for i in range(120)], [prose(i, 120).replace(" ", "### ") for i in range(60)]
     rows = [(i, text, int(i < 120)) for i, text in enumerate(good + bad)]
