@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,16 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
+def number_copies(table: DataFrame, key: str, window: WindowSpec) -> DataFrame:
+    """The table with the column `copy`: the place of a row in its window if its key occurs more than once, else 0."""
+    several = table.groupBy(key).count().where(f"count > 1 and {key} is not null").select(key)
+    if not several.take(1):
+        return table.withColumn("copy", F.lit(0).cast("long"))
+    once = table.join(several, key, "left_anti").withColumn("copy", F.lit(0).cast("long"))
+    numbered = table.join(several, key, "left_semi").withColumn("copy", F.row_number().over(window).cast("long") - 1)
+    return once.unionByName(numbered)
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The values of a binary column, with an empty value for each null."""
     return [b"" if value is None else value for value in column.to_pylist()]

@@ -16,7 +16,8 @@ wherever they are computed, and only the last two rankings need a shuffle:
    are repeats.
 
 "Earlier" means a smaller document id, or an earlier start in the same
-document. Texts are UTF-8 bytes; repeats never cross documents and are judged
+document. Rows with the same id are documents of their own, ordered by their
+texts, so one copy of a row that occurs twice stays. Texts are UTF-8 bytes; repeats never cross documents and are judged
 on the input, not on what is left of it. Null and short texts lose nothing;
 documents without an id are left out.
 """
@@ -28,10 +29,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlearn.llm.batches import as_bytes, id_and_text, key_runs, read_table
+from eventlearn.llm.batches import as_bytes, id_and_text, key_runs, number_copies, read_table
 from eventlearn.llm.components import store
 from eventlearn.llm.shingles import runs
 
@@ -39,7 +40,9 @@ WINDOW, HALF = 100, 50
 # Texts are worked on in blocks of so many windows.
 BLOCK = 2_000_000
 # A span holds its first and last window as first * 2^32 + last.
-SEGMENTS = "key long, whole long, doc_id long, span long"
+SEGMENTS = "key long, whole long, doc_id long, copy long, span long"
+# A document is known by its id and its number among the rows with this id.
+DOCUMENT = ["doc_id", "copy"]
 ANCHOR_ONLY = -1
 
 
@@ -98,14 +101,15 @@ def segment_rows(texts: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            docs = zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"]), strict=True)
-            for doc_id, text in sorted(docs, key=lambda doc: doc[0]):
+            docs = zip(*(batch[name].to_pylist() for name in DOCUMENT), as_bytes(batch["text"]), strict=True)
+            for doc_id, copy, text in sorted(docs, key=lambda doc: doc[:2]):
                 for start, data in blocks(text):
                     anchor, whole, first, last = anchored_segments(data)
-                    parts.append((anchor, whole, np.full(len(first), doc_id), first + start, last + start))
+                    document = np.full(len(first), doc_id), np.full(len(first), copy)
+                    parts.append((anchor, whole, *document, first + start, last + start))
             if not parts:
                 continue
-            anchor, whole, doc_id, first, last = (np.concatenate(column) for column in zip(*parts, strict=True))
+            anchor, whole, doc_id, copy, first, last = (np.concatenate(column) for column in zip(*parts, strict=True))
             order = np.argsort(whole, kind="stable")
             repeated = np.zeros(len(whole), bool)
             repeated[order[1:]] = whole[order[1:]] == whole[order[:-1]]
@@ -116,9 +120,8 @@ def segment_rows(texts: DataFrame) -> DataFrame:
             anchors, shared = anchor[single[starts]], np.zeros(len(whole), bool)
             shared[single] = np.repeat(times > 1, times)
             # Settled neighbours become one row.
-            head = repeated & ~np.concatenate(
-                [[False], repeated[:-1] & (doc_id[1:] == doc_id[:-1]) & (first[1:] == last[:-1] + 1)]
-            )
+            same = (doc_id[1:] == doc_id[:-1]) & (copy[1:] == copy[:-1])
+            head = repeated & ~np.concatenate([[False], repeated[:-1] & same & (first[1:] == last[:-1] + 1)])
             tail = np.concatenate([repeated[:-1] & (head[1:] | ~repeated[1:]), repeated[-1:]])
             open_rows, marks = ~repeated, anchors[times > 1]
             own = join_ranks(np.stack([doc_id[head], first[head]]).astype(np.uint64), 1)[0]
@@ -127,6 +130,7 @@ def segment_rows(texts: DataFrame) -> DataFrame:
                 np.concatenate([np.where(shared, whole, anchor)[open_rows], marks, own]).view(np.int64),
                 np.concatenate([whole[open_rows], marks, np.zeros(len(own), np.uint64)]).view(np.int64),
                 np.concatenate([doc_id[open_rows], nothing, doc_id[head]]),
+                np.concatenate([copy[open_rows], nothing, copy[head]]),
                 np.concatenate([pack(first, last)[open_rows], nothing + ANCHOR_ONLY, pack(first[head], last[tail])]),
             ]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
@@ -139,10 +143,10 @@ def settle_segments(segments: DataFrame) -> DataFrame:
     """Segments that repeat as a whole, and those whose windows still have to be compared (`open`)."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in key_runs(batches, ["key", "whole", "doc_id", "span"]):
+        for columns in key_runs(batches, ["key", "whole", *DOCUMENT, "span"]):
             settled = columns[1] == 0
-            yield result(columns[2][settled], columns[3][settled], False)
-            key, whole, doc_id, span = (column[~settled] for column in columns)
+            yield result(*(column[settled] for column in columns[2:]), False)
+            key, whole, doc_id, copy, span = (column[~settled] for column in columns)
             if not len(key):
                 continue
             starts, real = runs(key), span != ANCHOR_ONLY
@@ -151,19 +155,20 @@ def settle_segments(segments: DataFrame) -> DataFrame:
             mixed = several | np.logical_or.reduceat(key == whole, starts)
             undecided = real & ~repeated & np.repeat(mixed, np.diff(starts, append=len(key)))
             kept = repeated | undecided
-            yield result(doc_id[kept], span[kept], undecided[kept])
+            yield result(doc_id[kept], copy[kept], span[kept], undecided[kept])
 
-    def result(doc_id: np.ndarray, span: np.ndarray, undecided) -> pa.RecordBatch:
-        columns = [doc_id, span, np.broadcast_to(undecided, len(span))]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "span", "open"])
+    def result(doc_id: np.ndarray, copy: np.ndarray, span: np.ndarray, undecided) -> pa.RecordBatch:
+        columns = [doc_id, copy, span, np.broadcast_to(undecided, len(span))]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], [*DOCUMENT, "span", "open"])
 
-    ordered = segments.repartition("key").sortWithinPartitions("key", F.col("span") >= 0, "whole", "doc_id", "span")
-    return ordered.mapInArrow(settle, "doc_id long, span long, open boolean")
+    order = ["key", F.col("span") >= 0, "whole", *DOCUMENT, "span"]
+    ordered = segments.repartition("key").sortWithinPartitions(*order)
+    return ordered.mapInArrow(settle, "doc_id long, copy long, span long, open boolean")
 
 
 def by_document(spans: DataFrame) -> DataFrame:
     """The spans of every document as one list."""
-    return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    return spans.groupBy(DOCUMENT).agg(F.collect_list("span").alias("spans"))
 
 
 def pack(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -181,8 +186,9 @@ def compare_windows(texts: DataFrame, undecided: DataFrame) -> DataFrame:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            docs = zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"]), batch["spans"], strict=True)
-            for doc_id, text, spans in sorted(docs, key=lambda doc: doc[0]):
+            ids = (batch[name].to_pylist() for name in DOCUMENT)
+            docs = zip(*ids, as_bytes(batch["text"]), batch["spans"], strict=True)
+            for doc_id, copy, text, spans in sorted(docs, key=lambda doc: doc[:2]):
                 firsts, lasts = unpack(spans.values.to_numpy())
                 wanted = np.zeros(len(text) + 1, np.int8)
                 np.add.at(wanted, firsts, 1)
@@ -191,36 +197,39 @@ def compare_windows(texts: DataFrame, undecided: DataFrame) -> DataFrame:
                 for start, data in blocks(text):
                     half = rank_positions(data)
                     at = np.flatnonzero(wanted[start : start + len(data) - WINDOW + 1])
-                    parts.append((half[at], half[at + HALF], np.full(len(at), doc_id), at + start))
+                    document = np.full(len(at), doc_id), np.full(len(at), copy)
+                    parts.append((half[at], half[at + HALF], *document, at + start))
             if not parts:
                 continue
-            left, right, doc_id, place = (np.concatenate(column) for column in zip(*parts, strict=True))
+            left, right, doc_id, copy, place = (np.concatenate(column) for column in zip(*parts, strict=True))
             order = np.lexsort((right, left))
             repeated = np.zeros(len(left) + 1, bool)
             repeated[order[1:]] = (left[order[1:]] == left[order[:-1]]) & (right[order[1:]] == right[order[:-1]])
             # Repeats within the batch go on as runs of neighbouring windows.
             follows = np.zeros(len(left) + 1, bool)
-            follows[1:-1] = repeated[1:-1] & repeated[:-2] & (np.diff(place) == 1) & (np.diff(doc_id) == 0)
+            same = (np.diff(doc_id) == 0) & (np.diff(copy) == 0)
+            follows[1:-1] = repeated[1:-1] & repeated[:-2] & (np.diff(place) == 1) & same
             fresh, heads, tails = ~repeated[:-1], (repeated & ~follows)[:-1], repeated[:-1] & ~follows[1:]
             arrays = [
                 np.concatenate([left[fresh], left[heads]]).view(np.int64),
                 np.concatenate([right[fresh], np.zeros(heads.sum(), np.uint64)]).view(np.int64),
                 np.concatenate([doc_id[fresh], doc_id[heads]]),
+                np.concatenate([copy[fresh], copy[heads]]),
                 np.concatenate([pack(place, place)[fresh], pack(place[heads], place[tails])]),
             ]
             yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], columns)
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right, doc_id, span in key_runs(batches, columns):
+        for left, right, *rest in key_runs(batches, columns):
             same = (left[1:] == left[:-1]) & (right[1:] == right[:-1])
             repeated = np.concatenate([[False], same]) | (right == 0)
-            yield pa.RecordBatch.from_arrays([pa.array(doc_id[repeated]), pa.array(span[repeated])], columns[2:])
+            yield pa.RecordBatch.from_arrays([pa.array(column[repeated]) for column in rest], columns[2:])
 
-    columns = ["left", "right", "doc_id", "span"]
-    found = texts.join(by_document(undecided), "doc_id")
-    ranked = found.mapInArrow(rank, "left long, right long, doc_id long, span long")
+    columns = ["left", "right", *DOCUMENT, "span"]
+    found = texts.join(by_document(undecided), DOCUMENT)
+    ranked = found.mapInArrow(rank, "left long, right long, doc_id long, copy long, span long")
     ordered = ranked.repartition("left", "right").sortWithinPartitions(columns)
-    return ordered.mapInArrow(rerank, "doc_id long, span long")
+    return ordered.mapInArrow(rerank, "doc_id long, copy long, span long")
 
 
 REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -247,10 +256,11 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     names = [field.split()[0] for field in REPORT.split(", ")]
     # With the same filter on both sides of the plan, the texts are shuffled once for both joins.
     texts = id_and_text(docs, id_column, text_column).where("doc_id is not null")
+    texts = number_copies(texts, "doc_id", Window.partitionBy("doc_id").orderBy("text"))
     settled = store(settle_segments(segment_rows(texts)), "segments")
-    repeated = settled.where("not open").select("doc_id", "span")
+    repeated = settled.where("not open").drop("open")
     spans = repeated.unionByName(compare_windows(texts, settled.where("open")))
-    return texts.join(by_document(spans), "doc_id", "left").mapInArrow(cut, REPORT)
+    return texts.join(by_document(spans), DOCUMENT, "left").mapInArrow(cut, REPORT)
 
 
 def merged(first: np.ndarray, last: np.ndarray) -> list[tuple[int, int]]:

@@ -37,6 +37,14 @@ def test_repeated_windows_are_cut(spark, odd_docs):
     assert remove_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_one_copy_of_a_repeated_row_stays(spark):
+    rows = [(1, prose(4, 60)), (2, prose(2, 80)), (2, prose(2, 80)), (2, prose(3, 70)), (3, prose(3, 70)), (3, "short"), (3, "short")]
+    expected = kept_bytes([text.encode() for _, text in sorted(rows)])
+    for parts in (1, 7):
+        found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+        assert sorted((row.doc_id, bytes(row.kept)) for row in found) == sorted(zip([i for i, _ in sorted(rows)], expected))
+
+
 def groups_of(texts: dict[int, str | None]) -> dict[int, int]:
     sets, group = {i: shingle_words((text or "").encode()) for i, text in texts.items()}, {i: i for i in texts}
     for a, b in combinations(sets, 2):
