@@ -2,8 +2,10 @@
 
 Writing: each payload is framed as an HTTP response in chunked transfer
 encoding. A payload that occurs more than once is stored with its largest id
-only; the others become revisit records that refer to it. A response longer
-than a segment is cut into continuation records, so no record is large.
+only; the others become revisit records that refer to it. Every row gets a
+record id of its own, made of the payload's digest and the page id, and for
+further rows with the same id and payload a number. A response longer than a
+segment is cut into continuation records, so no record is large.
 
 Reading: continuation records are grouped by the record they continue, put in
 order by segment number and checked against the total length before the
@@ -23,10 +25,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlearn.llm.batches import as_bytes, read_table
+from eventlearn.llm.batches import as_bytes, number_copies, read_table
 from eventlearn.llm.components import store
 from eventlearn.session import scratch_path
 
@@ -74,12 +76,16 @@ def record(fields: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block
 
 
+def record_name(digest: str, page_id: int, copy: int = 0) -> str:
+    return f"{PREFIX}{digest}:{f'{copy}:' if copy else ''}{page_id}"
+
+
 def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
     """The records of one page: a revisit, a response, or a response and its continuations."""
-    name = f"<{PREFIX}{page['id']}>"
+    name = record_name(page["digest"], page["id"], page["copy"])
     head = {
         "WARC-Type": "response",
-        "WARC-Record-ID": name,
+        "WARC-Record-ID": f"<{name}>",
         "WARC-Target-URI": "".join((page["url"] or "").split()),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Payload-Digest": f"sha1:{page['digest']}",
@@ -87,7 +93,8 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
     }
     if page["original"] != page["id"]:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        refers = {"WARC-Type": "revisit", "WARC-Profile": profile, "WARC-Refers-To": f"<{PREFIX}{page['original']}>"}
+        original = record_name(page["digest"], page["original"])
+        refers = {"WARC-Type": "revisit", "WARC-Profile": profile, "WARC-Refers-To": f"<{original}>"}
         yield record(head | refers, HTTP_HEAD)
         return
     block = HTTP_HEAD + encode_chunks(page["payload"])
@@ -98,8 +105,8 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
     for number, start in enumerate(starts, 1):
         own = head | {"WARC-Segment-Number": number}
         if number > 1:
-            own |= {"WARC-Type": "continuation", "WARC-Record-ID": f"<{PREFIX}{page['id']}:{number}>"}
-            own |= {"WARC-Segment-Origin-ID": name}
+            own |= {"WARC-Type": "continuation", "WARC-Record-ID": f"<{name}:segment-{number}>"}
+            own |= {"WARC-Segment-Origin-ID": f"<{name}>"}
         if number == len(starts):
             own |= {"WARC-Segment-Total-Length": len(block)}
         yield record(own, block[start : start + segment_bytes])
@@ -126,19 +133,21 @@ def write_archives(
         for batch in batches:
             payloads = as_bytes(batch["payload"])
             digests = pa.array([payload_digest(payload) for payload in payloads], pa.string())
-            columns = [batch["id"], batch["url"], pa.array(payloads, pa.binary()), digests]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "url", "payload", "digest"])
+            columns = [batch["id"], batch["copy"], batch["url"], pa.array(payloads, pa.binary()), digests]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "url", "payload", "digest"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page in batch.to_pylist():
                 yield pa.RecordBatch.from_arrays([pa.array([*page_records(page, segment_bytes)], pa.binary())], ["value"])
 
-    named = pages.select(
+    rows = pages.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(url_column).alias("url"),
-        F.col(payload_column).cast("binary").alias("payload"),
-    ).mapInArrow(add_digest, "id long, url string, payload binary, digest string")
+        F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
+    )
+    numbered = number_copies(rows, "id", Window.partitionBy("id", "payload").orderBy("url"))
+    named = numbered.mapInArrow(add_digest, "id long, copy long, url string, payload binary, digest string")
     shared = F.length("payload") >= min_revisit_bytes
     originals = named.where(shared).groupBy("digest").agg(F.max("id").alias("original"))
     linked = named.join(originals, "digest", "left").withColumn(
@@ -248,10 +257,11 @@ def page_archive_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         number("refers_to").alias("refers_to"),
     )
     pages = store(pages, "pages")
+    # Rows may share a page id; those with the same payload as well have one size.
     sizes = pages.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("payload_bytes")
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("own_bytes").alias("payload_bytes")
     )
-    revisits = pages.where("record_type = 'revisit'").join(sizes, "refers_to", "left")
+    revisits = pages.where("record_type = 'revisit'").join(sizes.distinct(), ["refers_to", "payload_digest"], "left")
     responses = pages.where("record_type = 'response'").withColumnRenamed("own_bytes", "payload_bytes")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return responses.select(columns).unionByName(revisits.select(columns))

@@ -12,7 +12,15 @@ from eventlearn.llm.boosted_rules import FEATURES, apply_rules, fit_trees, learn
 from eventlearn.llm.chat_format import conversation_digests, escape, format_turns, instruction_template, unescape
 from eventlearn.llm.pseudonyms import replace_personal_data
 from eventlearn.llm.rule_ensemble import fit_rules, keep_good, score_documents
-from eventlearn.llm.warc import encode_chunks, payload_digest, read_pages, read_records, reassemble, write_archives
+from eventlearn.llm.warc import (
+    encode_chunks,
+    page_archive_roundtrip,
+    payload_digest,
+    read_pages,
+    read_records,
+    reassemble,
+    write_archives,
+)
 from tests.llm.conftest import ODD_TEXTS, prose
 
 
@@ -38,6 +46,21 @@ def test_archives_come_back_whole(spark, workdir):
     assert encode_chunks(b"abc") == b"3\r\nabc\r\n0\r\n\r\n"
 
 
+def test_pages_that_occur_twice_come_back_twice(spark, workdir):
+    long, other = prose(1, 9_000), prose(2, 9_000)
+    rows = [(1, long), (5, long), (5, long), (5, other), (6, None), (6, "")]
+    pages = spark.createDataFrame([(i, "http://a.example/", text) for i, text in rows], "page_id long, url string, html string")
+    pages.write.parquet(f"{workdir}/pages.parquet")
+    write_archives(pages, f"{workdir}/warc")
+    found = read_pages(spark, f"{workdir}/warc").collect()
+    payloads = sorted(bytes(row.payload) for row in found if row.kind == "response")
+    assert payloads == sorted((text or "").encode() for _, text in rows[1:])
+    assert len({row.record_id for row in found}) == len(rows)
+    assert {row.refers_to for row in found if row.kind == "revisit"} < {row.record_id for row in found}
+    sizes = [(row.page_id, row.payload_bytes) for row in page_archive_roundtrip(spark, workdir).collect()]
+    assert sorted(sizes) == sorted((i, len(text or "")) for i, text in rows)
+
+
 def test_personal_data_gets_linked_pseudonyms(spark, odd_docs):
     # Invented values: a valid card number, one with a wrong check digit, an address, a date and so on.
     values = ["4111 1111 1111 1111", "4111111111111112", "10.0.0.255", "2024-02-29", "31.02.2024", "+1 (212) 555-0123", "ann@mail.example.com"]
