@@ -4,16 +4,14 @@ A text is cut wherever a token of both ends at the same byte. The tokens of A
 and B between two cuts form a group, and every A token of a group is linked with
 every B token of it. A pair of ids counts the documents that hold it linked.
 
-* Most groups are one token of A and the same bytes as one token of B. Which B
-  id has the bytes of an A id is known beforehand, so each task counts these
-  pairs in a vector as long as A's vocabulary.
-* Only the pairs of other groups are shuffled by pair to be counted.
-* To score the documents, a table of the most frequent pairs, bounded in size,
-  goes to all tasks. Rarer pairs are joined with their counts; since none of them is
-  frequent, none makes a hot key.
-
-Both tokenizers start anew at a blank between two visible characters, so texts
-are cut there first, and each worker aligns a word only once.
+1. Every text is encoded once, and its groups are found for many texts at a
+   time. Most groups are one token of A and the same bytes as one token of B;
+   which B id that is, is known beforehand for each A id.
+2. These pairs are counted in one vector per task, as long as A's vocabulary.
+   Only the pairs of other groups are shuffled by pair.
+3. Documents are scored by a table of the most frequent pairs, bounded in size,
+   that goes to all tasks. Rarer pairs are joined with their counts; since none
+   of them is frequent, none makes a hot key.
 
 The bytes of the tokens have to give a blank and the text again, for A and for
 B. Null and empty texts, and texts for which this fails, have no tokens: their
@@ -24,82 +22,61 @@ repeated row counts as a document of its own. Other columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventlearn.llm.batches import as_bytes, id_and_text, read_table
-from eventlearn.llm.byte_bpe import byte_characters
+from eventlearn.llm.byte_bpe import SPLIT_PATTERN, byte_characters
 from eventlearn.llm.components import store
 from eventlearn.llm.shingles import runs
 
-CUT = re.compile(r"(?<=\S) (?=\S)")
-ADJACENT_SPACES = re.compile(r"\s\s")
-# Texts are handled so many at a time, to bound the memory of their ids.
-FEW = 500
-# A pair of ids is one number: the A id times this, plus the B id.
-SPAN = 2**32
+# Texts are handled so many at a time, or so many bytes, to bound the memory of their tokens.
+FEW_TEXTS, FEW_BYTES = 500, 2_000_000
 NOTHING = np.empty(0, np.int64)
 
 Batches = Iterator[pa.RecordBatch]
 
 
-class Aligned(NamedTuple):
-    """The alignment of a word: its A tokens, B tokens, groups and links, the groups as text, and its pairs."""
-
-    counts: tuple[int, ...]
-    groups: str
-    pairs: np.ndarray
-    times: np.ndarray
-
-
-def split_words(text: str) -> list[str]:
-    """A text cut at the blanks between visible characters, which are left out."""
-    plain = not (text[0].isspace() or text[-1].isspace() or ADJACENT_SPACES.search(text))
-    return text.split(" ") if plain else CUT.split(text)
-
+def byte_level_encoding(definition: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level BPE definition, as ranks.
 
-def align(a_ids: list[int], a_ends: np.ndarray, b_ids: list[int], b_ends: np.ndarray) -> Aligned:
-    """Group the tokens of a word, given the byte that each ends at."""
-    cuts = np.intersect1d(a_ends, b_ends)
-    a_cuts = np.searchsorted(a_ends, cuts, "right").tolist()
-    b_cuts = np.searchsorted(b_ends, cuts, "right").tolist()
-    groups, links, a_from, b_from = [], Counter(), 0, 0
-    for a_to, b_to in zip(a_cuts, b_cuts, strict=True):
-        ours, theirs = a_ids[a_from:a_to], b_ids[b_from:b_to]
-        groups.append(f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}")
-        # Ids that repeat in a group are multiplied, not paired one by one.
-        their_times = Counter(theirs)
-        for a_id, n in Counter(ours).items():
-            for b_id, m in their_times.items():
-                links[a_id * SPAN + b_id] += n * m
-        a_from, b_from = a_to, b_to
-    pairs, times = (np.fromiter(part, np.int64, len(links)) for part in (links.keys(), links.values()))
-    return Aligned((len(a_ids), len(b_ids), len(groups), int(times.sum())), ";".join(groups), pairs, times)
+    Ranks are ids, so the ids have to follow the order of the merges.
+    """
+    model = json.loads(definition)["model"]
+    byte = {character: value for value, character in enumerate(byte_characters())}
+    merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(ids):
+        raise ValueError("the ids of the vocabulary do not follow the order of its merges")
+    tokens = {*merged, *byte}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items() if token in tokens}
+    return tiktoken.Encoding("given", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-class Aligner:
-    """Aligns words with two tokenizers. `same` holds for each A id the B id with the same bytes, or -1."""
+class Tokens:
+    """The bytes of both vocabularies; `same` holds for each A id the B id with the same bytes, or -1."""
 
     def __init__(self, a_definition: str, b_model: bytes):
-        self.a = Tokenizer.from_str(a_definition)
-        self.a.encode_special_tokens = True
+        self.a = byte_level_encoding(a_definition)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
-        byte = {character: value for value, character in enumerate(byte_characters())}
-        self.a_bytes = [bytes(map(byte.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
+        self.a_bytes = [b""] * self.a.n_vocab
+        for data in self.a.token_byte_values():
+            self.a_bytes[self.a.encode_single_token(data)] = data
         self.b_bytes = [*map(self.piece_bytes, range(self.b.vocab_size()))]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, own)]) for own in (self.a_bytes, self.b_bytes))
         whole = {data: i for i, data in enumerate(self.b_bytes) if data and not self.b.is_byte(i)}
-        self.same = np.array([whole.get(data, -1) for data in self.a_bytes], np.int64)
+        self.same = np.array([whole.get(data, -1) for data in self.a_bytes])
+        # Every id as text, followed by each of the marks that may come after it.
+        self.marked = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
 
     def piece_bytes(self, b_id: int) -> bytes:
         if self.b.is_control(b_id) or self.b.is_unknown(b_id):
@@ -107,82 +84,146 @@ class Aligner:
         piece = self.b.id_to_piece(b_id)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(b_id) else piece.replace("▁", " ").encode()
 
-    def align_word(self, word: str) -> Aligned | None:
-        """The alignment of a blank and a word, or None if the tokens don't give their bytes."""
-        a_ids = self.a.encode(f" {word}", add_special_tokens=False).ids
-        b_ids = self.b.encode(word, num_threads=1)
-        a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_parts) == b"".join(b_parts) == f" {word}".encode():
-            return None
-        return align(a_ids, np.cumsum([*map(len, a_parts)]), b_ids, np.cumsum([*map(len, b_parts)]))
+    def encode(self, text: bytes) -> tuple[list[int], list[int]]:
+        """The ids of A and of B, or no ids if they don't give a blank and the text again."""
+        given = b" " + text
+        a_ids = self.a.encode_ordinary(given.decode("utf-8", "replace")) if text else []
+        b_ids = self.b.encode(text.decode("utf-8", "replace"), num_threads=1) if text else []
+        parts = (map(self.a_bytes.__getitem__, a_ids), map(self.b_bytes.__getitem__, b_ids))
+        return (a_ids, b_ids) if all(b"".join(part) == given for part in parts) else ([], [])
 
 
 @lru_cache(maxsize=1)
-def worker_aligner(a_definition: str, b_model: bytes) -> Aligner:
+def worker_tokens(a_definition: str, b_model: bytes) -> Tokens:
     """The tokenizers of this Python worker, which outlive a task."""
-    return Aligner(a_definition, b_model)
+    return Tokens(a_definition, b_model)
+
 
+def sum_by_key(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, in order, with the sums of their times."""
+    order = np.argsort(keys, kind="stable")
+    starts = runs(keys[order])
+    return keys[order][starts], np.add.reduceat(times[order], starts) if len(starts) else times
 
-class WordCache(dict):
-    """What a function gives for a word, kept for short words and up to a limit."""
 
-    def __init__(self, compute: Callable[[str], object], max_cached: int):
-        super().__init__()
-        self.compute, self.max_cached = compute, max_cached
+def link_groups(a_ids: np.ndarray, a_group: np.ndarray, b_ids: np.ndarray, b_group: np.ndarray, n_b: int):
+    """The linked pairs of every group as (group, pair, times).
 
-    def __missing__(self, word: str) -> object:
-        value = self.compute(word)
-        if len(self) >= self.max_cached:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = value
-        return value
+    Ids that repeat in a group are multiplied, not paired one by one.
+    """
+    a_span, b_span = int(a_ids.max(initial=0)) + 1, int(b_ids.max(initial=0)) + 1
+    a_keys, a_times = sum_by_key(a_group * a_span + a_ids, np.ones_like(a_ids))
+    b_keys, b_times = sum_by_key(b_group * b_span + b_ids, np.ones_like(b_ids))
+    group, partner_group = a_keys // a_span, b_keys // b_span
+    first, past = np.searchsorted(partner_group, group), np.searchsorted(partner_group, group, "right")
+    width = past - first
+    ours = np.repeat(np.arange(len(a_keys)), width)
+    theirs = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + np.repeat(first, width)
+    pairs = a_keys[ours] % a_span * n_b + b_keys[theirs] % b_span
+    return group[ours], pairs, a_times[ours] * b_times[theirs]
 
 
 def few_texts(batches: Batches) -> Batches:
+    """The rows of batches, a few at a time."""
     for batch in batches:
-        for first in range(0, batch.num_rows, FEW):
-            yield batch.slice(first, FEW)
+        first, held = 0, 0
+        for row, text in enumerate(batch["text"]):
+            held += len(text.as_buffer() or b"") if text.is_valid else 0
+            if row - first >= FEW_TEXTS or held > FEW_BYTES:
+                yield batch.slice(first, row + 1 - first)
+                first, held = row + 1, 0
+        if first < batch.num_rows:
+            yield batch.slice(first)
+
 
+def lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
+    """A list column of `count` rows from values ordered by the row that owns them."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(count + 1)), pa.int32()), pa.array(values))
 
-def sum_pairs(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs, in order, with the sums of their times."""
-    order = np.argsort(pairs, kind="stable")
-    starts = runs(pairs[order])
-    return pairs[order][starts], np.add.reduceat(times[order], starts) if len(starts) else times
 
+def link_texts(texts: DataFrame, definitions, digest: bool) -> DataFrame:
+    """The tokens, groups and distinct pairs of every text, with the links of each pair.
 
-def count_pairs(texts: DataFrame, aligner_parts, max_cached: int, max_held: int = 500_000) -> DataFrame:
+    Pairs with the same bytes are given by their A id alone (`same`), all others (`pairs`) as A id times
+    the size of B's vocabulary plus B id.
+    """
+    names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "same", "same_times", "pairs", "times"]
+
+    def link(batches: Batches) -> Batches:
+        tokens = worker_tokens(*definitions.value)
+        n_b = len(tokens.b_bytes)
+        for batch in few_texts(batches):
+            encoded, count = [*map(tokens.encode, as_bytes(batch["text"]))], batch.num_rows
+            (a_ids, a_text), (b_ids, b_text) = (
+                (np.concatenate([NOTHING, *own]).astype(np.int64), np.repeat(np.arange(count), [*map(len, own)]))
+                for own in zip(*encoded, strict=True)
+            )
+            a_ends, b_ends = np.cumsum(tokens.a_sizes[a_ids]), np.cumsum(tokens.b_sizes[b_ids])
+            a_last, b_last = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
+            a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+            group_text = a_text[a_last]
+
+            # The groups as text: A's ids, then B's, each followed by its mark.
+            order = np.argsort(np.concatenate([a_group * 2, b_group * 2 + 1]), kind="stable")
+            codes = np.concatenate([a_ids * 3 + a_last, b_ids * 3 + b_last * 2])[order].tolist()
+            ends = np.cumsum([len(a) + len(b) for a, b in encoded]).tolist()
+            written = [
+                "".join(map(tokens.marked.__getitem__, codes[start:end]))[:-1]
+                for start, end in zip([0, *ends], ends, strict=False)
+            ]
+            if digest:
+                written = [hashlib.sha256(groups.encode()).hexdigest() if groups else "" for groups in written]
+
+            group, pairs, times = link_groups(a_ids, a_group, b_ids, b_group, n_b)
+            n_links = np.bincount(group_text[group], times, count) if len(group) else np.zeros(count)
+            span = len(tokens.a_bytes) * n_b
+            keys, times = sum_by_key(group_text[group] * span + pairs, times)
+            owner, pairs = keys // span, keys % span
+            is_same = tokens.same[pairs // n_b] == pairs % n_b
+            columns = [
+                batch["row"],
+                batch["doc_id"],
+                *(pa.array([len(ids[side]) for ids in encoded], pa.int64()) for side in (0, 1)),
+                pa.array(np.bincount(group_text, minlength=count)),
+                pa.array(n_links.astype(np.int64)),
+                pa.array(written, pa.string()),
+                lists((pairs[is_same] // n_b).astype(np.int32), owner[is_same], count),
+                lists(times[is_same].astype(np.int32), owner[is_same], count),
+                lists(pairs[~is_same], owner[~is_same], count),
+                lists(times[~is_same].astype(np.int32), owner[~is_same], count),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
+    schema += ", same array<int>, same_times array<int>, pairs array<long>, times array<int>"
+    return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(link, schema)
+
+
+def flat(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy()
+
+
+def count_pairs(linked: DataFrame, same: np.ndarray, n_b: int, max_held: int = 500_000) -> DataFrame:
     """How many documents hold each pair linked (`n`), and whether that is the most for its A id."""
 
     def rows(pairs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
 
     def count(batches: Batches) -> Batches:
-        aligner = worker_aligner(*aligner_parts.value)
-        words = WordCache(aligner.align_word, max_cached)
-        regular, others, times = np.zeros(len(aligner.same), np.int64), NOTHING, NOTHING
-        for batch in few_texts(batches):
-            fresh = [NOTHING]
-            for text in filter(None, as_bytes(batch["text"])):
-                aligned = [words[word] for word in set(split_words(text.decode("utf-8", "replace")))]
-                if None in aligned:
-                    continue
-                pairs = np.unique(np.concatenate([word.pairs for word in aligned]))
-                is_same = aligner.same[pairs // SPAN] == pairs % SPAN
-                regular[pairs[is_same] // SPAN] += 1
-                fresh.append(pairs[~is_same])
-            new = np.concatenate(fresh)
-            others, times = sum_pairs(np.concatenate([others, new]), np.concatenate([times, np.ones_like(new)]))
+        regular, others, times = np.zeros(len(same), np.int64), NOTHING, NOTHING
+        for batch in batches:
+            regular += np.bincount(flat(batch["same"]), minlength=len(same))
+            new = flat(batch["pairs"])
+            others, times = sum_by_key(np.concatenate([others, new]), np.concatenate([times, np.ones_like(new)]))
             if len(others) > max_held:
                 yield rows(others, times)
                 others = times = NOTHING
         yield rows(others, times)
         found = np.flatnonzero(regular)
-        yield rows(found * SPAN + aligner.same[found], regular[found])
+        yield rows(found * n_b + same[found], regular[found])
 
-    counts = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counts = store(counts.withColumn("a", F.shiftright("pair", 32)), "pairs")
+    counts = linked.select("same", "pairs").mapInArrow(count, "pair long, n long")
+    counts = store(counts.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.expr(f"pair div {n_b}")), "pairs")
     best = counts.groupBy("a").agg(F.max("n").alias("most"))
     return counts.join(best, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("is_best"))
 
@@ -200,54 +241,31 @@ def frequent_pairs(counts: DataFrame, table_size: int) -> tuple[np.ndarray, np.n
     return tuple(table[name].to_numpy() for name in ("pair", "n", "is_best"))
 
 
-def score_texts(texts: DataFrame, aligner_parts, known, max_cached: int, digest: bool) -> DataFrame:
-    """The alignment of every text, scored by the pairs that all tasks know; the others are listed as `rare`."""
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+def score_links(linked: DataFrame, same: np.ndarray, n_b: int, known) -> DataFrame:
+    """Per row the links of known pairs, summed up, and the other pairs as lists."""
 
     def score(batches: Batches) -> Batches:
-        aligner, (known_pairs, known_counts, known_best) = worker_aligner(*aligner_parts.value), known.value
-
-        def score_word(word: str) -> tuple | None:
-            aligned = aligner.align_word(word)
-            if aligned is None:
-                return None
-            at = np.searchsorted(known_pairs, aligned.pairs)
+        known_pairs, known_counts, known_best = known.value
+        for batch in batches:
+            ids, count = flat(batch["same"]).astype(np.int64), batch.num_rows
+            owners = [np.repeat(np.arange(count), batch[name].value_lengths().to_numpy()) for name in ("same", "pairs")]
+            pairs, owner = np.concatenate([ids * n_b + same[ids], flat(batch["pairs"])]), np.concatenate(owners)
+            times = np.concatenate([flat(batch["same_times"]), flat(batch["times"])]).astype(np.int64)
+            at = np.searchsorted(known_pairs, pairs)
             at[at == len(known_pairs)] = 0
-            found = known_pairs[at] == aligned.pairs if len(known_pairs) else np.zeros(len(at), bool)
-            at, times = at[found], aligned.times[found]
-            sums = int(times[known_best[at]].sum()), int((times * known_counts[at]).sum())
-            rare = [*zip(aligned.pairs[~found].tolist(), aligned.times[~found].tolist(), strict=True)]
-            return aligned.counts + sums, aligned.groups, rare
-
-        words = WordCache(score_word, max_cached)
-        for batch in few_texts(batches):
-            counts, groups, rare = [], [], []
-            for text in as_bytes(batch["text"]):
-                scored = [*map(words.__getitem__, split_words(text.decode("utf-8", "replace")))] if text else [None]
-                if None in scored:
-                    counts.append((0,) * len(names))
-                    groups.append("")
-                    rare.append([])
-                    continue
-                counts.append(tuple(map(sum, zip(*[word[0] for word in scored], strict=True))))
-                joined = ";".join([word[1] for word in scored])
-                groups.append(hashlib.sha256(joined.encode()).hexdigest() if digest else joined)
-                rare.append([{"pair": pair, "times": times} for word in scored for pair, times in word[2]])
+            found = known_pairs[at] == pairs if len(known_pairs) else np.zeros(len(pairs), bool)
+            sums = np.zeros((2, count), np.int64)
+            np.add.at(sums[0], owner[found], times[found] * known_best[at[found]])
+            np.add.at(sums[1], owner[found], times[found] * known_counts[at[found]])
+            order = np.flatnonzero(~found)[np.argsort(owner[~found], kind="stable")]
+            rare = [lists(values[order], owner[order], count) for values in (pairs, times)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["row"],
-                    batch["doc_id"],
-                    *(pa.array(column, pa.int64()) for column in zip(*counts, strict=True)),
-                    pa.array(groups, pa.string()),
-                    pa.array(rare, pa.list_(pa.struct({"pair": pa.int64(), "times": pa.int64()}))),
-                ],
-                ["row", "doc_id", *names, "groups", "rare"],
+                [batch["row"], pa.array(sums[0]), pa.array(sums[1]), *rare],
+                ["row", "known_best", "known_sum", "rare", "rare_times"],
             )
 
-    columns = ", ".join(f"{name} long" for name in ["row", "doc_id", *names])
-    return texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        score, f"{columns}, groups string, rare array<struct<pair: long, times: long>>"
-    )
+    columns = linked.select("row", "same", "same_times", "pairs", "times")
+    return columns.mapInArrow(score, "row long, known_best long, known_sum long, rare array<long>, rare_times array<long>")
 
 
 def align_tokens(
@@ -259,7 +277,6 @@ def align_tokens(
     text_column: str = "text",
     digest: bool = False,
     table_size: int = 500_000,
-    max_cached: int = 200_000,
 ) -> DataFrame:
     """Tokens, groups and links of every document, and how common its links are in all documents.
 
@@ -269,30 +286,26 @@ def align_tokens(
 
     `a_file` is a byte-level BPE definition and `b_file` a sentencepiece model
     that puts a blank before a text; both are read on the driver only.
-    `table_size` bounds the shared table of pairs, `max_cached` the words that each
-    worker keeps.
+    `table_size` bounds the shared table of pairs.
     """
+    context = docs.sparkSession.sparkContext
     with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
-        aligner_parts = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
-    texts = id_and_text(docs, id_column, text_column)
-    counts = store(count_pairs(texts, aligner_parts, max_cached), "pair-counts")
-    known = docs.sparkSession.sparkContext.broadcast(frequent_pairs(counts, table_size))
-    scored = store(score_texts(texts, aligner_parts, known, max_cached, digest), "aligned")
-
-    rare = scored.select("row", F.inline("rare")).join(counts, "pair")
-    more = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("more_best"),
-        F.sum(F.col("times") * F.col("n")).alias("more_sum"),
+        definitions = a.read(), b.read()
+    tokens = Tokens(*definitions)
+    same, n_b = tokens.same, len(tokens.b_bytes)
+    linked = store(link_texts(id_and_text(docs, id_column, text_column), context.broadcast(definitions), digest), "links")
+    counts = store(count_pairs(linked, same, n_b), "pair-counts")
+    known = context.broadcast(frequent_pairs(counts, table_size))
+    scored = store(score_links(linked, same, n_b, known), "scores")
+
+    rare = scored.select("row", F.inline(F.arrays_zip("rare", "rare_times"))).join(counts, F.col("rare") == F.col("pair"))
+    best = F.when(F.col("is_best"), F.col("rare_times")).otherwise(0)
+    sums = scored.select("row", "known_best", "known_sum").unionAll(
+        rare.select("row", best, F.col("rare_times") * F.col("n"))
     )
-    return scored.join(more, "row", "left").select(
-        "doc_id",
-        "n_a",
-        "n_b",
-        "n_groups",
-        "n_links",
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"),
-        "groups",
+    sums = sums.groupBy("row").agg(F.sum("known_best").alias("n_best"), F.sum("known_sum").alias("count_sum"))
+    return linked.join(sums, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"
     )
 
 
