@@ -28,9 +28,6 @@ from eventlearn.functions.text import idf
 from eventlearn.session import scratch_path
 
 DEFAULT_SEED = 42
-# Rule tables up to this many rows are broadcast to the leaf counts; a
-# tree's leaves are bounded by 2^maxDepth and by its fitting rows.
-MAX_BROADCAST_RULES = 200_000
 
 
 def decision_tree(label_col: str = "label", features_col: str = "features", **params) -> DecisionTreeClassifier:
@@ -241,9 +238,6 @@ def tree_rules(
     counts = leaves.groupBy(F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    # The rule table has one row per leaf of the model, so it is model-sized;
-    # it is broadcast only below a checked size.
-    side = F.broadcast(rule_df) if len(rules) <= MAX_BROADCAST_RULES else rule_df
-    joined = counts.join(side, ["tree", "leaf"], "inner").filter(F.col("n_rows") > 0)
+    joined = counts.join(rule_df, ["tree", "leaf"]).filter(F.col("n_rows") > 0)
     cols = ["tree", "leaf", "rule", "prediction", "n_rows"] if is_forest else ["leaf", "rule", "prediction", "n_rows"]
     return joined.select(*cols)

@@ -8,7 +8,6 @@ which the wide activity matrix needs as its column list; its size is checked.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +19,16 @@ from eventlearn.functions.events import (
     label_names,
     refine_event_type,
 )
+from eventlearn.sources.sinks import stored
 
 # Most refined types a wide matrix may have; it matches Spark's own limit on
 # pivot values. Real logs have a few dozen.
-MAX_EVENT_TYPES = 10000
+MAX_EVENT_TYPES = 10_000
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event once, however often it was delivered; copies of an event are equal."""
+    return events.dropDuplicates(["event_id"])
 
 
 def flatten_events(events: DataFrame) -> DataFrame:
@@ -102,15 +107,17 @@ def user_event_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def event_type_values(counts: DataFrame, type_col: str = "event_type") -> list[str | None]:
+def event_type_values(
+    events: DataFrame, type_col: str = "event_type", max_types: int = MAX_EVENT_TYPES
+) -> list[str | None]:
     """The distinct values of ``type_col`` in ascending order.
 
-    Fails when there are more than ``MAX_EVENT_TYPES``: the result becomes
-    a column list, so its size must stay bounded.
+    Fails when there are more than ``max_types``: the result becomes a
+    column list, so its size must stay bounded.
     """
-    rows = counts.select(type_col).distinct().limit(MAX_EVENT_TYPES + 1).collect()
-    if len(rows) > MAX_EVENT_TYPES:
-        raise ValueError(f"more than {MAX_EVENT_TYPES} distinct event types")
+    rows = events.select(type_col).distinct().limit(max_types + 1).collect()
+    if len(rows) > max_types:
+        raise ValueError(f"more than {max_types} distinct event types; raise max_types to allow them")
     values = [r[0] for r in rows]
     return sorted(values, key=lambda v: (v is not None, v.encode("utf-8") if v is not None else b""))
 
@@ -129,6 +136,10 @@ class ActivityMatrix:
         self.types = types
         self.key = key
 
+    def stored(self) -> ActivityMatrix:
+        """The same matrix, pivoted once and read from its stored rows from then on."""
+        return ActivityMatrix(stored(self.frame, "activity"), self.types, self.key)
+
     @property
     def count_columns(self) -> list[str]:
         return [f"_t{i}" for i in range(len(self.types))]
@@ -172,12 +183,12 @@ def pivot_counts(counts: DataFrame, types: list[str], key: str = "login") -> Dat
     return counts.groupBy(key).agg(*cols)
 
 
-def activity_matrix(events: DataFrame) -> ActivityMatrix:
+def activity_matrix(events: DataFrame, max_types: int = MAX_EVENT_TYPES) -> ActivityMatrix:
     """The user by refined-type count matrix, types in name order.
 
-    Counts per (user, type) are computed once and kept for both the type list
-    and the pivot, so the log is scanned once.
+    The types, the columns to be, come from a first scan of the few fields
+    that name them; ``max_types`` is the most columns allowed. Use ``stored()``
+    on the result where more than one step reads it.
     """
-    counts = user_event_counts(events).persist(StorageLevel.MEMORY_AND_DISK)
-    types = event_type_values(counts)
-    return ActivityMatrix(pivot_counts(counts, types), types)
+    types = event_type_values(events.select(refine_event_type().alias("event_type")), max_types=max_types)
+    return ActivityMatrix(pivot_counts(user_event_counts(events), types), types)

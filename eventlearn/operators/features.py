@@ -139,19 +139,34 @@ def indexer_of(model: PipelineModel) -> StringIndexerModel:
     return next(s for s in model.stages if isinstance(s, StringIndexerModel))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions (default: the cluster's parallelism).
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a few large files out to all cores, for work on each row by itself.
 
-    Iterative learners make many passes over their input; a corpus that
-    arrives as a few large files would otherwise be read by a few tasks on
-    every pass. Inputs that are already spread are left alone.
+    Inputs that are already spread are left alone.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
 
 
+def deal_rows(df: DataFrame, keys: Sequence[str], rows_per_part: int = 5_000) -> DataFrame:
+    """Deal rows out for a learner, the same way on every cluster.
+
+    Forests draw their samples partition by partition, so the model depends on
+    which rows lie together and in which order. Here both follow from the rows
+    alone. Rows with equal ``keys`` are equal in all columns; copies are counted
+    first and then dealt out one by one, so a text that fills a third of the
+    corpus does not end in one partition.
+    """
+    rest = [F.first(name).alias(name) for name in df.columns if name not in keys]
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), *rest)
+    total = copies.agg(F.sum("copies")).first()[0] or 0
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    dealt = numbered.repartition(max(8, -(-total // rows_per_part)), *keys, "copy")
+    return dealt.sortWithinPartitions(*keys, "copy").select(*df.columns)
+
+
 def term_counts(corpus: DataFrame, text_col: str = "text", num_features: int | None = None) -> DataFrame:
     """Add tokens, filtered tokens and hashed term counts to a corpus."""
     if num_features is None:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from eventlearn.functions.events import refine_event_type
 from eventlearn.operators.events import (
+    MAX_EVENT_TYPES,
     ActivityMatrix,
     activity_matrix,
     refined_types,
@@ -53,15 +54,21 @@ def user_activity_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_activity_matrix(
-    spark: SparkSession, events_path: str, output_path: str, keep_user: bool = False, fmt: str | None = None
+    spark: SparkSession,
+    events_path: str,
+    output_path: str,
+    keep_user: bool = False,
+    fmt: str | None = None,
+    max_types: int = MAX_EVENT_TYPES,
 ) -> ActivityMatrix:
     """Read an event log, build the user by refined-type count matrix and write it as CSV.
 
     The CSV has a header and one count column per refined type in name
-    order; the user column is left out unless ``keep_user``.
+    order; the user column is left out unless ``keep_user``. A log with more
+    than ``max_types`` refined types is refused.
     """
     events = read_events(spark, events_path, fmt or infer_format(events_path))
-    matrix = activity_matrix(events)
+    matrix = activity_matrix(events, max_types).stored()
     with case_sensitive(spark):
         write_csv(matrix.named(keep_user), output_path)
     return matrix

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from eventlearn.operators.classify import (
 from eventlearn.operators.events import issue_texts
 from eventlearn.operators.features import (
     bucket_slicer,
+    deal_rows,
     fold_column,
     present_buckets,
     split_flag,
@@ -68,6 +69,12 @@ class ClassifierReport:
     rules: DataFrame
     tuned: TunedModel
     labels: list[str]
+    cached: list[DataFrame]
+
+    def release(self) -> None:
+        """Free the cached rows; the report can still be read, at the price of computing them again."""
+        for frame in self.cached:
+            frame.unpersist()
 
 
 def _classifier(kind: str, seed: int):
@@ -81,24 +88,43 @@ def _classifier(kind: str, seed: int):
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
-def tune_on(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, parallelism: int = 2, keep_fold_models: bool = False):
-    """Fit label codes and cross-validate ``kind`` on featurized training rows.
+def label_codes(train: DataFrame) -> StringIndexerModel:
+    """Codes of all labels, the most frequent one first."""
+    return StringIndexer(inputCol="label", outputCol="label_code", stringOrderType="frequencyDesc").fit(train)
 
-    ``train`` holds ``text``, ``label`` and ``hashed_words``. Returns the label
-    model, the tuned model and the coded training rows.
-    """
-    labeller = StringIndexer(inputCol="label", outputCol="label_code", stringOrderType="frequencyDesc").fit(train)
-    coded = labeller.transform(train).withColumn("fold", fold_column(["text"], NUM_FOLDS, seed))
+
+def fitting_rows(train: DataFrame, train_rows: int, max_fit_rows: int, seed: int) -> DataFrame:
+    """The training rows to fit on: all, or about ``max_fit_rows`` chosen by a hash of the text."""
+    if train_rows > max_fit_rows:
+        train = train.filter(unit_hash(["text"], seed, "fit") < max_fit_rows / train_rows)
+    return deal_rows(train, ["text", "label"])
+
+
+def tune_on(
+    fitting: DataFrame,
+    labeller: StringIndexerModel,
+    kind: str,
+    seed: int = DEFAULT_SEED,
+    parallelism: int = 2,
+    keep_fold_models: bool = False,
+) -> TunedModel:
+    """Cross-validate ``kind`` on featurized rows with ``text``, ``label`` and ``hashed_words``."""
+    coded = labeller.transform(fitting).withColumn("fold", fold_column(["text"], NUM_FOLDS, seed))
     classifier, grid_param, grid_values = _classifier(kind, seed)
-    tuned = cross_validate_text(
+    return cross_validate_text(
         coded, classifier, grid_param, grid_values, fold_col="fold", label_col="label_code",
         num_folds=NUM_FOLDS, parallelism=parallelism, seed=seed, keep_fold_models=keep_fold_models,
     )
-    return labeller, tuned, coded
 
 
-def term_features(rows: DataFrame, kind: str, fitting: Column | None = None):
-    """Hashed term counts of ``rows`` as ``hashed_words``, and the bucket of each position.
+def cached_term_counts(rows: DataFrame) -> DataFrame:
+    """``rows`` with their hashed term counts as ``hashed_words``, cached, so that each text is tokenized once."""
+    counted = term_counts(spread(rows)).select(*rows.columns, "hashed_words")
+    return counted.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def slice_buckets(featurized: DataFrame, kind: str, fitting: Column | None = None):
+    """Term counts with only the buckets in use, and the bucket of each position.
 
     A single tree weighs every feature at every split, so buckets that no
     fitting row holds (constant zero in every fold, never a split) are sliced
@@ -108,7 +134,6 @@ def term_features(rows: DataFrame, kind: str, fitting: Column | None = None):
     Returns the featurized rows, the slicing stage (or None) and the bucket
     numbers of the feature positions (None when they are the buckets).
     """
-    featurized = term_counts(rows)
     if kind != "tree":
         return featurized, None, None
     present = featurized if fitting is None else featurized.filter(fitting)
@@ -133,18 +158,16 @@ def classify_corpus(
     by a hash of the text; predictions, accuracy and rule counts cover all rows.
     """
     spark = corpus.sparkSession
-    rows = spread(corpus.select("text", "label")).withColumn("is_train", split_flag(["text"], 0.8, seed))
-    featurized, _, buckets = term_features(rows, kind, F.col("is_train"))
-    featurized = featurized.select("text", "label", "is_train", "hashed_words")
-    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = corpus.select("text", "label").withColumn("is_train", split_flag(["text"], 0.8, seed))
+    counted = cached_term_counts(rows)
+    featurized, _, buckets = slice_buckets(counted, kind, F.col("is_train"))
     train = featurized.filter(F.col("is_train"))
     test = featurized.filter(~F.col("is_train"))
 
     train_rows = train.count()
-    fitting = train
-    if train_rows > max_fit_rows:
-        fitting = train.filter(unit_hash(["text"], seed, "fit") < max_fit_rows / train_rows)
-    labeller, tuned, _ = tune_on(fitting, kind, seed, parallelism, keep_fold_models=True)
+    labeller = label_codes(train)
+    fitting = fitting_rows(train, train_rows, max_fit_rows, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    tuned = tune_on(fitting, labeller, kind, seed, parallelism, keep_fold_models=True)
     labels = list(labeller.labels)
     best: PipelineModel = tuned.cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
@@ -162,7 +185,7 @@ def classify_corpus(
     placed = best.stages[0].transform(train)
     names = [str(b) for b in buckets] if buckets else None
     rules = tree_rules(best.stages[-1], placed, feature_names=names, prediction_labels=labels, prediction_type="string")
-    return ClassifierReport(predictions, accuracy, grid, rules, tuned, labels)
+    return ClassifierReport(predictions, accuracy, grid, rules, tuned, labels, [counted, fitting])
 
 
 def classify_issues(
@@ -191,6 +214,8 @@ def _report(spark: SparkSession, tables_dir: str, kind: str, from_events: bool =
     version = input_version(spark, path)
     known, report = _REPORTS.get(key, (None, None))
     if known != version:
+        if report:
+            report.release()
         spark.catalog.refreshByPath(path)
         if from_events:
             report = classify_events(spark, path, scratch_path(spark, "issues-json"), kind)
@@ -278,16 +303,20 @@ def events_to_issue_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ saved scorer
 
 
-def fit_label_model(corpus: DataFrame, seed: int = DEFAULT_SEED, parallelism: int = 2) -> PipelineModel:
-    """A self-contained text-to-label model tuned on all rows of ``corpus``.
+def fit_label_model(
+    corpus: DataFrame, seed: int = DEFAULT_SEED, parallelism: int = 2, max_fit_rows: int = MAX_FIT_ROWS
+) -> PipelineModel:
+    """A self-contained text-to-label model tuned on ``corpus``, or on about ``max_fit_rows`` of its rows.
 
     Its stages tokenize, drop stop words, hash, keep the buckets the corpus
     uses, weight by IDF, classify and decode the label, so it scores raw
     ``text`` columns, batch or stream.
     """
-    featurized, slicer, _ = term_features(spread(corpus.select("text", "label")), "tree")
-    train = featurized.select("text", "label", "hashed_words").persist(StorageLevel.MEMORY_AND_DISK)
-    labeller, tuned, _ = tune_on(train, "tree", seed, parallelism)
+    counted = cached_term_counts(corpus.select("text", "label"))
+    train, slicer, _ = slice_buckets(counted, "tree")
+    labeller = label_codes(train)
+    fitting = fitting_rows(train, train.count(), max_fit_rows, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    tuned = tune_on(fitting, labeller, "tree", seed, parallelism)
     best: PipelineModel = tuned.cv_model.bestModel
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(labeller.labels))
     hashing = [hashing_tf("filtered_words", "all_buckets"), slicer] if slicer else [hashing_tf("filtered_words", "hashed_words")]
@@ -298,7 +327,8 @@ def fit_label_model(corpus: DataFrame, seed: int = DEFAULT_SEED, parallelism: in
         *best.stages,
         decode,
     ]
-    train.unpersist()
+    fitting.unpersist()
+    counted.unpersist()
     return PipelineModel(stages=stages)
 
 
@@ -349,16 +379,14 @@ def audit_labels(corpus: DataFrame, seed: int = DEFAULT_SEED, max_fit_rows: int
     and whether the label is ``suspect`` because another one is predicted.
     """
     spark = corpus.sparkSession
-    features, _, _ = term_features(spread(corpus.select("text", "label")), "tree")
-    rows = features.select("text", "label", "hashed_words", fold_column(["text"], NUM_FOLDS, seed).alias("fold"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    counted = cached_term_counts(corpus.select("text", "label", fold_column(["text"], NUM_FOLDS, seed).alias("fold")))
+    rows, _, _ = slice_buckets(counted, "tree")
     sizes = {row["fold"]: row["count"] for row in rows.groupBy("fold").count().collect()}
     audited = scratch_path(spark, "label-audit")
     for fold in sizes:
-        fitting, fitting_rows = rows.where(F.col("fold") != fold), sum(sizes.values()) - sizes[fold]
-        if fitting_rows > max_fit_rows:
-            fitting = fitting.where(unit_hash(["text"], seed, "fit") < max_fit_rows / fitting_rows)
-        codes = StringIndexer(inputCol="label", outputCol="label_code", stringOrderType="frequencyDesc").fit(fitting)
+        others = rows.where(F.col("fold") != fold)
+        codes = label_codes(others)
+        fitting = fitting_rows(others, sum(sizes.values()) - sizes[fold], max_fit_rows, seed)
         tree = decision_tree("label_code", "features", maxDepth=TREE_MAX_DEPTH, maxBins=7, seed=seed, cacheNodeIds=True)
         model = Pipeline(stages=[idf("hashed_words", "features"), tree]).fit(codes.transform(fitting))
         pairs = rows.where(F.col("fold") == fold).groupBy("text", "label")
@@ -375,7 +403,7 @@ def audit_labels(corpus: DataFrame, seed: int = DEFAULT_SEED, max_fit_rows: int
             (predicted != F.col("label")).alias("suspect"),
         )
         write_parquet(report, audited, mode="append")
-    rows.unpersist()
+    counted.unpersist()
     schema = "text string, label string, rows bigint, predicted_label string, label_share double, suspect boolean"
     return spark.read.schema(schema).parquet(audited) if sizes else spark.createDataFrame([], schema)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from eventlearn.session import scratch_path
+
 # Text formats keep timestamps to the microsecond, as Spark stores them.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Reading also accepts whole seconds and shorter fractions (2015-01-01T15:00:00Z).
@@ -44,6 +46,17 @@ def write_json(
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to a new folder below the shared one and read again.
+
+    Used for tables that several steps read: they are computed once, a lost
+    executor costs none of them, and nothing stays in the cluster's memory.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a Parquet table."""
     df.write.mode(mode).parquet(path)

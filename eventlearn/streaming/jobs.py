@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlearn.operators.features import spread
 from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.plans.issue_models import saved_label_model
 from eventlearn.plans.segmentation import DEFAULT_K, _sweep
@@ -47,14 +46,15 @@ def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested(spark, out)
 
 
-def stream_json_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_json_event_dedup(spark: SparkSession, tables_dir: str, least_files: int = 8) -> DataFrame:
     """The event log delivered as gzipped JSON lines and landed by a stream, each event once.
 
-    The delivery has at least four files, which are read in four batches or more.
+    The delivery has at least ``least_files`` files, which are read in several batches.
     """
     delivered = scratch_path(spark, "event-delivery")
     events = read_events(spark, table_path(tables_dir, EVENTS_TABLE), full=True)
-    write_json(spread(events, 4), delivered, compression="gzip")
+    n_files = max(least_files, events.rdd.getNumPartitions())
+    write_json(events.repartition(n_files), delivered, compression="gzip")
     per_batch = max(1, len(input_version(spark, delivered)) // 5)
     out, ck = scratch_path(spark, "stream-distinct"), scratch_path(spark, "stream-distinct-checkpoint")
     distinct_ingest_stream(

@@ -239,21 +239,21 @@ def test_slicing_unused_buckets_leaves_the_tree_unchanged(spark, request, folder
     corpus = read_corpus(spark, table_path(folder, "issue_corpus"))
     rows = corpus.select("text", "label").withColumn("is_train", split_flag(["text"]))
     full = term_counts(rows).select("text", "label", "is_train", "hashed_words")
-    sliced, _, buckets = issue_models.term_features(rows, "tree", F.col("is_train"))
-    sliced = sliced.select("text", "label", "is_train", "hashed_words")
+    sliced, _, buckets = issue_models.slice_buckets(full, "tree", F.col("is_train"))
     assert 0 < len(buckets) < 16384
 
     results = []
     for featurized, names in ((full, None), (sliced, [str(b) for b in buckets])):
         train = featurized.filter("is_train")
-        labeller, tuned, coded = issue_models.tune_on(train, "tree")
+        labeller = issue_models.label_codes(train)
+        tuned = issue_models.tune_on(train, labeller, "tree")
         best = tuned.cv_model.bestModel
         decode = IndexToString(inputCol="prediction", outputCol="p", labels=list(labeller.labels))
         test = featurized.filter("NOT is_train")
         predictions = sorted((r.text, r.p) for r in decode.transform(best.transform(test)).collect())
         rules = sorted(
             (r.leaf, r.rule, r.n_rows)
-            for r in tree_rules(best.stages[-1], best.stages[0].transform(coded), feature_names=names).collect()
+            for r in tree_rules(best.stages[-1], best.stages[0].transform(train), feature_names=names).collect()
         )
         results.append((list(tuned.cv_model.avgMetrics), predictions, rules))
     assert results[0] == results[1]
@@ -283,6 +283,31 @@ def test_unseen_or_null_categories_fail(spark):
         model.transform(null_sex).select("sex_code").collect()
 
 
+def test_labels_outside_the_fitting_rows_are_coded(spark):
+    # Made-up issues: one label is so rare that a small sample misses it.
+    rows = [(f"word{i} crash in part {i % 7}", "bug" if i % 2 else "question") for i in range(400)]
+    corpus = spark.createDataFrame([*rows, *((f"please add {i}", "enhancement") for i in range(8))], "text string, label string")
+    report = issue_models.classify_corpus(corpus, "tree", max_fit_rows=20)
+    assert set(report.labels) == {"bug", "question", "enhancement"}
+    assert report.tuned.train.count() < 60
+    report.release()
+
+
+def test_rows_are_dealt_out_by_content(spark):
+    from eventlearn.operators.features import deal_rows
+
+    rows = [(f"text {i % 50}", "a") for i in range(300)] + [("hot", "b")] * 200
+    corpus = spark.createDataFrame(rows, "text string, label string")
+
+    def parts(df):
+        dealt = deal_rows(df, ["text", "label"], rows_per_part=50).withColumn("part", F.spark_partition_id())
+        return sorted((r.part, r.text, r.label) for r in dealt.collect())
+
+    first, second = parts(corpus.repartition(3)), parts(corpus.coalesce(1))
+    assert first == second and sorted(r[1:] for r in first) == sorted(rows)
+    assert len({part for part, text, _ in first if text == "hot"}) > 3
+
+
 @pytest.mark.parametrize("kind", ["tree", "forest"])
 def test_fold_scores_average_to_the_grid_scores(spark, tables_dir, kind):
     report = issue_models._report(spark, tables_dir, kind)
