@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.llm.batches import read_table
-from eventlearn.llm.byte_bpe import encode_texts
+from eventlearn.llm.byte_bpe import encode_and_compare
 from eventlearn.llm.components import store
 from eventlearn.llm.decontaminate import drop_contaminated
 from eventlearn.llm.ngram_join import keep_one
@@ -42,9 +42,9 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every text."""
-    encoded = encode_texts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """The token ids of every text, and whether they decode to the same text."""
+    encoded = encode_and_compare(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "restored")
 
 
 STAGES = [
@@ -60,5 +60,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a folder, each written before the next one reads it."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = store(stage(spark, docs, tables_dir), name.replace(" ", "-"), batch_bytes="8m")
     return docs

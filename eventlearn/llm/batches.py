@@ -37,6 +37,19 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if value is None else value for value in column.to_pylist()]
 
 
+def each_text(column: pa.Array) -> Iterator[bytes]:
+    """The values of a binary column one after the other, so that only one is copied at a time."""
+    for value in column:
+        yield value.as_py() or b""
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of so many rows."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def key_runs(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[list[np.ndarray]]:
     """Columns of batches sorted by the first one, cut anew so that no value of it is cut in two."""
     rest = None

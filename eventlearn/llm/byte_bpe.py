@@ -3,8 +3,9 @@
 Works on a file of ranks (one base64 token and its rank per line). The ranks
 become a model of the tokenizers library: every byte is written as one
 printable character, and a token's merge is the last step by which the lower
-ranks build it. Decoding maps the characters back to bytes, so tokens that
-end inside a character are put together again before anything reads text.
+ranks build it. Decoding joins the characters of all tokens and maps them back to
+bytes, so tokens that end inside a character of the text are put together again
+before anything reads it.
 
 Null and empty texts have no tokens and decode to nothing. Rows are kept as
 they come; columns other than the id and the text are ignored.
@@ -25,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models
 
-from eventlearn.llm.batches import as_bytes, id_and_text, read_table
+from eventlearn.llm.batches import as_bytes, each_text, few_rows, id_and_text, read_table
 
 # The split pattern of the published rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -62,13 +63,13 @@ def last_merge(token: bytes, rank: dict[bytes, int]) -> tuple[bytes, bytes] | No
     return parts[0], parts[1]
 
 
-def build_model(tokens: list[bytes]) -> models.BPE:
-    """A BPE model with these tokens, spelled in the characters that stand for bytes."""
-    letters = byte_characters()
+def spell(data: bytes) -> str:
+    """Bytes written in the characters that stand for them."""
+    return "".join(map(byte_characters().__getitem__, data))
 
-    def spell(data: bytes) -> str:
-        return "".join(letters[b] for b in data)
 
+def build_model(tokens: list[bytes]) -> models.BPE:
+    """A BPE model with these tokens, spelled in the characters that stand for bytes."""
     rank = {token: i for i, token in enumerate(tokens)}
     pairs = [last_merge(token, rank) for token in tokens if len(token) > 1]
     merges = [(spell(a), spell(b)) for a, b in filter(None, pairs)]
@@ -173,12 +174,15 @@ def encoder(
 def decoder(spark: SparkSession, rank_file: str) -> Callable[[Batches], Batches]:
     """A function that adds to batches of ids the bytes they stand for."""
     with open(rank_file, "rb") as file:
-        shared = spark.sparkContext.broadcast(read_ranks(file.read()))
+        shared = spark.sparkContext.broadcast([*map(spell, read_ranks(file.read()))])
 
     def decode(batches: Batches) -> Batches:
-        token = shared.value.__getitem__
+        spelled = shared.value.__getitem__
+        byte_of = np.zeros(512, np.uint8)
+        byte_of[[*map(ord, byte_characters())]] = np.arange(256)
         for batch in batches:
-            data = [b"".join(map(token, ids)) for ids in id_rows(batch["ids"])]
+            texts = ("".join(map(spelled, ids)).encode("utf-16-le") for ids in id_rows(batch["ids"]))
+            data = [byte_of[np.frombuffer(text, "<u2")].tobytes() for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(data, pa.binary())], ["doc_id", "ids", "data"]
             )
@@ -194,7 +198,7 @@ def encode_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     offsets: bool = False,
-    max_cached: int = 1_000_000,
+    max_cached: int = 250_000,
 ) -> DataFrame:
     """The token ids of every text, and with `offsets` also each token's first and past-the-end character.
 
@@ -215,6 +219,23 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, data binary")
 
 
+def encode_and_compare(docs: DataFrame, rank_file: str, *, max_cached: int = 250_000) -> DataFrame:
+    """The token ids of every text, and whether decoding them gives the text back (`restored`)."""
+    spark = docs.sparkSession
+    encode, decode = encoder(spark, rank_file, SPLIT_PATTERN, False, max_cached), decoder(spark, rank_file)
+
+    def compare(batches: Batches) -> Batches:
+        for batch in few_rows(batches):
+            for decoded in decode(encode(iter([batch]))):
+                pairs = zip(each_text(batch["text"]), each_text(decoded["data"]), strict=True)
+                restored = pa.array([text == data for text, data in pairs], pa.bool_())
+                yield pa.RecordBatch.from_arrays(
+                    [decoded["doc_id"], decoded["ids"], restored], ["doc_id", "ids", "restored"]
+                )
+
+    return id_and_text(docs).mapInArrow(compare, "doc_id long, ids array<int>, restored boolean")
+
+
 def encoding_digests(docs: DataFrame, rank_file: str, *, max_cached: int = 500_000) -> DataFrame:
     """Token count and SHA-256 of the ids (decimal, joined by commas) and of the decoded bytes, per document.
 
@@ -225,8 +246,7 @@ def encoding_digests(docs: DataFrame, rank_file: str, *, max_cached: int = 500_0
     encode, decode = encoder(spark, rank_file, SPLIT_PATTERN, False, max_cached), decoder(spark, rank_file)
 
     def digest(batches: Batches) -> Batches:
-        few = (batch.slice(first, 500) for batch in batches for first in range(0, batch.num_rows, 500))
-        for batch in decode(encode(few)):
+        for batch in decode(encode(few_rows(batches))):
             counts, digests = [], []
             for ids in id_rows(batch["ids"]):
                 counts.append(len(ids))

@@ -15,9 +15,9 @@ search partitioned by size:
 Documents are never shuffled: blocks of items, bounded in bytes, are
 broadcast one after the other, however many items there are.
 
-Null and empty texts and items match nothing. An item with fewer than five
-words matches only documents that consist of just these words. Repeated items
-and documents are each reported.
+An item of fewer than five words is one shingle of its own width, and is
+contained where its words follow one another in the document. Null and empty
+texts and items match nothing. Repeated items and documents are each reported.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlearn.llm.batches import as_bytes, id_and_text, read_table
-from eventlearn.llm.shingles import shingle_hashes, shingle_set, shingle_words
+from eventlearn.llm.batches import each_text, few_rows, id_and_text, read_table
+from eventlearn.llm.components import store
+from eventlearn.llm.shingles import combine, shingle_set, shingle_words, word_hashes
 
 SCHEMA = "doc_id long, item_id long, n_shared long, n_item_shingles long, containment double"
 
@@ -41,40 +42,47 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], threshold: float):
         self.items, self.threshold = items, threshold
-        sizes: dict[int, list[tuple[int, np.ndarray]]] = {}
+        self.shingles = [shingle_words(text) for _, text in items]
+        sizes: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
         for place, (_, text) in enumerate(items):
             hashes = shingle_set(text)
             if len(hashes):
-                sizes.setdefault(len(hashes).bit_length(), []).append((place, hashes))
+                sizes.setdefault((self.width(place), len(hashes).bit_length()), []).append((place, hashes))
         self.partitions = []
-        for members in sizes.values():
+        for (width, _), members in sizes.items():
             largest = max(len(hashes) for _, hashes in members)
             kept = largest - math.ceil(threshold * largest) + 1
             keys = np.concatenate([hashes[:kept] for _, hashes in members])
             owners = np.concatenate([np.full(min(kept, len(hashes)), place) for place, hashes in members])
             order = np.argsort(keys, kind="stable")
             needed = math.ceil(threshold * min(len(hashes) for _, hashes in members))
-            self.partitions.append((needed, keys[order], owners[order]))
+            self.partitions.append((width, needed, keys[order], owners[order]))
+
+    def width(self, place: int) -> int:
+        """The words in each shingle of an item."""
+        return len(next(iter(self.shingles[place])))
 
     def matches(self, text: bytes) -> list[tuple[int, int, int]]:
         """The id, shared shingles and shingles of every item that the text contains."""
-        hashes = shingle_hashes(text)
+        words = word_hashes(text.lower().split())
+        by_width: dict[int, np.ndarray] = {}
         candidates: set[int] = set()
-        for needed, keys, owners in self.partitions:
-            if len(hashes) >= needed:
+        for width, needed, keys, owners in self.partitions:
+            if len(words) - width + 1 >= needed:
+                if width not in by_width:
+                    by_width[width] = combine(words, width)
+                hashes = by_width[width]
                 at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
                 for key in np.unique(hashes[keys[at] == hashes]):
                     first, last = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
                     candidates.update(owners[first:last].tolist())
-        if not candidates:
-            return []
-        present, found = shingle_words(text), []
+        present = {width: shingle_words(text, width) for width in {*map(self.width, candidates)}}
+        found = []
         for place in sorted(candidates):
-            item_id, item = self.items[place]
-            wanted = shingle_words(item)
-            shared = len(wanted & present)
+            wanted = self.shingles[place]
+            shared = len(wanted & present[self.width(place)])
             if shared >= self.threshold * len(wanted):
-                found.append((item_id, shared, len(wanted)))
+                found.append((self.items[place][0], shared, len(wanted)))
         return found
 
 
@@ -110,10 +118,10 @@ def find_contained(
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(shared.value, threshold)
-            for batch in batches:
+            for batch in few_rows(batches):
                 rows = [
                     (doc_id, item_id, n, total, n / total)
-                    for doc_id, text in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"]), strict=True)
+                    for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"]), strict=True)
                     for item_id, n, total in index.matches(text)
                 ]
                 if rows:
@@ -129,8 +137,12 @@ def find_contained(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no item."""
-    found = find_contained(docs, items).select("doc_id").distinct()
+    """The documents that contain no item; rows that share an id stay or go together.
+
+    The ids found are written first, so that their size is known when the join
+    is planned; a few ids then do not make all documents travel.
+    """
+    found = store(find_contained(docs, items).select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

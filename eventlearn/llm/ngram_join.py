@@ -18,7 +18,8 @@ very many sets reach are dealt out over all tasks. Every candidate is checked on
 the whole texts.
 
 Null texts and texts without words have an empty set and form groups of their
-own. Columns other than the id and the text are ignored.
+own. Rows that share an id are told apart by their texts. Columns other than the
+id and the text are ignored.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlearn.llm.batches import as_bytes, id_and_text, key_runs, read_table
+from eventlearn.llm.batches import as_bytes, each_text, id_and_text, key_runs, number_copies, read_table
 from eventlearn.llm.components import connect, store
 from eventlearn.llm.shingles import runs, shingle_set
 
@@ -41,6 +42,7 @@ BROADCAST_IDS = 1_000_000
 HUBS = 16
 # A node that more sets reach is spread over several tasks.
 NODE_SETS = 10_000
+SURVEY = "doc_id long, text_hash long, n_shingles long, signature long, token long, times long"
 NODES = "token long, signature long, size int, place int, spread boolean"
 
 
@@ -54,7 +56,7 @@ def survey(texts: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text) for text in as_bytes(batch["text"])]
+            sets = [shingle_set(text) for text in each_text(batch["text"])]
             distinct = {signature(hashes): hashes for hashes in sets}
             tokens = np.sort(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]))
             starts = runs(tokens)
@@ -64,15 +66,16 @@ def survey(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.chunked_array([batch["doc_id"], nothing]).combine_chunks(),
+                    pa.chunked_array([batch["text_hash"], nothing]).combine_chunks(),
                     pa.chunked_array([pa.array(map(len, sets), pa.int64()), nothing]).combine_chunks(),
                     pa.chunked_array([pa.array(map(signature, sets), pa.int64()), nothing]).combine_chunks(),
                     pa.chunked_array([none, pa.array(tokens)]).combine_chunks(),
                     pa.chunked_array([none, pa.array(times, pa.int64())]).combine_chunks(),
                 ],
-                ["doc_id", "n_shingles", "signature", "token", "times"],
+                [field.split()[0] for field in SURVEY.split(", ")],
             )
 
-    return texts.mapInArrow(scan, "doc_id long, n_shingles long, signature long, token long, times long")
+    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(scan, SURVEY)
 
 
 def frequent_tokens(surveyed: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +101,7 @@ def first_nodes(texts: DataFrame, frequent: np.ndarray, n_spread: int) -> DataFr
         known, rank = shared.value
         for batch in batches:
             tokens, names, sizes, usual, seen = [], [], [], [], set()
-            for text in as_bytes(batch["text"]):
+            for text in each_text(batch["text"]):
                 hashes = shingle_set(text)
                 name, size = signature(hashes), len(hashes)
                 if not size or name in seen:
@@ -197,43 +200,75 @@ def compare_groups(nodes: DataFrame, node_sets: int = NODE_SETS) -> DataFrame:
     smallest group there (`low`). A node is cut into parts of about `node_sets`
     sets. The sets outside its smallest group, which is that of most copies,
     go to every part and meet the sets of smaller groups there.
+
+    The shingles left below a node bound the size of the sets that a set may
+    still link with. So sets meet by classes of size, each about a tenth wider
+    than the one before, and sets of sizes that rule each other out never do.
     """
     parts = F.ceil(F.col("n_sets") / node_sets)
-    here = nodes.select("token", F.pmod("a", parts).alias("part"), "a", "size", "place", "component")
-    others = nodes.where("component != low").select(
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) * 10)
+
+    here = nodes.select(
+        "token", F.pmod("a", parts).alias("part"), size_class(F.col("size")).alias("class"), "a", "size", "place", "component"
+    )
+    smallest = F.ceil(F.col("size") * 3 / 4)
+    largest = F.least(F.floor(7 * (F.col("size") - F.col("place")) / 3) - F.col("size"), F.floor(F.col("size") * 4 / 3))
+    others = nodes.where("component != low").where(largest >= smallest).select(
         "token",
+        F.explode(F.sequence(size_class(smallest), size_class(largest))).alias("class"),
+        "n_sets",
+        "a",
+        "size",
+        "place",
+        "component",
+    )
+    others = others.select(
+        "token",
+        "class",
         F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"),
         *(F.col(name).alias(f"{name}_b") for name in ("a", "size", "place", "component")),
     )
     linkable = may_link(F.col("size"), F.col("place"), F.col("size_b"), F.col("place_b"))
-    met = here.join(others, ["token", "part"]).where((F.col("component") < F.col("component_b")) & linkable)
+    met = here.join(others, ["token", "part", "class"]).where((F.col("component") < F.col("component_b")) & linkable)
     return met.select("a", F.col("a_b").alias("b"))
 
 
 def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of signatures whose sets are similar, checked on one text of each."""
+    """The pairs of signatures whose sets are similar, checked on one text of each.
+
+    Texts are fetched by id; one that belongs to another row with the same id
+    shows by its signature.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, ours = None, None
         for batch in batches:
             kept = []
-            for one, other in zip(as_bytes(batch["text_b"]), as_bytes(batch["text_a"]), strict=True):
+            names = zip(batch["b"].to_pylist(), batch["a"].to_pylist(), strict=True)
+            texts = zip(as_bytes(batch["text_b"]), as_bytes(batch["text_a"]), strict=True)
+            for pair, (one, other) in zip(names, texts, strict=True):
                 if one != last:
                     last, ours = one, shingle_set(one)
                 theirs = shingle_set(other)
                 shared = len(np.intersect1d(ours, theirs, assume_unique=True))
-                kept.append(7 * shared >= 3 * (len(ours) + len(theirs)))
+                similar = 7 * shared >= 3 * (len(ours) + len(theirs))
+                kept.append(similar and pair == (signature(ours), signature(theirs)))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct()
     wanted = store(wanted.join(members, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id")), "sets")
-    few = wanted.count() <= BROADCAST_IDS
-    found = store(texts.join(F.broadcast(wanted) if few else wanted, "doc_id").select("signature", "text"), "texts")
+    n_wanted = wanted.count()
+    side = F.broadcast(wanted) if n_wanted <= BROADCAST_IDS else wanted
+    found = store(texts.join(side, "doc_id").select("signature", "text"), "texts")
+    if found.count() > n_wanted:  # some ids are repeated
+        found = store(found.distinct(), "texts")
     sides = [found.select(F.col("signature").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(check, "a long, b long")
 
 
-def group_similar(
+def find_groups(
     docs: DataFrame,
     *,
     id_column: str = "doc_id",
@@ -241,17 +276,17 @@ def group_similar(
     max_frequent: int = 1_000_000,
     node_sets: int = NODE_SETS,
 ) -> DataFrame:
-    """The size of every document's shingle set and the smallest id that it is linked with, over any number of links.
+    """Per row the id, a hash of the text, the size of the shingle set, and the id and hash that stand for its group.
 
     The work at a shingle that more than about `node_sets` sets share is spread over several tasks.
     """
     texts = id_and_text(docs, id_column, text_column)
-    surveyed = store(survey(texts), "survey")
-    members = surveyed.where("doc_id is not null").select("doc_id", "n_shingles", "signature")
+    surveyed = store(survey(texts), "survey", batch_bytes="8m")
+    members = surveyed.where("doc_id is not null").drop("token", "times")
     frequent, times = frequent_tokens(surveyed, max_frequent)
     # The hubs of all spread nodes are broadcast.
     n_spread = min(int(np.count_nonzero(times > node_sets)), BROADCAST_IDS // HUBS)
-    visited = store(visit_nodes(first_nodes(texts, frequent, n_spread)), "nodes")
+    visited = store(visit_nodes(first_nodes(texts, frequent, n_spread)), "nodes", batch_bytes="8m")
     pairs = visited.where("b is not null").select("a", "b")
     if n_spread:
         pairs = pairs.unionByName(pair_with_hubs(visited.where("spread")))
@@ -267,9 +302,16 @@ def group_similar(
         .drop("b", "spread")
     )
     mixed = open_nodes.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets")
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min("size").alias("least"),
+        F.count("*").alias("n_sets"),
     )
-    again = store(open_nodes.join(mixed.where("low != high").drop("high"), "token"), "open-nodes")
+    # Sets that could only link with smaller ones than the node has are left out.
+    possible = open_nodes.join(mixed.where("low != high").drop("high"), "token").where(
+        "7 * (size - place) >= 3 * (size + least)"
+    )
+    again = store(possible.drop("least"), "open-nodes")
     checked = compare_groups(again, node_sets).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = store(checked, "pairs")
     if more.take(1):
@@ -279,16 +321,40 @@ def group_similar(
     named = members.join(groups.withColumnRenamed("node", "signature"), "signature", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "signature"))
     )
-    smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    smallest = named.where("component is not null").groupBy("component").agg(F.min(row).alias("first"))
     return named.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("first.text_hash", "text_hash").alias("component_hash"),
     )
 
 
+def group_similar(docs: DataFrame, **options) -> DataFrame:
+    """The size of every document's shingle set and the smallest id that it is linked with, over any number of links.
+
+    `options` are those of `find_groups`.
+    """
+    return find_groups(docs, **options).select("doc_id", "n_shingles", "component_id")
+
+
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of every group, with all its columns."""
-    others = group_similar(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of every group, with all its columns.
+
+    Rows that share both id and text are one document, of which one row stays.
+    """
+    others = find_groups(docs).where("doc_id != component_id or text_hash != component_hash")
+    # Written first, so that their size is known when the join is planned.
+    others = store(others.select("doc_id", "text_hash").distinct(), "copies")
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(F.col("text").cast("binary")).alias("text_hash"),
+        F.struct(*docs.columns).alias("row"),
+    )
+    numbered = number_copies(rows, "doc_id", Window.partitionBy("doc_id", "text_hash").orderBy("doc_id"))
+    return numbered.where("copy = 0").join(others, ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

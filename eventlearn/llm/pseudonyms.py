@@ -15,6 +15,8 @@ numbers without a valid check digit, impossible dates) are left alone.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,21 @@ from eventlearn.llm.batches import read_table
 ROUNDS = 8
 KEY_SETTING = "spark.eventlearn.pseudonymKey"
 
+# No pattern repeats a group without a bound: the matcher recurses once for each repetition.
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?=[\p{L}\p{N}-])[\p{L}\p{N}.-]*[\p{L}\p{N}-]\.\p{L}{2,}+",
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?<=(?i:token|secret|passw(?:or)?d|key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_/+-]{16,}+",
     "date": r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-])",
     "address": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
-    "card": r"(?<![\w.+-])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?!\w)",
+    "card": r"(?<![\w.+-])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
+    "insurance": r"(?<![\w.+-])\d{3}-\d\d-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\w)"
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\w)",
 }
 ANY_VALUE = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+# Country codes have one digit, two or three; these are the shorter ones.
+COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # Every value holds one of these characters or follows one; most texts have none and are passed on.
 HINT = "[0-9@=:]"
 
@@ -104,12 +110,16 @@ def new_card(value: Column, key: str) -> Column:
 
 
 def new_phone(value: Column, key: str) -> Column:
-    """Keeps the country code."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
+    """Keeps the country code; the other digits change alike in every spelling of a number."""
+    country = F.regexp_extract(value, COUNTRY_CODE, 0)
     rest = value.substr(F.length(country) + 1, F.length(value))
     return F.concat(country, refill(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
 
 
+def new_insurance_number(value: Column, key: str) -> Column:
+    return refill(value, permute_digits(F.regexp_replace(value, "[^0-9]", ""), key, "insurance"))
+
+
 def new_address(value: Column, key: str) -> Column:
     octet = F.transform(F.split(value, r"\."), lambda part: part.cast("long"))
     size = F.lit(65_536)
@@ -145,6 +155,7 @@ REPLACEMENTS = {
     "date": new_date,
     "address": new_address,
     "card": new_card,
+    "insurance": new_insurance_number,
     "phone": new_phone,
 }
 
@@ -170,9 +181,12 @@ def pseudonym_key(spark: SparkSession) -> str:
     """The key from the session setting `spark.eventlearn.pseudonymKey`.
 
     Without the setting it is a fixed one, which protects nothing from readers
-    of this code.
+    of this code; a warning says so.
     """
-    return spark.conf.get(KEY_SETTING, "not secret")
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        logging.getLogger(__name__).warning("%s is not set: the pseudonyms are made with a known key", KEY_SETTING)
+    return key or "not secret"
 
 
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:

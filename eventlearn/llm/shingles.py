@@ -36,10 +36,10 @@ def shingle_hashes(text: bytes) -> np.ndarray:
     return combine(word_hashes(words), min(SHINGLE_WORDS, len(words))) if words else np.empty(0, np.uint64)
 
 
-def shingle_words(text: bytes) -> set[tuple[bytes, ...]]:
+def shingle_words(text: bytes, width: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
     """The distinct shingles of a text as tuples of words."""
     words = text.lower().split()
-    width = min(SHINGLE_WORDS, len(words))
+    width = min(width, len(words))
     return set(zip(*(words[i:] for i in range(width)), strict=False))
 
 

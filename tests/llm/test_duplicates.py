@@ -62,6 +62,22 @@ def test_near_copies_are_grouped(spark, odd_docs):
     assert group_similar(odd_docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    rows = [(1, prose(2, 80)), (2, prose(3, 80)), (2, prose(2, 78) + " new end"), (3, prose(3, 80)), (4, "once"), (4, "once"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((row.doc_id, row.component_id) for row in group_similar(docs).collect())
+    assert found == [(1, 1), (2, 1), (2, 2), (3, 2), (4, 4), (4, 4), (4, 4)]
+    kept = {tuple(row) for row in keep_one(docs).collect()}
+    assert kept == {rows[0], rows[1], rows[4], rows[6]} and keep_one(docs).count() == 4
+
+
+def test_pages_of_one_template_never_meet(spark):
+    # Each page changes four words of the template, too many for a link; one shorter text has the template's words.
+    nodes = spark.range(3_000).selectExpr("7L token", "id a", "100 size", "20 place", "id component", "3001L n_sets", "0L low")
+    shorter = spark.sql("select 7L token, 5000L a, 50 size, 0 place, 5000L component, 3001L n_sets, 0L low")
+    assert compare_groups(nodes.unionByName(shorter)).count() == 0
+
+
 def test_large_groups_of_near_copies(spark):
     chance, texts = random.Random(5), {}
     for i in range(160):
@@ -97,6 +113,14 @@ def test_components_of_a_chain(spark):
     assert found == dict.fromkeys(range(1, 60), 0)
 
 
+def test_short_items_are_found_inside_long_texts(spark):
+    texts = {1: f"{prose(1, 500)} Three  small\nwords {prose(2, 500)}", 2: prose(1, 900), 3: "small words", 4: "three small words"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "three small words"), (2, "small"), (3, "words small")], "item_id long, text string")
+    found = sorted((row.doc_id, row.item_id) for row in find_contained(docs, items).collect())
+    assert found == [(1, 1), (1, 2), (3, 2), (4, 1), (4, 2)]
+
+
 def test_items_are_found_inside_long_texts(spark, odd_docs):
     item, gone = prose(9, 40), prose(11, 40)
     hidden = f"{prose(5, 3000)} {item} {prose(6, 900)}"

@@ -76,6 +76,38 @@ def test_personal_data_gets_linked_pseudonyms(spark, odd_docs):
     assert {row.text for row in replace_personal_data(odd_docs, "key").collect()} == set(ODD_TEXTS)
 
 
+def test_spellings_of_a_phone_number_stay_linked(spark):
+    # Invented numbers.
+    spellings = ["+1 (212) 555-0123", "+12125550123", "(212) 555-0123", "212-555-0123"]
+    docs = spark.createDataFrame([*enumerate(spellings)], "doc_id long, text string")
+    new = [row.text for row in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    digits = {re.sub(r"\D", "", text)[-10:] for text in new}
+    assert len(digits) == 1 and digits != {"2125550123"}
+    assert new[0].startswith("+1 (") and new[1].startswith("+1")
+
+
+@pytest.mark.parametrize("unit", ["b.", "b-", "a@", "a@b.", "1", "12 ", "1.", "+1 ", "1-", "key=", "2024-", "(12", "a@b.com "])
+def test_long_runs_of_parts_of_values(spark, unit):
+    docs = spark.createDataFrame([(1, "a@" + unit * 200_000)], "doc_id long, text string")
+    assert replace_personal_data(docs, "key").selectExpr("length(text) n").first().n > 0
+
+
+def test_numbers_follow_a_plain_feistel_network(spark):
+    def plain(digits: str) -> str:
+        size = len(digits) // 2
+        halves, sizes = [int(digits[:size]), int(digits[size:])], [10**size, 10 ** (len(digits) - size)]
+        for turn in range(1, 9):
+            side = turn % 2
+            data = f"key|insurance|{turn}|{halves[1 - side]}".encode()
+            halves[side] = (halves[side] + int(hashlib.sha256(data).hexdigest()[:15], 16) % sizes[side]) % sizes[side]
+        return f"{halves[0]:0{size}}{halves[1]:0{len(digits) - size}}"
+
+    numbers = [f"{i * 7 % 1000:03}-{i % 100:02}-{i * 37 % 10_000:04}" for i in range(300)]  # invented
+    docs = spark.createDataFrame([*enumerate(numbers)], "doc_id long, text string")
+    new = {row.doc_id: row.text for row in replace_personal_data(docs, "key").collect()}
+    assert all(new[i].replace("-", "") == plain(number.replace("-", "")) for i, number in enumerate(numbers))
+
+
 def test_permutations_never_meet(spark):
     addresses = spark.range(3_000).selectExpr("id doc_id", "concat('10.0.', cast(id div 250 as int), '.', id % 250) text")
     assert replace_personal_data(addresses, "key").select("text").distinct().count() == 3_000
@@ -90,6 +122,8 @@ def test_conversations_read_back(spark):
     expected = hashlib.sha256("".join(f"{role or ''}\n{text or ''}\n" for role, text in turns).encode())
     assert found[7].turns_sha256 == expected.hexdigest() and found[7].n_turns == 30
     assert found[7].loss_chars == 5 * len(hostile) and found[8].loss_chars == 2
+    assert found[7].loss_sha256 == hashlib.sha256((hostile * 5).encode()).hexdigest()
+    assert conversation_digests(talk.limit(0)).count() == 0
     spans = format_turns(talk).where("conv_id = 7").orderBy("turn").collect()
     whole = "".join(span.formatted for span in spans)
     assert whole == instruction_template([(role or "", text or "") for role, text in turns])
@@ -104,6 +138,19 @@ def test_rewritten_history_is_detected(spark):
     assert [row.rewritten for row in format_turns(talk, latest_only).orderBy("turn").collect()] == [False, True, True]
 
 
+def test_text_before_the_first_turn_belongs_to_its_span(spark):
+    def with_start(turns):
+        return f"<bos>{turns[0][0]}>" + "".join(f"{text}|" for _, text in turns)
+
+    turns = [("user", "a"), ("assistant", "bc"), ("user", "d")]  # made up
+    talk = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    spans = format_turns(talk, with_start).orderBy("turn").collect()
+    whole = with_start(turns)
+    assert "".join(span.formatted for span in spans) == whole
+    for span, (_, text) in zip(spans, turns, strict=True):
+        assert whole[span.start + span.text_start : span.start + span.text_end] == text
+
+
 def test_templates_see_the_whole_conversation(spark):
     def numbered(turns):
         if any(role != ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns)):
