@@ -32,16 +32,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlearn.llm.batches import as_bytes, each_text, id_and_text, key_runs, number_copies, read_table
+from eventlearn.llm.batches import each_text, id_and_text, key_runs, number_copies, read_table
 from eventlearn.llm.components import connect, store
 from eventlearn.llm.shingles import runs, shingle_set
 
-# A side of a join is broadcast up to so many ids (16 bytes each).
+# A side of a join is broadcast up to so many rows (at most 32 bytes of values each).
 BROADCAST_IDS = 1_000_000
 # At a node with many sets, each is first compared with so many of them.
 HUBS = 16
 # A node that more sets reach is spread over several tasks.
 NODE_SETS = 10_000
+# So many texts are compared with one other in a row.
+PART_PAIRS = 1_000
 SURVEY = "doc_id long, text_hash long, n_shingles long, signature long, token long, times long"
 NODES = "token long, signature long, size int, place int, spread boolean"
 
@@ -238,34 +240,39 @@ def compare_groups(nodes: DataFrame, node_sets: int = NODE_SETS) -> DataFrame:
 def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of signatures whose sets are similar, checked on one text of each.
 
-    Texts are fetched by id; one that belongs to another row with the same id
-    shows by its signature.
+    The pairs of a set b are cut into parts. Its text goes to each part once,
+    and is compared there with that of every a, one text at a time. Texts are
+    fetched by id; one that belongs to another row with the same id shows by
+    its signature.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ours = None, None
+        known, ours = None, None
         for batch in batches:
-            kept = []
-            names = zip(batch["b"].to_pylist(), batch["a"].to_pylist(), strict=True)
-            texts = zip(as_bytes(batch["text_b"]), as_bytes(batch["text_a"]), strict=True)
-            for pair, (one, other) in zip(names, texts, strict=True):
-                if one != last:
-                    last, ours = one, shingle_set(one)
-                theirs = shingle_set(other)
-                shared = len(np.intersect1d(ours, theirs, assume_unique=True))
-                similar = 7 * shared >= 3 * (len(ours) + len(theirs))
-                kept.append(similar and pair == (signature(ours), signature(theirs)))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("signature")).distinct()
-    wanted = store(wanted.join(members, "signature").groupBy("signature").agg(F.min("doc_id").alias("doc_id")), "sets")
-    n_wanted = wanted.count()
-    side = F.broadcast(wanted) if n_wanted <= BROADCAST_IDS else wanted
-    found = store(texts.join(side, "doc_id").select("signature", "text"), "texts")
-    if found.count() > n_wanted:  # some ids are repeated
-        found = store(found.distinct(), "texts")
-    sides = [found.select(F.col("signature").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(check, "a long, b long")
+            similar = []
+            names = zip(batch["b"].to_pylist(), batch["signature"].to_pylist(), strict=True)
+            for (b, name), text in zip(names, each_text(batch["text"]), strict=True):
+                theirs = shingle_set(text)
+                if signature(theirs) != name:
+                    continue
+                if name == b:
+                    known, ours = b, theirs
+                elif known == b:
+                    shared = len(np.intersect1d(ours, theirs, assume_unique=True))
+                    if 7 * shared >= 3 * (len(ours) + len(theirs)):
+                        similar.append((name, b))
+            links = np.array(similar, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PART_PAIRS).alias("parts"))
+    dealt = pairs.join(parts, "b").select("b", F.pmod("a", "parts").alias("part"), F.col("a").alias("signature"))
+    hubs = dealt.select("b", "part", F.col("b").alias("signature")).distinct()
+    ids = members.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
+    wanted = store(dealt.unionByName(hubs).join(ids, "signature"), "wanted")
+    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    found = texts.join(side, "doc_id").select("b", "part", "signature", "text")
+    ordered = found.repartition("b", "part").sortWithinPartitions("b", "part", F.col("signature") != F.col("b"))
+    return ordered.mapInArrow(check, "a long, b long")
 
 
 def find_groups(
@@ -283,6 +290,8 @@ def find_groups(
     texts = id_and_text(docs, id_column, text_column)
     surveyed = store(survey(texts), "survey")
     members = surveyed.where("doc_id is not null").drop("token", "times")
+    if members.groupBy("doc_id").count().where("count > 1").take(1):
+        texts = texts.distinct()  # a row that occurs many times is fetched once
     frequent, times = frequent_tokens(surveyed, max_frequent)
     # The hubs of all spread nodes are broadcast.
     n_spread = min(int(np.count_nonzero(times > node_sets)), BROADCAST_IDS // HUBS)
