@@ -7,8 +7,8 @@ after them). Two tiers give the count of a pre-token without a shuffle:
 1. a compact table of the frequent pre-tokens, broadcast once;
 2. a cache in every Python worker, filled by encoding what the table lacks.
 
-The table comes from a bounded sample and only saves work: any table, even
-an empty one, gives the same counts.
+The table is drawn from all texts and only saves work: any table, even an
+empty one, gives the same counts.
 
 Null and empty texts have no tokens. Rows are kept as they come, repeated
 ids included; columns other than the id and the text are ignored.
@@ -26,8 +26,9 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlearn.llm.batches import as_bytes, id_and_text, read_table
+from eventlearn.llm.batches import as_bytes, each_text, id_and_text, read_table
 
 PRE_TOKEN = re.compile(rb" *[^ ]+| +")
 # The model writes a blank as this character, so a text that holds it means a blank.
@@ -65,34 +66,38 @@ def worker_lengths(model: bytes, words: bytes, counts: bytes, max_cached: int) -
     return TokenLengths(model, frequent, max_cached)
 
 
-def frequent_lengths(docs: DataFrame, model: bytes, table_size: int, sample_rows: int) -> tuple[bytes, bytes]:
-    """Frequent pre-tokens and their token counts, from the first `sample_rows` texts of some partitions.
+def frequent_words(docs: DataFrame, table_size: int) -> list[bytes]:
+    """The most frequent pre-tokens of all texts, at most `table_size`.
 
-    Partitions are read, a few at a time, until they have given `table_size`
-    pre-tokens, so the work does not grow with the corpus and nothing is
-    shuffled. Returned compactly: the pre-tokens joined by line ends, and one
-    byte per count.
+    Every task keeps a bounded summary of all its texts and passes on the
+    pre-tokens that make up at least one in `table_size` of what it read, which
+    are fewer than that. Only these summaries are merged.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
-        left = sample_rows
+        total = 0
         for batch in batches:
-            for text in as_bytes(batch["text"].slice(0, left)):
-                seen.update(w for w in pre_tokens(text) if len(w) <= 64 and b"\n" not in w)
-            left -= min(left, len(batch))
-            if not left:
-                break
-        top = seen.most_common(table_size)
+            for text in each_text(batch["text"]):
+                words = pre_tokens(text)
+                seen.update(words)
+                total += len(words)
+                if len(seen) > 4 * table_size:
+                    seen = Counter(dict(seen.most_common(table_size)))
+        usual = [(w, n) for w, n in seen.items() if n * table_size >= total and len(w) <= 64 and b"\n" not in w]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"]
+            [pa.array([w for w, _ in usual], pa.binary()), pa.array([n for _, n in usual], pa.int64())], ["word", "n"]
         )
 
-    totals: Counter[bytes] = Counter()
-    for row in docs.mapInArrow(count, "word binary, n long").take(table_size):
-        totals[bytes(row.word)] += row.n
-    words = [word for word, _ in totals.most_common()]
-    lengths = TokenLengths(model, {}, table_size)
+    if not table_size:
+        return []
+    merged = docs.mapInArrow(summarise, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(row.word) for row in merged.orderBy(F.desc("n"), "word").limit(table_size).collect()]
+
+
+def compact_lengths(words: list[bytes], model: bytes) -> tuple[bytes, bytes]:
+    """A table of token counts as two strings: the pre-tokens joined by line ends, and one byte per count."""
+    lengths = TokenLengths(model, {}, len(words))
     return b"\n".join(words), bytes(lengths[w] for w in words)  # 64 bytes make at most 64 tokens
 
 
@@ -104,20 +109,18 @@ def count_tokens(
     text_column: str = "text",
     limit: int = 4096,
     table_size: int = 50_000,
-    sample_rows: int = 500,
     max_cached: int = 1_000_000,
 ) -> DataFrame:
     """Bytes and tokens of every text, and whether it has more than `limit` tokens.
 
     `model_file` is read on the driver only. `table_size` bounds the broadcast
-    table, `sample_rows` the texts per partition that it is drawn from, and
-    `max_cached` the entries that each worker adds to it.
+    table, and `max_cached` the entries that each worker adds to it.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_column, text_column)
     with open(model_file, "rb") as file:
         model = file.read()
-    words, counts = frequent_lengths(texts, model, table_size, sample_rows)
+    words, counts = compact_lengths(frequent_words(texts, table_size), model)
     shared = spark.sparkContext.broadcast((model, words, counts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,9 +7,10 @@ import hashlib
 
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 from eventlearn.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, encoding_digests
-from eventlearn.llm.token_counts import count_tokens
+from eventlearn.llm.token_counts import count_tokens, frequent_words
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -24,6 +25,14 @@ def test_counts_equal_the_library(odd_docs, tokenizer_dir):
     assert count_tokens(odd_docs.limit(0), model).count() == 0
 
 
+def test_frequent_words_come_from_all_partitions(spark):
+    # A table ordered by language: each partition holds another one's word, which comes late in its texts.
+    rows = [(f"rare{i} " * 3 + f"word{i // 1_000} " * 5,) for i in range(4_000)]
+    docs = spark.createDataFrame(rows, "text string").repartitionByRange(4, "text")
+    found = frequent_words(docs.select(F.col("text").cast("binary")), 40)
+    assert {b" word0", b" word1", b" word2", b" word3"} <= {*found} and len(found) <= 40
+
+
 def test_encoding_equals_the_library_and_decodes(odd_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
     with open(path, "rb") as file:
