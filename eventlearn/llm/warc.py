@@ -208,8 +208,9 @@ def reassemble(records: DataFrame) -> DataFrame:
         .groupBy(F.coalesce("origin", "record_id").alias("record_id"))
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
     )
-    blocks = F.transform("parts", lambda part: part["block"])
-    block = F.aggregate(blocks, F.lit(b""), lambda joined, part: F.concat(joined, part))
+    # In this character set every byte is one character, so strings can be joined in one go and turned back.
+    blocks = F.transform("parts", lambda part: F.decode(part["block"], "ISO-8859-1"))
+    block = F.encode(F.array_join(blocks, ""), "ISO-8859-1")
     in_order = F.transform("parts", lambda part: part["segment"]) == F.sequence(F.lit(1), F.size("parts"))
     first, last = F.element_at("parts", 1), F.element_at("parts", -1)
     joined = grouped.select("record_id", in_order.alias("whole"), first.alias("first"), last["total"].alias("total"), block.alias("block"))
