@@ -14,8 +14,13 @@ out by node:
 
 So no link between groups is missed, and a large group of copies costs a few
 pairs for each copy, not one for each pair of copies. The sets of a node that
-very many sets reach are dealt out over all tasks. Every candidate is checked on
-the whole texts.
+very many sets reach are dealt out over all tasks.
+
+Texts are large, so few of them travel. Every set has a sketch of about a bit
+for each shingle, which tells at least how many shingles two sets do not share,
+and pairs that it rules out are dropped. Of the others, each set is first
+checked against the one that looks closest, on the whole texts. Then only pairs
+that are still in different groups are left to check.
 
 Null texts and texts without words have an empty set and form groups of their
 own. Rows that share an id are told apart by their texts. Columns other than the
@@ -44,7 +49,7 @@ HUBS = 16
 NODE_SETS = 10_000
 # So many texts are compared with one other in a row.
 PART_PAIRS = 1_000
-SURVEY = "doc_id long, text_hash long, n_shingles long, signature long, token long, times long"
+SURVEY = "doc_id long, text_hash long, n_shingles long, signature long, sketch array<long>, token long, times long"
 NODES = "token long, signature long, size int, place int, spread boolean"
 
 
@@ -53,8 +58,19 @@ def signature(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's hashes falls on each bit, for 1 to 2 bits per hash, in words of 64.
+
+    Shingles that two sets share cancel out when their sketches are combined by
+    exclusive or, so the bits left are at most as many as the other shingles.
+    """
+    bits = max(64, 1 << max(len(hashes) - 1, 0).bit_length())
+    counts = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def survey(texts: DataFrame) -> DataFrame:
-    """Per document the size and signature of its set, and per batch the shingles that several sets share."""
+    """Per document size, signature and sketch of its set, and per batch the shingles that several sets share."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,12 +81,14 @@ def survey(texts: DataFrame) -> DataFrame:
             times = np.diff(starts, append=len(tokens))
             tokens, times = tokens[starts][times > 1].view(np.int64), times[times > 1]
             nothing, none = pa.nulls(len(tokens), pa.int64()), pa.nulls(len(sets), pa.int64())
+            sketches = pa.array([sketch(hashes) for hashes in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.chunked_array([batch["doc_id"], nothing]).combine_chunks(),
                     pa.chunked_array([batch["text_hash"], nothing]).combine_chunks(),
                     pa.chunked_array([pa.array(map(len, sets), pa.int64()), nothing]).combine_chunks(),
                     pa.chunked_array([pa.array(map(signature, sets), pa.int64()), nothing]).combine_chunks(),
+                    pa.chunked_array([sketches, pa.nulls(len(tokens), sketches.type)]).combine_chunks(),
                     pa.chunked_array([none, pa.array(tokens)]).combine_chunks(),
                     pa.chunked_array([none, pa.array(times, pa.int64())]).combine_chunks(),
                 ],
@@ -237,6 +255,43 @@ def compare_groups(nodes: DataFrame, node_sets: int = NODE_SETS) -> DataFrame:
     return met.select("a", F.col("a_b").alias("b"))
 
 
+def bits_apart(sketch_a: Column, sketch_b: Column) -> Column:
+    """How many shingles two sets at least do not share, for sets of which neither is twice as large as the other."""
+
+    def differ(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y)
+
+    def fold(words: Column, length: Column) -> Column:
+        halves = F.zip_with(F.slice(words, 1, length), F.slice(words, length + 1, length), differ)
+        return F.when(F.size(words) > length, halves).otherwise(words)
+
+    length = F.least(F.size(sketch_a), F.size(sketch_b))
+    words = F.zip_with(fold(sketch_a, length), fold(sketch_b, length), differ)
+    return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
+
+
+def drop_distant(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs that may be similar by their sketches, with the bits by which these differ (`apart`)."""
+    sets = members.where("n_shingles > 0").dropDuplicates(["signature"])
+    for name in ("a", "b"):
+        side = sets.select(
+            F.col("signature").alias(name),
+            F.col("n_shingles").alias(f"size_{name}"),
+            F.col("sketch").alias(f"sketch_{name}"),
+        )
+        pairs = pairs.join(side, name)
+    measured = pairs.withColumn("apart", bits_apart(F.col("sketch_a"), F.col("sketch_b")))
+    return measured.where("7 * apart <= size_a + size_b").select("a", "b", "apart")
+
+
+def in_different_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs of sets that no links connect yet; `groups` is a result of `connect`."""
+    for name in ("a", "b"):
+        side = groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
+        pairs = pairs.join(side, name, "left").withColumn(f"group_{name}", F.coalesce(f"group_{name}", name))
+    return pairs.where("group_a != group_b").drop("group_a", "group_b")
+
+
 def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of signatures whose sets are similar, checked on one text of each.
 
@@ -299,9 +354,15 @@ def find_groups(
     pairs = visited.where("b is not null").select("a", "b")
     if n_spread:
         pairs = pairs.unionByName(pair_with_hubs(visited.where("spread")))
-    pairs = pairs.distinct()
-    links = store(check_pairs(store(pairs, "pairs"), texts, members), "links", batch_bytes="4m")
+    pairs = store(drop_distant(pairs.distinct(), members), "pairs")
+    closest = store(pairs.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b"), "pairs")
+    links = store(check_pairs(closest, texts, members), "links", batch_bytes="4m")
     groups = connect(links)
+    others = pairs.select("a", "b").join(closest, ["a", "b"], "left_anti")
+    others = store(in_different_groups(others, groups), "pairs")
+    if others.take(1):
+        links = links.unionByName(store(check_pairs(others, texts, members), "links", batch_bytes="4m"))
+        groups = connect(links)
 
     # Visit the nodes again whose sets are not all in one group.
     open_nodes = (
@@ -322,7 +383,7 @@ def find_groups(
     )
     again = store(possible.drop("least"), "open-nodes")
     checked = compare_groups(again, node_sets).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = store(checked, "pairs")
+    more = store(drop_distant(checked, members).select("a", "b"), "pairs")
     if more.take(1):
         more_links = store(check_pairs(more, texts, members), "links", batch_bytes="4m")
         groups = connect(links.unionByName(more_links))

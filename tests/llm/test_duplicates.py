@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from eventlearn.llm.components import connect
 from eventlearn.llm.decontaminate import drop_contaminated, find_contained
-from eventlearn.llm.ngram_join import compare_groups, group_similar, keep_one, visit_nodes
+from eventlearn.llm.ngram_join import bits_apart, compare_groups, group_similar, keep_one, sketch, visit_nodes
 from eventlearn.llm.shingles import shingle_words
 from eventlearn.llm.suffix_dedup import WINDOW, remove_repeats
 from tests.llm.conftest import ODD_TEXTS, prose
@@ -107,6 +108,21 @@ def test_sets_with_one_common_shingle_are_spread(spark):
         assert pairs == {frozenset(pair) for pair in combinations(range(60), 2) if (pair[0] - pair[1]) % 3}
 
 
+def test_sketches_never_differ_more_than_their_sets(spark):
+    chance, rows = np.random.default_rng(3), []
+    for size in (1, 5, 63, 64, 65, 100, 128, 129, 1_000, 5_000):
+        hashes = chance.integers(0, 2**64, 2 * size + 8, dtype=np.uint64)
+        for other in {size, size * 3 // 4 + 1, size * 4 // 3}:
+            for start in {0, size // 8, size}:
+                one, two = hashes[:size], hashes[start : start + other]
+                rows.append((sketch(one).tolist(), sketch(two).tolist(), len(np.setxor1d(one, two))))
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>, different int")
+    found = pairs.select(bits_apart(F.col("a"), F.col("b")).alias("apart"), "different").collect()
+    assert all(row.apart <= row.different for row in found)
+    assert all(row.apart > 0 for row in found if row.different % 2)
+    assert all(7 * row.apart > 2 * 5_000 for row in found if row.different == 10_000)
+
+
 def test_components_of_a_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = {row.node: row.component for row in connect(chain).collect()}
