@@ -161,6 +161,11 @@ REFINED_EVENT_TYPE_COUNTS_SQL = f"""
 SELECT {REFINED_TYPE_SQL} AS event_type, count(*) AS events FROM repo_events GROUP BY 1
 """
 
+HOURLY_TYPE_COUNTS_SQL = f"""
+SELECT date_trunc('hour', created_at) AS hour, {REFINED_TYPE_SQL} AS event_type, count(DISTINCT event_id) AS events
+FROM repo_events GROUP BY 1, 2
+"""
+
 USER_ACTIVITY_LONG_SQL = f"""
 SELECT actor.login AS login, {REFINED_TYPE_SQL} AS event_type, count(*) AS events
 FROM repo_events GROUP BY 1, 2

@@ -152,7 +152,7 @@ def running_counts_stream(
     wait: bool = True,
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Keep running event counts per ``keys`` (``login`` and/or ``event_type``, the refined type).
+    """Keep running event counts per ``keys``: any of ``login``, ``event_type`` (refined) and ``hour`` (in UTC).
 
     The aggregation state lives in the checkpoint; each batch writes the
     totals that changed in it, and every ``snapshot_every``-th one all totals.
@@ -161,7 +161,12 @@ def running_counts_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id, output_path, keys, "events", snapshot_every)
 
-    columns = {"login": F.col("actor.login").alias("login"), "event_type": refine_event_type().alias("event_type")}
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
+    columns = {
+        "login": F.col("actor.login").alias("login"),
+        "event_type": refine_event_type().alias("event_type"),
+        "hour": hour.alias("hour"),
+    }
     counts = events.select(*[columns[k] for k in keys]).groupBy(*keys).agg(F.count(F.lit(1)).alias("events"))
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -170,7 +175,7 @@ def running_counts_stream(
 
 def read_running_totals(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
     """The current totals: for every key, the row of the latest batch that changed it."""
-    schema = ", ".join([f"{key} string" for key in keys] + ["events bigint"])
+    schema = ", ".join([f"{key} {'timestamp' if key == 'hour' else 'string'}" for key in keys] + ["events bigint"])
     return read_latest(spark, output_path, schema, keys, "events")
 
 

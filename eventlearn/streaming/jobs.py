@@ -84,6 +84,14 @@ def stream_user_activity_counts(spark: SparkSession, tables_dir: str) -> DataFra
     return read_running_totals(spark, out, ["login", "event_type"])
 
 
+def stream_hourly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per hour and refined type, each event once and in the hour in which it happened, however late it comes."""
+    out, ck = scratch_path(spark, "stream-hourly-counts"), scratch_path(spark, "stream-hourly-counts-checkpoint")
+    keys = ["hour", "event_type"]
+    running_counts_stream(_events(spark, tables_dir).dropDuplicates(["event_id"]), keys, out, ck)
+    return read_running_totals(spark, out, keys)
+
+
 def stream_issue_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A label for every streamed issue event, from a model fitted once on the corpus and saved."""
     model_path = saved_label_model(spark, tables_dir)
