@@ -259,6 +259,18 @@ def test_slicing_unused_buckets_leaves_the_tree_unchanged(spark, request, folder
     assert results[0] == results[1]
 
 
+def test_forest_fits_keep_no_more_buckets_than_they_need(spark):
+    # Made-up issues: 20 words in 15 rows each, and one word of its own per row.
+    rows = [(f"common{i % 20} rare{i}", "bug") for i in range(300)]
+    counted = issue_models.term_counts(spark.createDataFrame(rows, "text string, label string"))
+    sliced, _, buckets = issue_models.slice_buckets(counted, "forest")
+    common = counted.select("hashed_words").where("text like 'common_ rare_'").collect()
+    assert sum(any(i in buckets for i in row.hashed_words.indices) for row in common) == len(common) > 0
+    assert len(buckets) == sliced.first().hashed_words.size == 128
+    forest, _, _ = issue_models._classifier("forest", 42)
+    assert float(forest.getFeatureSubsetStrategy()) * len(buckets) == 1
+
+
 def test_unseen_or_null_categories_fail(spark):
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
