@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from eventlearn.operators.cluster import silhouette
 from eventlearn.plans import issue_models, recommendations, segmentation
 from eventlearn.plans.activity import load_events
 
@@ -38,6 +39,12 @@ def test_silhouettes_equal_pairwise_ones(spark):
     assert means[3] == pytest.approx(np.mean(expected)) and means[4] == pytest.approx(means[3]) and means[2] < means[3]
 
 
+def test_silhouettes_compare_a_point_with_each_cluster_once(spark):
+    centres, sums = [[0.0, 0.0], [5.0, 5.0]], [(2.0, [0.0, 1.0], 1.0), (1.0, [5.0, 5.0], 50.0)]
+    # One comparison with the centres and one with the sums.
+    assert str(silhouette("features", centres, sums)).count("zip_with") == 2
+
+
 @pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
 def test_label_audit(spark, folder, request):
     tables = request.getfixturevalue(folder)
