@@ -10,8 +10,8 @@ belongs to that turn's span. A template is never given an empty conversation.
 
 A template is given every turn so far, so the work grows with the square of a
 conversation's length, unless `reach` says how far the template looks back. The
-default template formats each turn by itself: its conversations are streamed
-turn by turn, and one of any length needs no more memory than a few turns.
+default template is given up to 16 earlier turns with each new one, and every
+whole conversation once, so its work grows with the length only.
 
 Null texts and roles count as empty; turns with equal numbers are ordered by
 role and text; a conversation's rows may be spread over the whole table. An
@@ -37,6 +37,8 @@ CONTROL = r"(?=INST|/INST\]|s>|/s>)"
 ESCAPE, UNESCAPE = re.compile(rf"([\[<]\\*){CONTROL}"), re.compile(rf"([\[<]\\*)\\{CONTROL}")
 MARKED = re.compile(r"<s>(?P<answer>.*?)</s>|\[INST(?::(?P<role>[^\]]*))?\] (?P<text>.*?) \[/INST\]", re.DOTALL)
 PLACEHOLDER = "\ue000"
+# Earlier turns that the default template is given with each new one.
+DEFAULT_REACH = 16
 
 
 def escape(text: str) -> str:
@@ -122,9 +124,9 @@ def format_turns(
     turns before it, and on no turn's number; only these are rendered again. Each
     conversation is then rendered as a whole once, and a difference is an error.
     """
+    if template is instruction_template and reach is None:
+        reach = DEFAULT_REACH
     checked = reach is not None
-    if template is instruction_template:
-        reach, checked = 0, False
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, renderer, number, position = None, None, 0, 0

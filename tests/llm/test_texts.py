@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from eventlearn.llm.boosted_rules import FEATURES, apply_rules, fit_trees, learn_trees, text_counts
+from eventlearn.llm import chat_format
 from eventlearn.llm.chat_format import conversation_digests, escape, format_turns, instruction_template, unescape
 from eventlearn.llm.pseudonyms import replace_personal_data
 from eventlearn.llm.rule_ensemble import fit_rules, keep_good, score_documents
@@ -169,6 +170,18 @@ def test_templates_see_the_whole_conversation(spark):
         format_turns(talk, last_ten, reach=3).collect()
 
 
+def test_default_template_is_given_earlier_turns_and_checked(spark, monkeypatch):
+    def numbered(turns):
+        return "".join(f"{i}:{text}|" for i, (_, text) in enumerate(turns))
+
+    monkeypatch.setattr(chat_format, "instruction_template", numbered)
+    talk = spark.range(40).selectExpr("id div 30 conv_id", "id turn", "'user' role", "'made up' text")
+    spans = format_turns(talk.where("conv_id = 1"), numbered).orderBy("turn").collect()
+    assert "".join(span.formatted for span in spans) == numbered([("user", "made up")] * 10)
+    with pytest.raises(Exception, match="looks back more than 16 turns"):
+        format_turns(talk, numbered).collect()
+
+
 def quality_tables(spark):
     good, bad = [prose(i, 120) for i in range(120)], [prose(i, 120).replace(" ", "### ") for i in range(60)]
     rows = [(i, text, int(i < 120)) for i, text in enumerate(good + bad)]
