@@ -6,8 +6,11 @@ was active in a repository prefers it, the surer the more events there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +18,15 @@ from pyspark.sql import functions as F
 from eventlearn.plans.activity import EVENTS_TABLE
 from eventlearn.session import scratch_path
 from eventlearn.sources import read_events, table_path, write_parquet
+from eventlearn.sources.sinks import stored
 
 RANK = 10
 PER_USER = 10
 # Users are served in groups whose numbers of known repositories differ by at most this factor.
 GROUP_FACTOR = 8
+# Users and items of a block, and the scores that a task keeps at most for a block of users.
+BLOCK = 2_048
+BLOCK_SCORES = 4_000_000
 
 
 def repo_activity(events: DataFrame) -> DataFrame:
@@ -57,6 +64,76 @@ def fit_preferences(activity: DataFrame, seed: int = 42) -> ALSModel:
     return als.fit(activity)
 
 
+def best_items(users: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """``user, item, score``: every user's `count` best items by the product of their ``features``, or all if there are fewer.
+
+    Users and items meet in blocks, so a task holds one block of each and the
+    best scores so far. Items come longest vector first: once the longest of a
+    block cannot beat what a user has, the block is not scored for that user.
+    A user whose items arrive in several runs has the best of each run.
+    """
+    block = max(1, min(BLOCK, BLOCK_SCORES // count))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, ids, factors, length, best, chosen = None, None, None, None, None, None
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            step = max(1, 1_000_000 // max(1, best.shape[1]))
+            for start in range(0, len(ids), step):
+                part = slice(start, start + step)
+                listed = [np.repeat(ids[part], best.shape[1]), chosen[part].ravel(), best[part].ravel()]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in listed], ["user", "item", "score"])
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                if current != (key := row["user_block"].as_py()):
+                    if current is not None:
+                        yield from finished()
+                    current, ids = key, row["users"].values.field("id").to_numpy()
+                    factors = row["users"].values.field("features").flatten().to_numpy().reshape(len(ids), -1)
+                    length = np.linalg.norm(factors, axis=1)
+                    best, chosen = np.empty((len(ids), 0), "float32"), np.empty((len(ids), 0), "int32")
+                new = row["items"].values.field("id").to_numpy()
+                vectors = row["items"].values.field("features").flatten().to_numpy().reshape(len(new), -1)
+                if best.shape[1] < count:
+                    best = np.hstack([best, factors @ vectors.T])
+                    chosen = np.hstack([chosen, np.broadcast_to(new, (len(ids), len(new)))])
+                    best, chosen = largest(best, chosen, count)
+                    continue
+                least = best.min(axis=1)
+                # A little more than the product, for rounding.
+                open_ = np.flatnonzero(length * np.linalg.norm(vectors, axis=1).max() * 1.0001 > least)
+                scores = factors[open_] @ vectors.T
+                better = scores.max(axis=1) > least[open_] if len(open_) else []
+                rows = open_[better]
+                if len(rows):
+                    merged = np.hstack([best[rows], scores[better]])
+                    named = np.hstack([chosen[rows], np.broadcast_to(new, (len(rows), len(new)))])
+                    best[rows], chosen[rows] = largest(merged, named, count)
+        if current is not None:
+            yield from finished()
+
+    entry = F.struct("id", "features")
+    n_blocks = max(1, -(-users.count() // block))
+    placed = users.select(entry.alias("entry"), F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("user_block"))
+    packed = placed.groupBy("user_block").agg(F.collect_list("entry").alias("users"))
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    ranged = items.withColumn("length", length).repartitionByRange(max(1, -(-items.count() // BLOCK)), F.desc("length"))
+    blocks = ranged.groupBy(F.spark_partition_id().alias("item_block")).agg(F.collect_list(entry).alias("items"))
+    blocks = stored(blocks, "item-blocks").orderBy("item_block")
+    pairs = stored(packed, "user-blocks").repartition(n_blocks, "user_block").crossJoin(F.broadcast(blocks))
+    return pairs.select("user_block", "users", "items").mapInArrow(score, "user int, item int, score float")
+
+
+def largest(scores: np.ndarray, items: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` largest scores of every row, in any order, with their items."""
+    if scores.shape[1] <= count:
+        return scores, items
+    places = np.argpartition(scores, -count, axis=1)[:, -count:]
+    return np.take_along_axis(scores, places, 1), np.take_along_axis(items, places, 1)
+
+
 def recommend_unseen(model: ALSModel, activity: DataFrame, per_user: int = PER_USER) -> DataFrame:
     """``user, item, score, rank``: each user's best items among those without activity.
 
@@ -69,8 +146,8 @@ def recommend_unseen(model: ALSModel, activity: DataFrame, per_user: int = PER_U
     lists, low, high = [], 0, GROUP_FACTOR
     while low < most:
         group = known.where((F.col("known") > low) & (F.col("known") <= high))
-        best = model.recommendForUserSubset(group, per_user + min(high, most))
-        lists.append(best.select("user", F.inline("recommendations")))
+        users = model.userFactors.join(group.select(F.col("user").alias("id")), "id")
+        lists.append(best_items(users, model.itemFactors, per_user + min(high, most)))
         low, high = high, high * GROUP_FACTOR
     if not lists:
         return activity.selectExpr("user", "item", "0D score", "0 rank").limit(0)

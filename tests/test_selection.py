@@ -74,6 +74,22 @@ def test_recommendations_are_the_best_unseen(spark, monkeypatch):
         assert not known[user] & {item for item, _ in found[user]}
 
 
+def test_best_items_are_found_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK", 8)
+    draw = np.random.default_rng(3)
+    users, items = draw.normal(size=(30, 4)), draw.normal(size=(100, 4)) * draw.exponential(size=(100, 1))
+    frames = [
+        spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>")
+        for rows in (users, items)
+    ]
+    for count in (3, 200):
+        found = defaultdict(list)
+        for row in recommendations.best_items(*frames, count).collect():
+            found[row.user].append(row.score)
+        for user, scores in enumerate(users @ items.T):
+            assert sorted(found[user])[-count:] == pytest.approx(sorted(scores)[-count:], abs=1e-4)
+
+
 def test_every_user_gets_ten_new_repositories(spark, tables_dir):
     listed = recommendations.repo_recommendations(spark, tables_dir).toPandas()
     activity = recommendations.repo_activity(load_events(spark, tables_dir)).toPandas()
