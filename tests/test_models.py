@@ -320,6 +320,12 @@ def test_rows_are_dealt_out_by_content(spark):
     assert len({part for part, text, _ in first if text == "hot"}) > 3
 
 
+def test_fitting_rows_lie_in_few_parts_unless_they_are_wide(spark):
+    rows = spark.range(200_000).selectExpr("concat('text ', id) text", "'bug' label")
+    parts = [issue_models.fitting_rows(rows, 200_000, 10**6, 42, n).rdd.getNumPartitions() for n in (200, 16_384)]
+    assert parts == [10, 40]
+
+
 @pytest.mark.parametrize("kind", ["tree", "forest"])
 def test_fold_scores_average_to_the_grid_scores(spark, tables_dir, kind):
     report = issue_models._report(spark, tables_dir, kind)
