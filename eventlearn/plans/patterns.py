@@ -33,6 +33,19 @@ def next_steps(steps: DataFrame, actions: list[str]) -> DataFrame:
     return today.join(days, ["login", "day"]).select("login", "at", nearest.alias("next"))
 
 
+def in_order(steps: DataFrame) -> DataFrame:
+    """The steps with `at` as a number that rises with the user's steps, much smaller than the time and id it stands for.
+
+    Steps are numbered within a day, and each day begins where the one before ended.
+    """
+    days = steps.groupBy("login", "day").agg(F.count(F.lit(1)).alias("steps"))
+    earlier = Window.partitionBy("login").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("login", "day", F.coalesce(F.sum("steps").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("login", "day").orderBy("at"))
+    numbered = steps.withColumn("place", inside).join(days, ["login", "day"])
+    return numbered.select("login", "action", "day", (F.col("before") + F.col("place")).alias("at"))
+
+
 def frequent_patterns(events: DataFrame, least_share: float = 0.25) -> DataFrame:
     """``pattern, users`` for every list of actions that at least `least_share` of all users take in that order.
 
@@ -48,7 +61,8 @@ def frequent_patterns(events: DataFrame, least_share: float = 0.25) -> DataFrame
     known = events.where("login is not null")
     least = known.select("login").distinct().count() * least_share
     at = F.struct("created_at", "event_id").alias("at")
-    steps = stored(known.select("login", "action", F.floor(F.unix_seconds("created_at") / 86_400).alias("day"), at), "steps")
+    dated = known.select("login", "action", F.floor(F.unix_seconds("created_at") / 86_400).alias("day"), at)
+    steps = stored(in_order(stored(dated, "dated-steps")), "steps")
     begun = steps.groupBy("login", "action").agg(F.min("at").alias("at"))
     usual = begun.groupBy("action").count().where(F.col("count") >= least)
     # Few actions can each be shared by so many users.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlearn.plans.influence import attention_ranks, repo_influence
-from eventlearn.plans.patterns import frequent_patterns
+from eventlearn.plans.patterns import frequent_patterns, in_order
 from eventlearn.plans.topics import fit_topics, issue_topics, topic_shares, topic_terms, with_tokens
 
 
@@ -77,3 +77,12 @@ def test_patterns_keep_their_order(spark):
     counted = {"".join(row.pattern): row.users for row in found.collect()}
     assert counted == {"a": 3, "b": 3, "c": 2, "ab": 2, "ac": 2, "ba": 2, "cb": 2, "bb": 2, "abb": 2, "acb": 2}
     assert frequent_patterns(spark.createDataFrame(rows[:0], "login string, action string, created_at timestamp, event_id long")).count() == 0
+
+
+def test_steps_are_numbered_across_days(spark):
+    # Made-up steps: two users, two of them at the same moment.
+    rows = [("a", "x", 2, 50, 1), ("a", "y", 1, 10, 3), ("a", "z", 1, 10, 2), ("a", "x", 4, 90, 4), ("b", "x", 3, 70, 5)]
+    steps = spark.createDataFrame(rows, "login string, action string, day long, second long, event_id long")
+    numbered = in_order(steps.selectExpr("login", "action", "day", "struct(second, event_id) at"))
+    found = [(row.login, row.at, row.action) for row in numbered.orderBy("login", "at").collect()]
+    assert found == [("a", 1, "z"), ("a", 2, "y"), ("a", 3, "x"), ("a", 4, "x"), ("b", 1, "x")]
