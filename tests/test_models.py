@@ -326,6 +326,12 @@ def test_fitting_rows_lie_in_few_parts_unless_they_are_wide(spark):
     assert parts == [10, 40]
 
 
+def test_forest_fits_keep_no_node_ids_per_tree():
+    forest, _, _ = issue_models._classifier("forest", 42)
+    tree, _, _ = issue_models._classifier("tree", 42)
+    assert tree.getCacheNodeIds() and not forest.getCacheNodeIds()
+
+
 @pytest.mark.parametrize("kind", ["tree", "forest"])
 def test_fold_scores_average_to_the_grid_scores(spark, tables_dir, kind):
     report = issue_models._report(spark, tables_dir, kind)
