@@ -332,6 +332,15 @@ def test_forest_fits_keep_no_node_ids_per_tree():
     assert tree.getCacheNodeIds() and not forest.getCacheNodeIds()
 
 
+def test_tuning_scores_predictions_in_one_query(spark):
+    from eventlearn.operators.classify import ShareCorrect
+
+    scored = spark.createDataFrame([(0.0, 0.0), (1.0, 0.0), (2.0, 2.0), (1.0, 1.0)], "code double, prediction double")
+    score = ShareCorrect("code", "prediction")
+    assert score.evaluate(scored) == 0.75 and score.isLargerBetter()
+    assert np.isnan(score.evaluate(scored.limit(0)))
+
+
 @pytest.mark.parametrize("kind", ["tree", "forest"])
 def test_fold_scores_average_to_the_grid_scores(spark, tables_dir, kind):
     report = issue_models._report(spark, tables_dir, kind)
