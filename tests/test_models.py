@@ -332,6 +332,14 @@ def test_forest_fits_keep_no_node_ids_per_tree():
     assert tree.getCacheNodeIds() and not forest.getCacheNodeIds()
 
 
+def test_tuning_caches_no_texts(spark):
+    # Made-up issues.
+    rows = [(f"word{i % 30} crash in part {i % 7}", "bug" if i % 2 else "question") for i in range(200)]
+    report = issue_models.classify_corpus(spark.createDataFrame(rows, "text string, label string"), "tree")
+    assert set(report.tuned.train.columns) == {"label_code", "hashed_words", "fold"}
+    report.release()
+
+
 def test_tuning_scores_predictions_in_one_query(spark):
     from eventlearn.operators.classify import ShareCorrect
 
