@@ -326,6 +326,11 @@ def test_fitting_rows_lie_in_few_parts_unless_they_are_wide(spark):
     assert parts == [10, 40]
 
 
+def test_large_fits_lie_in_a_bounded_number_of_parts(spark):
+    rows = spark.range(1_000_000).selectExpr("concat('text ', id) text", "'bug' label")
+    assert issue_models.fitting_rows(rows, 1_000_000, 10**6, 42, 200).rdd.getNumPartitions() == 24
+
+
 def test_forest_fits_keep_no_node_ids_per_tree():
     forest, _, _ = issue_models._classifier("forest", 42)
     tree, _, _ = issue_models._classifier("tree", 42)
