@@ -354,6 +354,21 @@ def test_tuning_scores_predictions_in_one_query(spark):
     assert np.isnan(score.evaluate(scored.limit(0)))
 
 
+def test_audit_deals_out_the_rows_of_a_fit_once(spark, monkeypatch):
+    cached = []
+
+    class Watched(issue_models.Pipeline):
+        def fit(self, dataset):
+            cached.append(dataset.is_cached)
+            return super().fit(dataset)
+
+    monkeypatch.setattr(issue_models, "Pipeline", Watched)
+    # Made-up issues.
+    rows = [(f"word{i} crash in part {i % 7}", "bug" if i % 2 else "question") for i in range(100)]
+    audited = issue_models.audit_labels(spark.createDataFrame(rows, "text string, label string"))
+    assert audited.agg(F.sum("rows")).first()[0] == 100 and cached == [True] * 5
+
+
 @pytest.mark.parametrize("kind", ["tree", "forest"])
 def test_fold_scores_average_to_the_grid_scores(spark, tables_dir, kind):
     report = issue_models._report(spark, tables_dir, kind)
