@@ -354,6 +354,24 @@ def test_tuning_scores_predictions_in_one_query(spark):
     assert np.isnan(score.evaluate(scored.limit(0)))
 
 
+def test_grid_points_of_a_fold_share_their_term_weights(spark, monkeypatch):
+    from eventlearn.operators import classify
+
+    fits = []
+
+    def watched(*columns):
+        fits.append(columns)
+        return issue_models.idf(*columns)
+
+    monkeypatch.setattr(classify, "idf", watched)
+    # Made-up issues.
+    rows = [(f"word{i % 30} crash in part {i % 7}", "bug" if i % 2 else "question") for i in range(200)]
+    report = issue_models.classify_corpus(spark.createDataFrame(rows, "text string, label string"), "tree")
+    # One for each of the five folds and one for the refit, with two grid points each.
+    assert len(fits) == 6 and len(report.tuned.cv_model.avgMetrics) == 2
+    report.release()
+
+
 def test_audit_deals_out_the_rows_of_a_fit_once(spark, monkeypatch):
     cached = []
 
