@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from eventlearn.operators.cluster import silhouette
+from eventlearn.operators.cluster import nearest_centre, nearest_numbers, silhouette, silhouettes
 from eventlearn.plans import issue_models, recommendations, segmentation
 from eventlearn.plans.activity import load_events
 
@@ -45,6 +46,19 @@ def test_silhouettes_compare_a_point_with_each_cluster_once(spark):
     assert str(silhouette("features", centres, sums)).count("zip_with") == 2
 
 
+def test_clusterings_are_compared_a_batch_at_a_time(spark):
+    # The last point is alone in its cluster, and one centre has no point.
+    rows = [([float(x), float(y)],) for x, y in [(0, 0), (0, 1), (1, 0), (9, 9), (9, 8), (0, 0), (5, 0), (40, 0)]]
+    points = spark.createDataFrame(rows, "features array<double>").repartition(12)
+    centres = {2: [[0.0, 0.0], [10.0, 0.0]], 4: [[0.3, 0.3], [9.0, 8.5], [40.0, 0.0], [500.0, 500.0]]}
+    sums = segmentation.cluster_sums(points, centres)
+    plain = [F.array(*[nearest_centre("features", c)["cluster"] for c in centres.values()]),
+             F.array(*[silhouette("features", c, sums[k]) for k, c in centres.items()])]
+    batched = [nearest_numbers("features", list(centres.values())), silhouettes("features", [(c, sums[k]) for k, c in centres.items()])]
+    found = points.select(*plain, *batched).collect()
+    assert len(found) == 8 and all(row[0] == row[2] and row[1] == pytest.approx(row[3]) for row in found)
+
+
 @pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
 def test_label_audit(spark, folder, request):
     tables = request.getfixturevalue(folder)
