@@ -48,6 +48,23 @@ def test_influence_of_a_log_with_nulls_and_repeats(spark, odd_dir):
     assert found == pytest.approx(expected, rel=1e-3)
 
 
+def test_topics_are_learned_from_term_counts_without_the_texts(spark, monkeypatch):
+    from eventlearn.plans import topics
+
+    read = []
+
+    class Watched(topics.LDA):
+        def fit(self, dataset):
+            read.append((dataset.columns, dataset.is_cached))
+            return super().fit(dataset)
+
+    monkeypatch.setattr(topics, "LDA", Watched)
+    # Made-up texts.
+    rows = [(f"engine valve number{i}",) for i in range(20)]
+    fit_topics(with_tokens(spark.createDataFrame(rows, "text string")), n_topics=2)
+    assert read == [(["features"], True)]
+
+
 def test_topics_tell_two_vocabularies_apart(spark):
     # Made-up texts: half of them speak of engines, the other half of gardens.
     themes = ["engine piston valve gasket", "garden flower hedge lawn"]
