@@ -30,6 +30,9 @@ from eventlearn.streaming.events import (
     segment_assignment_stream,
 )
 
+# Batches in which a delivery of gzipped files is read, or a few more.
+DELIVERY_BATCHES = 5
+
 
 def _events(spark: SparkSession, tables_dir: str, full: bool = False) -> DataFrame:
     """The event table as a stream, whether it is one file or a folder of part files."""
@@ -49,13 +52,14 @@ def stream_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_json_event_dedup(spark: SparkSession, tables_dir: str, least_files: int = 8) -> DataFrame:
     """The event log delivered as gzipped JSON lines and landed by a stream, each event once.
 
-    The delivery has at least ``least_files`` files, which are read in several batches.
+    The delivery has at least ``least_files`` files, which are read in several batches. A gzipped
+    file is read by one task, so there are enough files for every batch to keep all cores busy.
     """
     delivered = scratch_path(spark, "event-delivery")
     events = read_events(spark, table_path(tables_dir, EVENTS_TABLE), full=True)
-    n_files = max(least_files, events.rdd.getNumPartitions())
+    n_files = max(least_files, events.rdd.getNumPartitions(), DELIVERY_BATCHES * spark.sparkContext.defaultParallelism)
     write_json(events.repartition(n_files), delivered, compression="gzip")
-    per_batch = max(1, len(input_version(spark, delivered)) // 5)
+    per_batch = max(1, len(input_version(spark, delivered)) // DELIVERY_BATCHES)
     out, ck = scratch_path(spark, "stream-distinct"), scratch_path(spark, "stream-distinct-checkpoint")
     distinct_ingest_stream(
         event_stream(spark, delivered, max_files_per_trigger=per_batch, full=True, fmt="json"), out, ck

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlearn.plans import activity
+from eventlearn.streaming import jobs
 from eventlearn.streaming.events import (
     distinct_ingest_stream,
     event_stream,
@@ -100,6 +101,20 @@ def test_repeated_events_land_once(spark, tables_dir, workdir):
     assert rows_of(read_ingested(spark, out).toPandas()) == rows_of(expected.toPandas())
 
 
+def test_batches_of_gzipped_files_keep_all_cores_busy(spark, tables_dir, monkeypatch):
+    per_batch = []
+
+    def watched(*args, **options):
+        per_batch.append(options["max_files_per_trigger"])
+        return event_stream(*args, **options)
+
+    monkeypatch.setattr(jobs, "event_stream", watched)
+    landed = jobs.stream_json_event_dedup(spark, tables_dir)
+    events = read_events(spark, table_path(tables_dir, "repo_events"))
+    assert landed.count() == events.select("event_id").distinct().count()
+    assert per_batch[0] >= spark.sparkContext.defaultParallelism
+
+
 def test_segment_assignment_stream_matches_batch_assignment(spark, tables_dir, landing, workdir):
     from eventlearn.plans import segmentation
     from eventlearn.streaming.events import read_segment_assignments, segment_assignment_stream
