@@ -292,6 +292,11 @@ def in_different_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("group_a != group_b").drop("group_a", "group_b")
 
 
+def beside_texts(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, to be joined with texts: broadcast if it is small, so that the texts stay where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of signatures whose sets are similar, checked on one text of each.
 
@@ -324,8 +329,7 @@ def check_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataF
     hubs = dealt.select("b", "part", F.col("b").alias("signature")).distinct()
     ids = members.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
     wanted = store(dealt.unionByName(hubs).join(ids, "signature"), "wanted")
-    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    found = texts.join(side, "doc_id").select("b", "part", "signature", "text")
+    found = texts.join(beside_texts(wanted), "doc_id").select("b", "part", "signature", "text")
     ordered = found.repartition("b", "part").sortWithinPartitions("b", "part", F.col("signature") != F.col("b"))
     return ordered.mapInArrow(check, "a long, b long")
 
@@ -416,7 +420,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     Rows that share both id and text are one document, of which one row stays.
     """
     others = find_groups(docs).where("doc_id != component_id or text_hash != component_hash")
-    # Written first, so that their size is known when the join is planned.
+    # Written first, so that their number is known when the join is planned.
     others = store(others.select("doc_id", "text_hash").distinct(), "copies")
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -424,7 +428,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
         F.struct(*docs.columns).alias("row"),
     )
     numbered = number_copies(rows, "doc_id", Window.partitionBy("doc_id", "text_hash").orderBy("doc_id"))
-    return numbered.where("copy = 0").join(others, ["doc_id", "text_hash"], "left_anti").select("row.*")
+    return numbered.where("copy = 0").join(beside_texts(others), ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

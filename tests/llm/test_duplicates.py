@@ -56,6 +56,18 @@ def groups_of(texts: dict[int, str | None]) -> dict[int, int]:
     return group
 
 
+def test_texts_stay_in_place_when_few_copies_are_dropped(spark, odd_docs, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        keep_one(odd_docs).explain()
+    finally:
+        spark.conf.set(threshold, usual)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_copies_are_grouped(spark, odd_docs):
     rows = group_similar(odd_docs).collect()
     assert {row.doc_id: row.component_id for row in rows} == groups_of(dict(enumerate(ODD_TEXTS)))
