@@ -331,6 +331,20 @@ def test_large_fits_lie_in_a_bounded_number_of_parts(spark):
     assert issue_models.fitting_rows(rows, 1_000_000, 10**6, 42, 200).rdd.getNumPartitions() == 24
 
 
+def test_large_corpora_are_fitted_on_all_training_rows(spark, monkeypatch):
+    deal = issue_models.fitting_rows
+
+    def as_if_large(train, train_rows, *options):
+        return deal(train, 10**8, *options)
+
+    monkeypatch.setattr(issue_models, "fitting_rows", as_if_large)
+    # Made-up issues.
+    rows = [(f"word{i % 30} crash in part {i % 7}", "bug" if i % 2 else "question") for i in range(400)]
+    report = issue_models.classify_corpus(spark.createDataFrame(rows, "text string, label string"), "tree")
+    assert report.tuned.train.count() == report.accuracy.first().train_rows
+    report.release()
+
+
 def test_forest_fits_keep_no_node_ids_per_tree():
     forest, _, _ = issue_models._classifier("forest", 42)
     tree, _, _ = issue_models._classifier("tree", 42)
